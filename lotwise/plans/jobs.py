@@ -14,8 +14,9 @@ from lotwise import HISTORY, STRATEGIES
 from lotwise.issues import union_issues
 from lotwise.operators import ledger as ledger_ops
 from lotwise.operators import matching, reports, splits, valuation
+from lotwise.plans import exports
 from lotwise.plans.gains import ALL_YEARS, GainsOptions, GainsRun, schedule_for_scenarios
-from lotwise.session import configure, read_table
+from lotwise.session import configure, ensure_checkpoint_dir, output_dir, read_table
 from lotwise.sources import config, degiro, statements
 
 
@@ -457,6 +458,11 @@ def all_years_gains(spark: SparkSession, base: str, years: list[int] | None = No
     run for tax year Y its schedule ends at Y, so a history with a sale after Y is ERROR in Y.
     """
     t = Tables(spark, base)
+    return all_years_results(t, t.degiro_ledger(), years)
+
+
+def all_years_results(t: Tables, ledger: DataFrame, years: list[int] | None = None) -> DataFrame:
+    """All-years results over `ledger` (the whole ledger, or whole histories of it)."""
     years = years or ALL_YEARS
     files = t.strategy_files.select("account_id").distinct()
     with_file = config.scan_strategies(t.strategy_files, files)
@@ -464,7 +470,7 @@ def all_years_gains(spark: SparkSession, base: str, years: list[int] | None = No
     fifo_years = without.select(
         "account_id", F.explode(F.sequence(F.lit(min(years) - 1), F.lit(max(years)))).alias("year")
     ).select("account_id", F.col("year").cast("int").alias("year"), F.lit("fifo").alias("strategy"))
-    run = _degiro_run(t, GainsOptions(), with_file.unionByName(fifo_years))
+    run = GainsRun(ledger, t.splits(), t.split_expectations, with_file.unionByName(fifo_years), t.fx_yearly, GainsOptions())
     late = (
         run.ledger.filter(F.col("quantity") < 0)
         .join(without, "account_id", "left_semi")
@@ -499,3 +505,111 @@ def issues_report(spark: SparkSession, base: str) -> DataFrame:
         run.issues(),
     ]
     return union_issues(parts)
+
+
+# --- reports that write their outputs --------------------------------------------------------
+
+def _report(run: GainsRun, out_dir: str, asset: str, source_issues: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(run.ledger.sparkSession)
+    run.checkpoint()
+    results = run.results().select(*reports.RESULT_COLUMNS)
+    exports.export_reports(run, results, out_dir, asset=asset)
+    exports.write_side_outputs(run, results, union_issues([source_issues, run.issues()]), out_dir)
+    return results
+
+
+def degiro_tax_report(
+    spark: SparkSession,
+    base: str,
+    out_dir: str | None = None,
+    tax_year: int = 2024,
+    splits_on: bool = True,
+    break_even: bool = False,
+    holding_test: bool = True,
+    strategy: str = "fifo",
+) -> DataFrame:
+    """The tax report of the trade exports for one year: results, pairings, summary, issues.
+
+    Writes `results/`, `pairings/` and `tax_summary/` (CSV partitioned by tax_year) and
+    `issues/` under `out_dir`; returns the per-instrument results.
+    """
+    out_dir = out_dir or output_dir(spark, "degiro_tax_report")
+    t = Tables(spark, base)
+    options = GainsOptions(tax_year=tax_year, splits_on=splits_on, break_even=break_even, holding_test=holding_test, strategy=strategy)
+    run = _degiro_run(t, options)
+    source = union_issues([
+        degiro.drop_non_trades_issues(t.deg_rows),
+        degiro.exclude_transfers_issues(t.deg_rows, t.skip_rules),
+        degiro.degiro_validation(t.deg_rows, t.skip_rules, t.fx_yearly),
+    ])
+    return _report(run, out_dir, "stock", source)
+
+
+def _statement_report(spark, base, out_dir, asset, tax_year, splits_on, break_even, holding_test, strategy):
+    out_dir = out_dir or output_dir(spark, f"ibkr_{asset}_tax_report")
+    t = Tables(spark, base)
+    options = GainsOptions(
+        tax_year=tax_year, splits_on=splits_on and asset == "stock", break_even=break_even,
+        holding_test=holding_test, strategy=strategy, split_key="symbol",
+    )
+    run = _ibkr_run(t, asset, options)
+    source = union_issues([
+        statements.statement_sections_issues(t.ibkr_lines),
+        statements.scan_ibkr_issues(t.ibkr_lines),
+        statements.normalize_ibkr_issues(t.ibkr_lines),
+        statements.statement_validation(t.ibkr_lines, t.fx_yearly),
+    ])
+    return _report(run, out_dir, asset, source)
+
+
+def ibkr_stock_tax_report(
+    spark: SparkSession, base: str, out_dir: str | None = None, tax_year: int = 2024, splits_on: bool = True,
+    break_even: bool = False, holding_test: bool = True, strategy: str = "fifo",
+) -> DataFrame:
+    """The tax report of the statements' stock trades, instruments keyed by symbol."""
+    return _statement_report(spark, base, out_dir, "stock", tax_year, splits_on, break_even, holding_test, strategy)
+
+
+def ibkr_option_tax_report(
+    spark: SparkSession, base: str, out_dir: str | None = None, tax_year: int = 2024,
+    break_even: bool = False, holding_test: bool = True, strategy: str = "fifo",
+) -> DataFrame:
+    """The tax report of the statements' option trades, valued with a multiplier of 100."""
+    return _statement_report(spark, base, out_dir, "option", tax_year, False, break_even, holding_test, strategy)
+
+
+def export_reports(spark: SparkSession, base: str, out_dir: str | None = None, tax_year: int = 2024) -> DataFrame:
+    """Write the exports' results and pairings as CSV; returns rows written per kind and year."""
+    out_dir = out_dir or output_dir(spark, "export_reports")
+    ensure_checkpoint_dir(spark)
+    run = _degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year)).checkpoint()
+    return exports.export_reports(run, run.results().select(*reports.RESULT_COLUMNS), out_dir)
+
+
+def export_splits(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the splits found in statements in the split-table layout and read them back."""
+    out_dir = out_dir or output_dir(spark, "export_splits")
+    t = Tables(spark, base)
+    return exports.export_splits(statements.split_ratios(t.ibkr_lines, t.isin_overrides), out_dir)
+
+
+def split_table_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Splits extracted from statements, written for the split loader; problems go to issues."""
+    out_dir = out_dir or output_dir(spark, "split_table_export")
+    t = Tables(spark, base)
+    written = exports.export_splits(statements.split_ratios(t.ibkr_lines, t.isin_overrides), out_dir)
+    problems = statements.action_identifiers_issues(t.ibkr_lines).unionByName(
+        statements.split_ratios_issues(t.ibkr_lines, t.isin_overrides)
+    )
+    problems.write.mode("overwrite").option("header", True).csv(f"{out_dir}/issues")
+    return written
+
+
+def all_years_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """All-years results written partitioned by tax_year, with the tax summary of every year."""
+    out_dir = out_dir or output_dir(spark, "all_years_gains")
+    results = all_years_gains(spark, base)
+    results.write.mode("overwrite").option("header", True).partitionBy("tax_year").csv(f"{out_dir}/results")
+    summary = reports.tax_summary(results)
+    summary.write.mode("overwrite").option("header", True).partitionBy("tax_year").csv(f"{out_dir}/tax_summary")
+    return results
