@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task. Rate, split, rule and
-# schedule tables sit far below it; anything larger is left to a shuffle join.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest estimated size, in bytes, of a frame shipped whole to every task. Rate, split,
+# rule and schedule tables sit far below it; anything larger is left to a shuffle join
+# (which adaptive execution may still turn into a broadcast once real sizes are known).
+BROADCAST_BYTES_LIMIT = 32 * 1024 * 1024
 
 
-def dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return `df` marked for broadcast when it has at most `max_rows` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of `df`, taken from the optimized plan without running it.
 
-    The count is a cheap job over a small table. Beyond the limit the frame is returned
-    unmarked, so Catalyst and adaptive execution pick a shuffle join instead.
+    For file scans it is the size of the files read; filters and projections never raise
+    it and aggregates keep their input's size, so it bounds the frame from above.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def dimension(df: DataFrame, max_bytes: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
+    """Return `df` marked for broadcast when its estimated size is at most `max_bytes`."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

@@ -8,6 +8,7 @@ replays each history once and a lost executor does not send the work back to the
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from lotwise import HISTORY, STRATEGIES
 from lotwise.functions import dimension
 from lotwise.issues import issue_rows, union_issues
 from lotwise.operators import matching, reports, splits, valuation
+from lotwise.session import materialize
 from lotwise.sources.config import fx_rates
 
 ALL_YEARS = list(range(2017, 2026))
@@ -39,7 +41,8 @@ class GainsRun:
     """All intermediate tables of one run over a ledger keyed by (account_id, instrument_id).
 
     `schedule` has (account_id, year, strategy) and, when the run has several scenarios, a
-    `scenario` column; the ledger is then replayed once per scenario.
+    `scenario` column; the ledger is then replayed once per scenario. Every table is built
+    on first use; the ones read several times are written once to the shared folder.
     """
 
     def __init__(
@@ -54,52 +57,72 @@ class GainsRun:
         source: str = "deg",
     ):
         self.options = options or GainsOptions()
-        o = self.options
-        self.ledger = ledger
+        self._raw_ledger = ledger
+        self.split_table = split_table
         self.expectations = expectations
+        self.schedule = schedule
         self.rates = rates
         self.ref = ref
         self.source = source
-        if o.splits_on:
-            self.applicable = splits.applicable_splits(ledger, split_table, o.split_key)
-            self.adjusted = splits.split_adjust(ledger, self.applicable)
-            self.split_failed = splits.split_failures(ledger, self.applicable).unionByName(
-                splits.split_coverage_check(ledger, self.applicable, expectations).select(*HISTORY)
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return materialize(self._raw_ledger)
+
+    @cached_property
+    def applicable(self) -> DataFrame | None:
+        if not self.options.splits_on:
+            return None
+        return materialize(splits.applicable_splits(self.ledger, self.split_table, self.options.split_key))
+
+    @cached_property
+    def adjusted(self) -> DataFrame:
+        if not self.options.splits_on:
+            return self.ledger.withColumn("split_ratio", F.lit(1).cast("decimal(38,18)"))
+        return splits.split_adjust(self.ledger, self.applicable)
+
+    @cached_property
+    def split_failed(self) -> DataFrame:
+        if not self.options.splits_on:
+            return self.ledger.select(*HISTORY).limit(0)
+        return materialize(
+            splits.split_failures(self.ledger, self.applicable).unionByName(
+                splits.split_coverage_check(self.ledger, self.applicable, self.expectations).select(*HISTORY)
             )
-        else:
-            self.applicable = None
-            self.adjusted = ledger.withColumn("split_ratio", F.lit(1).cast("decimal(38,18)"))
-            self.split_failed = ledger.select(*HISTORY).limit(0)
-        scenarios = o.scenarios
+        )
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        scenarios = self.options.scenarios
         staged = self.adjusted
-        if scenarios != [""] or "scenario" in schedule.columns:
+        if scenarios != [""] or "scenario" in self.schedule.columns:
             staged = staged.withColumn("scenario", F.explode(F.array(*[F.lit(s) for s in scenarios])))
-        self.resolved = matching.resolve_strategy(staged, schedule)
-        if "scenario" not in self.resolved.columns:
-            self.resolved = self.resolved.withColumn("scenario", F.lit(""))
-        self.strategy_failed = matching.strategy_failures(self.resolved)
+        resolved = matching.resolve_strategy(staged, self.schedule)
+        if "scenario" not in resolved.columns:
+            resolved = resolved.withColumn("scenario", F.lit(""))
+        return resolved
+
+    @cached_property
+    def strategy_failed(self) -> DataFrame:
+        return materialize(matching.strategy_failures(self.resolved))
+
+    @cached_property
+    def replayed(self) -> DataFrame:
         prepared = self.resolved.join(self.strategy_failed, ["scenario", *HISTORY], "left_anti")
-        self.replayed = matching.replay(prepared, oversell=o.oversell, want_bep=False)
-        self._valued = None
+        return materialize(matching.replay(prepared, oversell=self.options.oversell, want_bep=False))
 
-    # --- the replay and what follows from it ---------------------------------------------
     def checkpoint(self) -> "GainsRun":
-        """Materialise the replay in the session's checkpoint folder and cut its lineage."""
-        self.replayed = self.replayed.checkpoint(eager=True)
-        self._valued = None
+        """Build the replay now (it is written to the shared folder when built)."""
+        _ = self.replayed
         return self
 
-    @property
+    @cached_property
     def valued(self) -> DataFrame:
-        if self._valued is None:
-            self._valued = valuation.value_matches(
-                self.replayed, self.rates, self.options.holding_test, self.options.break_even
-            )
-        return self._valued
+        return valuation.value_matches(self.replayed, self.rates, self.options.holding_test, self.options.break_even)
 
-    @property
+    @cached_property
     def sales(self) -> DataFrame:
-        return valuation.sale_gains(self.valued, self.options.holding_test)
+        return materialize(valuation.sale_gains(self.valued, self.options.holding_test))
 
     # --- failures ---------------------------------------------------------------------------
     def unsupported_currency(self) -> DataFrame:
@@ -107,8 +130,15 @@ class GainsRun:
         rows = self.ledger.join(known, self.ledger["currency"] == known["known"], "left_anti")
         return rows.select(*HISTORY).distinct()
 
+    @cached_property
+    def errors(self) -> DataFrame:
+        return materialize(self._history_errors())
+
     def history_errors(self) -> DataFrame:
         """(scenario, history) pairs whose results are ERROR in every year."""
+        return self.errors
+
+    def _history_errors(self) -> DataFrame:
         scen = F.explode(F.array(*[F.lit(s) for s in self.options.scenarios])).alias("scenario")
         per_history = self.split_failed.unionByName(self.unsupported_currency())
         parts = [per_history.select(scen, *HISTORY), self.strategy_failed.select("scenario", *HISTORY)]

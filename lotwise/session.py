@@ -56,3 +56,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` as a parquet table in the shared folder and continue from the written copy.
+
+    Used for frames that a job reads several times (the ledger, the replay output), so
+    their plan runs once, in one job, and a lost executor recomputes from the written
+    table rather than from the raw scan.
+    """
+    path = f"{shared_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

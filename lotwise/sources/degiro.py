@@ -73,14 +73,27 @@ def drop_non_trades_issues(rows: DataFrame) -> DataFrame:
     return issue_rows(flagged, "deg", "row_id", F.col("reason"), "info")
 
 
-def _transfer_matches(typed_kept: DataFrame, rules: DataFrame) -> DataFrame:
-    """(row_id, rule_id) for rows a skip rule removes: no order id, rule year, name prefix."""
-    candidates = typed_kept.filter(F.col("order_id").isNull() & F.col("ts").isNotNull()).select(
-        "row_id", "product", F.year("ts").alias("year")
+def _with_transfer_rule(typed_kept: DataFrame, rules: DataFrame) -> DataFrame:
+    """Typed rows with `rule_id`: the smallest skip rule removing the row, else null.
+
+    A rule removes a row with no order id, in the rule's year, whose product starts with
+    the rule's prefix. The rules of each year travel as one small broadcast array, so the
+    check is a map-side join that neither shuffles nor multiplies rows.
+    """
+    by_year = dimension(
+        rules.groupBy(F.col("tax_year").alias("_rule_year")).agg(
+            F.collect_list(F.struct("rule_id", "name_prefix")).alias("_rules")
+        )
     )
-    r = dimension(rules.select("rule_id", F.col("tax_year").alias("year"), "name_prefix"))
-    hits = candidates.join(r, "year").filter(F.col("product").startswith(F.col("name_prefix")))
-    return hits.groupBy("row_id").agg(F.min("rule_id").alias("rule_id"))
+    joined = typed_kept.join(by_year, F.year("ts") == F.col("_rule_year"), "left")
+    hits = F.filter(F.coalesce("_rules", F.array()), lambda r: F.col("product").startswith(r["name_prefix"]))
+    rule = F.when(F.col("order_id").isNull() & (F.size(hits) > 0), F.array_min(F.transform(hits, lambda r: r["rule_id"])))
+    return joined.withColumn("rule_id", rule).drop("_rule_year", "_rules")
+
+
+def _transfer_matches(typed_kept: DataFrame, rules: DataFrame) -> DataFrame:
+    """(row_id, rule_id) for rows a skip rule removes."""
+    return _with_transfer_rule(typed_kept, rules).filter(F.col("rule_id").isNotNull()).select("row_id", "rule_id")
 
 
 def exclude_transfers(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -96,8 +109,7 @@ def exclude_transfers_issues(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def kept_trades(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Typed rows that are trades and not transfers (before the null checks of the ledger)."""
     typed = scan_degiro(non_trade_reason(rows).filter("kept").drop("reason", "kept"))
-    excluded = _transfer_matches(typed, rules)
-    return typed.join(excluded, "row_id", "left_anti")
+    return _with_transfer_rule(typed, rules).filter(F.col("rule_id").isNull()).drop("rule_id")
 
 
 def with_seq(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
