@@ -11,8 +11,9 @@ _DAY_FIRST_MINUTES = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$"
 _STATEMENT_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}), (\d{2}):(\d{2}):(\d{2})$"
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 
-# A comma outside double quotes: an even number of quotes follows it.
-_CSV_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV field with the comma before it: a double-quoted field ("" escapes a quote) or
+# a run of other characters. A comma is put before the line so every field has one.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 
 
 def parse_decimal(text: Column, scale: int = 6, precision: int = 18, thousands: bool = False) -> Column:
@@ -55,8 +56,11 @@ def parse_date(text: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Fields of one CSV line with double quotes: split outside quotes, unquote, unescape."""
-    raw = F.split(line, _CSV_COMMA, -1)
+    """Fields of one CSV line with double quotes: split outside quotes, unquote, unescape.
+
+    A single left-to-right scan of the line, so long lines cost linear time.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

@@ -85,10 +85,8 @@ class GainsRun:
     def split_failed(self) -> DataFrame:
         if not self.options.splits_on:
             return self.ledger.select(*HISTORY).limit(0)
-        return materialize(
-            splits.split_failures(self.ledger, self.applicable).unionByName(
-                splits.split_coverage_check(self.ledger, self.applicable, self.expectations).select(*HISTORY)
-            )
+        return splits.split_failures(self.ledger, self.applicable).unionByName(
+            splits.split_coverage_check(self.ledger, self.applicable, self.expectations).select(*HISTORY)
         )
 
     @cached_property
@@ -100,11 +98,11 @@ class GainsRun:
         resolved = matching.resolve_strategy(staged, self.schedule)
         if "scenario" not in resolved.columns:
             resolved = resolved.withColumn("scenario", F.lit(""))
-        return resolved
+        return materialize(resolved)
 
     @cached_property
     def strategy_failed(self) -> DataFrame:
-        return materialize(matching.strategy_failures(self.resolved))
+        return matching.strategy_failures(self.resolved)
 
     @cached_property
     def replayed(self) -> DataFrame:
