@@ -100,6 +100,39 @@ def replay(
     return ordered.mapInArrow(partial(replay_batches, oversell=oversell, want_bep=want_bep), REPLAY_SCHEMA)
 
 
+def unreplayed_rows(resolved: DataFrame, failed: DataFrame) -> DataFrame:
+    """Replay-shaped rows for histories that are not replayed (a sale's strategy failed).
+
+    Nothing is matched in them: every sale is an unmatched sale and every trade stays open.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    keys = ["scenario", *HISTORY]
+    rows = resolved.join(failed.select(*keys), keys, "left_semi")
+    schema = _parse_datatype_string(REPLAY_SCHEMA)
+    sale = F.col("quantity") < 0
+
+    def shaped(df: DataFrame, values: dict) -> DataFrame:
+        cols = []
+        for field in schema.fields:
+            value = values.get(field.name, F.col(field.name) if field.name in keys else None)
+            cols.append((value if value is not None else F.lit(None)).cast(field.dataType).alias(field.name))
+        return df.select(*cols)
+
+    unmatched = shaped(rows.filter(sale), {
+        "kind": F.lit("unmatched"), "sale_seq": F.col("seq"), "strategy": F.col("strategy"),
+        "sale_ts": F.col("ts"), "sale_price": F.col("price"), "sale_currency": F.col("currency"),
+        "sale_fee": F.col("fee"), "sale_fee_currency": F.col("fee_currency"), "sale_quantity": F.col("quantity"),
+        "multiplier": F.col("multiplier"),
+    })
+    still_open = shaped(rows.filter(F.col("quantity") != 0), {
+        "kind": F.lit("open"), "seq": F.col("seq"),
+        "side": F.when(sale, F.lit("short")).otherwise(F.lit("long")),
+        "ts": F.col("ts"), "remaining_quantity": F.col("quantity"), "price": F.col("price"),
+    })
+    return unmatched.unionByName(still_open)
+
+
 def with_constant_strategy(adjusted: DataFrame, strategy: str) -> DataFrame:
     """Prepare a ledger in which every sale uses one strategy."""
     if strategy not in STRATEGIES:

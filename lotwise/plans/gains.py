@@ -107,7 +107,8 @@ class GainsRun:
     @cached_property
     def replayed(self) -> DataFrame:
         prepared = self.resolved.join(self.strategy_failed, ["scenario", *HISTORY], "left_anti")
-        return materialize(matching.replay(prepared, oversell=self.options.oversell, want_bep=False))
+        replayed = matching.replay(prepared, oversell=self.options.oversell, want_bep=False)
+        return materialize(replayed.unionByName(matching.unreplayed_rows(self.resolved, self.strategy_failed)))
 
     def checkpoint(self) -> "GainsRun":
         """Build the replay now (it is written to the shared folder when built)."""
