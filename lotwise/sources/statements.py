@@ -50,11 +50,13 @@ def _bind(lines: DataFrame, header_prefix: str, sections: dict[str, str]) -> dic
     first = data.groupBy("file_id", "category").agg(
         F.min_by(F.struct("line_no", "line_id", "fields"), "line_no").alias("first")
     )
+    # Headers after the first data row are ignored; a section whose first data row comes
+    # before any header keeps its row here with a null header.
+    before = F.col("header_line") < F.col("first.line_no")
     bound = (
         first.join(headers, "file_id", "left")
-        .filter(F.col("header_line").isNull() | (F.col("header_line") < F.col("first.line_no")))
         .groupBy("file_id", "category", "first")
-        .agg(F.max_by("header", "header_line").alias("header"))
+        .agg(F.max_by(F.when(before, F.col("header")), F.when(before, F.col("header_line"))).alias("header"))
     )
     reason = (
         F.when(F.col("header").isNull(), F.lit("data_before_header"))
