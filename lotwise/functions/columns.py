@@ -61,11 +61,12 @@ def csv_fields(line: Column) -> Column:
     A single left-to-right scan of the line, so long lines cost linear time.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    # A field that starts with a quote was matched as a whole quoted field.
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'^".*"$'),
-            F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
+            f.startswith('"'),
+            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
 

@@ -24,9 +24,25 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Tables whose rows carry per-row parsing work before the first shuffle.
+RAW_TABLES = ("deg_rows", "ibkr_lines")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One table of a data folder, stored as `<base>/<name>.parquet`."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """One table of a data folder, stored as `<base>/<name>.parquet`.
+
+    The raw export and statement tables are spread over the session's cores when their
+    files give fewer read splits than that (a file of one row group is read by one task);
+    large inputs arrive in many splits and are read as they are.
+    """
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in RAW_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """`df` round-robin repartitioned over the default parallelism when it has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lotwise.functions import csv_fields, dimension, parse_decimal, parse_timestamp
 from lotwise.functions.columns import parse_date
 from lotwise.issues import issue_rows
+from lotwise.session import materialize
 from lotwise.sources.degiro import with_seq
 
 STOCKS = "Stocks"
@@ -47,26 +48,33 @@ def _bind(lines: DataFrame, header_prefix: str, sections: dict[str, str]) -> dic
         F.col("line_no").alias("header_line"),
         F.transform(csv_fields(F.col("line")), lambda f: F.trim(f)).alias("header"),
     )
+    # The first data row of each file and section, as plain numbers so the aggregates
+    # stay hash-based; the header bound to it is found by its line number.
     first = data.groupBy("file_id", "category").agg(
-        F.min_by(F.struct("line_no", "line_id", "fields"), "line_no").alias("first")
+        F.min("line_no").alias("first_line"),
+        F.min_by("line_id", "line_no").alias("first_id"),
+        F.min_by(F.size("fields"), "line_no").alias("first_width"),
     )
     # Headers after the first data row are ignored; a section whose first data row comes
     # before any header keeps its row here with a null header.
-    before = F.col("header_line") < F.col("first.line_no")
-    bound = (
-        first.join(headers, "file_id", "left")
-        .groupBy("file_id", "category", "first")
-        .agg(F.max_by(F.when(before, F.col("header")), F.when(before, F.col("header_line"))).alias("header"))
+    before = F.col("header_line") < F.col("first_line")
+    bound_line = (
+        first.join(headers.select("file_id", "header_line"), "file_id", "left")
+        .groupBy("file_id", "category", "first_line", "first_id", "first_width")
+        .agg(F.max(F.when(before, F.col("header_line"))).alias("header_line"))
     )
+    bound = bound_line.join(headers, ["file_id", "header_line"], "left")
     reason = (
         F.when(F.col("header").isNull(), F.lit("data_before_header"))
-        .when(F.size("header") != F.size("first.fields"), F.lit("bad_width_first"))
+        .when(F.size("header") != F.col("first_width"), F.lit("bad_width_first"))
     )
     bound = bound.withColumn("fatal_code", reason)
     fatal = bound.filter(F.col("fatal_code").isNotNull()).select(
-        "file_id", "category", F.col("first.line_id").alias("line_id"), F.col("fatal_code").alias("code")
+        "file_id", "category", F.col("first_id").alias("line_id"), F.col("fatal_code").alias("code")
     )
-    good = dimension(bound.filter(F.col("fatal_code").isNull()).select("file_id", "category", "header"))
+    # The bound headers, one short row per file and section, are written once; the written
+    # size then decides whether they are broadcast to the scan of the data rows.
+    good = dimension(materialize(bound.filter(F.col("fatal_code").isNull()).select("file_id", "category", "header")))
     joined = data.join(good, ["file_id", "category"])
     width_ok = F.size("header") == F.size("fields")
     rows = joined.filter(width_ok).select("file_id", "line_no", "line_id", "account_id", "category", "header", "fields")
