@@ -31,6 +31,31 @@ def _scenario_keys(df: DataFrame) -> list[str]:
     return ["scenario"] if "scenario" in df.columns else []
 
 
+def _schedule_dims(schedule: DataFrame) -> tuple[list[str], DataFrame, DataFrame]:
+    acct = ["account_id", *_scenario_keys(schedule)]
+    bounds = dimension(schedule.groupBy(*acct).agg(F.min("year").alias("first_year"), F.max("year").alias("last_year")))
+    entries = dimension(schedule.select(*acct, F.col("year").alias("_year"), F.col("strategy").alias("scheduled")))
+    return acct, bounds, entries
+
+
+def _with_year_strategy(df: DataFrame, schedule: DataFrame) -> DataFrame:
+    """`df` (with a `_year` column, null for buys) joined to its account's schedule.
+
+    Adds `_strategy` (the strategy, FIFO before the first scheduled year), `_default` and
+    `_error` (after the last year, in a gap, no schedule, or an unknown name).
+    """
+    acct, bounds, entries = _schedule_dims(schedule)
+    joined = df.join(bounds, acct, "left").join(entries, [*acct, "_year"], "left")
+    known = F.col("scheduled").isin(*STRATEGIES)
+    before = F.col("_year") < F.col("first_year")
+    error = F.col("first_year").isNull() | (F.col("_year") > F.col("last_year")) | (~before & (F.col("scheduled").isNull() | ~known))
+    return joined.withColumns({
+        "_strategy": F.when(before, F.lit("fifo")).when(~error, F.col("scheduled")),
+        "_default": F.coalesce(before, F.lit(False)),
+        "_error": F.coalesce(error, F.lit(True)),
+    })
+
+
 def resolve_strategy(ledger: DataFrame, schedule: DataFrame) -> DataFrame:
     """The ledger with `strategy`, `is_default` and `strategy_error` on every sale row.
 
@@ -40,23 +65,13 @@ def resolve_strategy(ledger: DataFrame, schedule: DataFrame) -> DataFrame:
 
     When both frames have a `scenario` column, schedules apply per scenario.
     """
-    acct = ["account_id", *_scenario_keys(schedule)]
-    bounds = dimension(schedule.groupBy(*acct).agg(F.min("year").alias("first_year"), F.max("year").alias("last_year")))
-    entries = dimension(schedule.select(*acct, "year", F.col("strategy").alias("scheduled")))
     sale = F.col("quantity") < 0
-    y = F.year("ts")
-    with_bounds = ledger.withColumn("_year", F.when(sale, y)).join(bounds, acct, "left")
-    joined = with_bounds.join(
-        entries.withColumnRenamed("year", "_year"), [*acct, "_year"], "left"
-    )
-    known = F.col("scheduled").isin(*STRATEGIES)
-    before = F.col("_year") < F.col("first_year")
-    error = F.col("first_year").isNull() | (F.col("_year") > F.col("last_year")) | (~before & (F.col("scheduled").isNull() | ~known))
+    joined = _with_year_strategy(ledger.withColumn("_year", F.when(sale, F.year("ts"))), schedule)
     return joined.select(
         *ledger.columns,
-        F.when(sale & before, F.lit("fifo")).when(sale & ~error, F.col("scheduled")).alias("strategy"),
-        F.when(sale, F.coalesce(before, F.lit(False))).alias("is_default"),
-        F.when(sale, F.coalesce(error, F.lit(True))).alias("strategy_error"),
+        F.when(sale, F.col("_strategy")).alias("strategy"),
+        F.when(sale, F.col("_default")).alias("is_default"),
+        F.when(sale, F.col("_error")).alias("strategy_error"),
     )
 
 
@@ -66,6 +81,17 @@ def strategy_failures(resolved: DataFrame) -> DataFrame:
     return resolved.filter(F.col("strategy_error")).select(*keys).distinct()
 
 
+def failing_histories(ledger: DataFrame, schedule: DataFrame, scenarios: list[str]) -> DataFrame:
+    """(scenario, history) pairs with a sale whose strategy is in error.
+
+    Decided on the distinct sale years of each history, so the ledger is reduced by a
+    partial aggregate before anything is shuffled.
+    """
+    years = ledger.filter(F.col("quantity") < 0).select(*HISTORY, F.year("ts").alias("_year")).distinct()
+    years = years.withColumn("scenario", F.explode(F.array(*[F.lit(s) for s in scenarios])))
+    return _with_year_strategy(years, schedule).filter(F.col("_error")).select("scenario", *HISTORY).distinct()
+
+
 def strategy_issues(resolved: DataFrame, ref: str) -> DataFrame:
     bad = resolved.filter(F.col("strategy_error"))
     return issue_rows(bad, "strategy", ref, "strategy_error", "error", "account_id", "instrument_id")
@@ -82,7 +108,9 @@ def replay(
     `scenario` column runs several independent replays of the same history side by side.
     `oversell` is 'match' (a sale larger than the holding matches what is held and shorts
     the excess) or 'discard' (every eligible lot is used up and lost, the whole sale goes
-    short). Returns frames of `lotwise.operators.replay.REPLAY_SCHEMA`.
+    short). An optional boolean `hold` column, true on every row of a history, keeps that
+    history unmatched: each sale is reported unmatched and every trade stays open.
+    Returns frames of `lotwise.operators.replay.REPLAY_SCHEMA`.
     """
     if oversell not in ("match", "discard"):
         raise ValueError(f"oversell must be 'match' or 'discard', not {oversell!r}")
@@ -92,47 +120,20 @@ def replay(
     if "split_ratio" not in df.columns:
         df = df.withColumn("split_ratio", F.lit(1).cast("decimal(38,18)"))
     keys = ["scenario", *HISTORY]
+    # The fold is CPU-bound Python, so its stage keeps the configured number of shuffle
+    # partitions (and at least one per core) instead of letting adaptive execution merge
+    # them down to a few large ones.
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cols = [*REPLAY_INPUT, *(["hold"] if "hold" in df.columns else [])]
     ordered = (
-        df.select(*REPLAY_INPUT)
-        .repartition(*keys)
+        df.select(*cols)
+        .repartition(parts, *keys)
         .sortWithinPartitions(*keys, "seq")
     )
     return ordered.mapInArrow(partial(replay_batches, oversell=oversell, want_bep=want_bep), REPLAY_SCHEMA)
 
 
-def unreplayed_rows(resolved: DataFrame, failed: DataFrame) -> DataFrame:
-    """Replay-shaped rows for histories that are not replayed (a sale's strategy failed).
-
-    Nothing is matched in them: every sale is an unmatched sale and every trade stays open.
-    """
-    from pyspark.sql.types import _parse_datatype_string
-
-    keys = ["scenario", *HISTORY]
-    rows = resolved.join(failed.select(*keys), keys, "left_semi")
-    schema = _parse_datatype_string(REPLAY_SCHEMA)
-    sale = F.col("quantity") < 0
-
-    def shaped(df: DataFrame, values: dict) -> DataFrame:
-        cols = []
-        for field in schema.fields:
-            value = values.get(field.name, F.col(field.name) if field.name in keys else None)
-            cols.append((value if value is not None else F.lit(None)).cast(field.dataType).alias(field.name))
-        return df.select(*cols)
-
-    unmatched = shaped(rows.filter(sale), {
-        "kind": F.lit("unmatched"), "sale_seq": F.col("seq"), "strategy": F.col("strategy"),
-        "sale_ts": F.col("ts"), "sale_price": F.col("price"), "sale_currency": F.col("currency"),
-        "sale_fee": F.col("fee"), "sale_fee_currency": F.col("fee_currency"), "sale_quantity": F.col("quantity"),
-        "multiplier": F.col("multiplier"),
-    })
-    still_open = shaped(rows.filter(F.col("quantity") != 0), {
-        "kind": F.lit("open"), "seq": F.col("seq"),
-        "side": F.when(sale, F.lit("short")).otherwise(F.lit("long")),
-        "ts": F.col("ts"), "remaining_quantity": F.col("quantity"), "price": F.col("price"),
-    })
-    return unmatched.unionByName(still_open)
-
-
 def with_constant_strategy(adjusted: DataFrame, strategy: str) -> DataFrame:
     """Prepare a ledger in which every sale uses one strategy."""
     if strategy not in STRATEGIES:

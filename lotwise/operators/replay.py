@@ -97,9 +97,11 @@ def _better(kind, choice, cand):
 class _History:
     """Open lots, open shorts and average cost of one history during the replay."""
 
-    def __init__(self, key, oversell):
+    def __init__(self, key, oversell, hold=False):
         self.key = key
         self.oversell = oversell
+        # A held history is not matched: its sales stay unmatched and every trade open.
+        self.hold = hold
         self.lots = []
         self.head = 0
         self.spent = 0
@@ -160,6 +162,9 @@ class _History:
 
     # --- events -------------------------------------------------------------------------
     def buy(self, row, out):
+        if self.hold:
+            self.lots.append(row)
+            return
         self._average(row)
         while row.remaining > 0 and self.shorts:
             short = self.shorts[0]
@@ -174,6 +179,9 @@ class _History:
         self.lots.append(row)
 
     def sell(self, row, out):
+        if self.hold:
+            self.shorts.append(row)
+            return
         self._average(row)
         need = row.remaining
         if self.oversell == "discard":
@@ -212,21 +220,21 @@ class _History:
             out.bep_fail(self)
 
 
+# Empty runs of output fields, by position in _ARROW_TYPES: 4-24 hold the match and sale
+# fields, 18-23 the buy side, 25-30 the per-row fields.
+_NO_MATCH = (None,) * 21
+_NO_BUY = (None,) * 6
+_NO_ROW = (None,) * 6
+
+
 class _Output:
+    """Output rows as tuples in the column order of _ARROW_TYPES, turned into Arrow batches."""
+
     def __init__(self, want_bep):
         self.want_bep = want_bep
-        self.cols = {name: [] for name in _ARROW_TYPES}
+        self.rows = []
         self.n = 0
 
-    def _add(self, hist, **values):
-        scenario, account, instrument = hist.key
-        values.setdefault("scenario", scenario)
-        values.setdefault("account_id", account)
-        values.setdefault("instrument_id", instrument)
-        for name, col in self.cols.items():
-            col.append(values.get(name))
-        self.n += 1
-
     @staticmethod
     def _bep(value):
         return None if value is None else value.quantize(_BEP_PLACES, rounding=ROUND_HALF_EVEN, context=_CTX)
@@ -234,42 +242,45 @@ class _Output:
     def match(self, hist, sale, buy, qty, match_no, cover, strategy):
         carries = buy.fee_free
         buy.fee_free = False
-        self._add(
-            hist, kind="match", sale_seq=sale.seq, match_no=match_no, buy_seq=buy.seq, quantity=qty,
-            is_short_cover=cover, strategy=strategy, carries_buy_fee=carries,
-            sale_ts=sale.ts, sale_price=sale.price, sale_currency=sale.currency, sale_fee=sale.fee,
-            sale_fee_currency=sale.fee_currency, sale_bep=self._bep(sale.bep), sale_quantity=sale.qty,
-            buy_ts=buy.ts, buy_price=buy.price, buy_currency=buy.currency, buy_fee=buy.fee,
-            buy_fee_currency=buy.fee_currency, buy_split_ratio=buy.ratio, multiplier=sale.mult,
-        )
+        self.rows.append((
+            *hist.key, "match", sale.seq, match_no, buy.seq, qty, cover, strategy, carries,
+            sale.ts, sale.price, sale.currency, sale.fee, sale.fee_currency, self._bep(sale.bep), sale.qty,
+            buy.ts, buy.price, buy.currency, buy.fee, buy.fee_currency, buy.ratio, sale.mult,
+            *_NO_ROW,
+        ))
+        self.n += 1
 
     def unmatched(self, hist, sale):
-        self._add(
-            hist, kind="unmatched", sale_seq=sale.seq, strategy=sale.strategy, sale_ts=sale.ts,
-            sale_price=sale.price, sale_currency=sale.currency, sale_fee=sale.fee,
-            sale_fee_currency=sale.fee_currency, sale_bep=self._bep(sale.bep), sale_quantity=sale.qty,
-            multiplier=sale.mult,
-        )
+        self.rows.append((
+            *hist.key, "unmatched", sale.seq, None, None, None, None, sale.strategy, None,
+            sale.ts, sale.price, sale.currency, sale.fee, sale.fee_currency, self._bep(sale.bep), sale.qty,
+            *_NO_BUY, sale.mult, *_NO_ROW,
+        ))
+        self.n += 1
 
     def open(self, hist, row, side, remaining):
-        self._add(hist, kind="open", seq=row.seq, side=side, ts=row.ts, remaining_quantity=remaining, price=row.price)
+        self.rows.append((*hist.key, "open", *_NO_MATCH, row.seq, side, row.ts, remaining, row.price, None))
+        self.n += 1
 
     def bep_row(self, hist, row, failed):
-        self._add(hist, kind="bep", seq=row.seq, bep=None if failed else self._bep(row.bep))
+        bep = None if failed else self._bep(row.bep)
+        self.rows.append((*hist.key, "bep", *_NO_MATCH, row.seq, None, None, None, None, bep))
+        self.n += 1
 
     def bep_fail(self, hist):
-        self._add(hist, kind="bep_fail", seq=hist.bep_failed_at)
+        self.rows.append((*hist.key, "bep_fail", *_NO_MATCH, hist.bep_failed_at, None, None, None, None, None))
+        self.n += 1
 
     def take(self):
+        columns = list(zip(*self.rows))
         arrays = []
-        for name, typ in _ARROW_TYPES.items():
-            values = self.cols[name]
+        for values, typ in zip(columns, _ARROW_TYPES.values()):
             if pa.types.is_timestamp(typ):
                 arrays.append(pa.array(values, pa.int64()).cast(typ))
             else:
                 arrays.append(pa.array(values, typ))
         batch = pa.RecordBatch.from_arrays(arrays, schema=_OUT_SCHEMA)
-        self.cols = {name: [] for name in _ARROW_TYPES}
+        self.rows = []
         self.n = 0
         return batch
 
@@ -284,6 +295,7 @@ def replay_batches(batches, oversell="match", want_bep=False):
         cols = {name: batch.column(name) for name in REPLAY_INPUT}
         ts = cols["ts"].cast(pa.int64()).to_pylist()
         scen, acc, ins = (cols[c].to_pylist() for c in ("scenario", "account_id", "instrument_id"))
+        hold = batch.column("hold").to_pylist() if "hold" in batch.schema.names else [False] * batch.num_rows
         seq, qty, price = (cols[c].to_pylist() for c in ("seq", "quantity", "price"))
         cur, fee, feec = (cols[c].to_pylist() for c in ("currency", "fee", "fee_currency"))
         mult, ratio, strat = (cols[c].to_pylist() for c in ("multiplier", "split_ratio", "strategy"))
@@ -292,7 +304,7 @@ def replay_batches(batches, oversell="match", want_bep=False):
             if hist is None or key != hist.key:
                 if hist is not None:
                     hist.finish(out)
-                hist = _History(key, oversell)
+                hist = _History(key, oversell, bool(hold[i]))
             row = _Row(seq[i], ts[i], qty[i], price[i], cur[i], fee[i], feec[i], mult[i], ratio[i], strat[i])
             if row.qty >= 0:
                 hist.buy(row, out)

@@ -109,15 +109,20 @@ def fractional_split_check(ledger: DataFrame, applicable: DataFrame) -> DataFram
     )
 
 
-def split_adjust(ledger: DataFrame, applicable: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def split_adjust(ledger: DataFrame, applicable: DataFrame, failed: DataFrame | None = None) -> DataFrame:
     """Trades restated for later splits; histories with a fractional step are left out.
 
     The result has the ledger's columns with quantity and price restated, plus
-    `split_ratio`. `keep` is ignored; all ledger columns are carried.
+    `split_ratio`. `failed` may give the histories to leave out when they are already
+    known (a small written table is then broadcast after a size check); otherwise they
+    are found here.
     """
     r = _restate(ledger, applicable)
-    failed = r.groupBy(*HISTORY).agg(F.max(F.col("fail_step").isNotNull()).alias("failed"))
-    ok = r.join(failed.filter(~F.col("failed")).select(*HISTORY), list(HISTORY), "left_semi")
+    if failed is None:
+        bad = r.groupBy(*HISTORY).agg(F.max(F.col("fail_step").isNotNull()).alias("failed"))
+        ok = r.join(bad.filter(~F.col("failed")).select(*HISTORY), list(HISTORY), "left_semi")
+    else:
+        ok = r.join(dimension(failed.select(*HISTORY)), list(HISTORY), "left_anti")
     return ok.drop("quantity", "price", "fail_step", "quantity_before").withColumnsRenamed(
         {"adj_quantity": "quantity", "adj_price": "price"}
     )

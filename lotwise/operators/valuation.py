@@ -19,9 +19,14 @@ MONEY = "decimal(38,10)"
 
 
 def _rate(df: DataFrame, rates: DataFrame, currency: str, ts: str, name: str) -> DataFrame:
-    r = rates.select(F.col("currency").alias(f"_{name}_cur"), F.col("year").alias(f"_{name}_year"), F.col("rate").alias(name))
-    cond = (F.col(currency) == F.col(f"_{name}_cur")) & (F.year(ts) == F.col(f"_{name}_year"))
-    return df.join(r, cond, "left").drop(f"_{name}_cur", f"_{name}_year")
+    """`df` with `name`, the rate of its `currency` column in the year of its `ts` column.
+
+    `rates` is joined as it is (not re-projected), so the several lookups of one query
+    share one broadcast of the rate table.
+    """
+    r = rates.alias(name)
+    cond = (df[currency] == F.col(f"{name}.currency")) & (F.year(df[ts]) == F.col(f"{name}.year"))
+    return df.join(r, cond, "left").select(df["*"], F.col(f"{name}.rate").alias(name))
 
 
 def _home(units: Column, rate: Column) -> Column:

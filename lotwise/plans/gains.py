@@ -60,7 +60,7 @@ class GainsRun:
         self._raw_ledger = ledger
         self.split_table = split_table
         self.expectations = expectations
-        self.schedule = schedule
+        self._raw_schedule = schedule
         self.rates = rates
         self.ref = ref
         self.source = source
@@ -69,28 +69,40 @@ class GainsRun:
     def ledger(self) -> DataFrame:
         return materialize(self._raw_ledger)
 
+    @cached_property
+    def schedule(self) -> DataFrame:
+        # Small (accounts x years) but derived from scans of the raw tables; written once
+        # so the strategy joins read it, and broadcast it after a size check, cheaply.
+        return materialize(self._raw_schedule)
+
     @cached_property
     def applicable(self) -> DataFrame | None:
         if not self.options.splits_on:
             return None
         return materialize(splits.applicable_splits(self.ledger, self.split_table, self.options.split_key))
 
+    @cached_property
+    def fractional_failed(self) -> DataFrame:
+        """Histories with a fractional split step (left out of the restated ledger)."""
+        return materialize(splits.split_failures(self.ledger, self.applicable))
+
     @cached_property
     def adjusted(self) -> DataFrame:
         if not self.options.splits_on:
             return self.ledger.withColumn("split_ratio", F.lit(1).cast("decimal(38,18)"))
-        return splits.split_adjust(self.ledger, self.applicable)
+        return splits.split_adjust(self.ledger, self.applicable, self.fractional_failed)
 
     @cached_property
     def split_failed(self) -> DataFrame:
         if not self.options.splits_on:
             return self.ledger.select(*HISTORY).limit(0)
-        return splits.split_failures(self.ledger, self.applicable).unionByName(
+        return self.fractional_failed.unionByName(
             splits.split_coverage_check(self.ledger, self.applicable, self.expectations).select(*HISTORY)
         )
 
     @cached_property
     def resolved(self) -> DataFrame:
+        """The restated ledger with each sale's strategy, per scenario (computed, not written)."""
         scenarios = self.options.scenarios
         staged = self.adjusted
         if scenarios != [""] or "scenario" in self.schedule.columns:
@@ -98,17 +110,21 @@ class GainsRun:
         resolved = matching.resolve_strategy(staged, self.schedule)
         if "scenario" not in resolved.columns:
             resolved = resolved.withColumn("scenario", F.lit(""))
-        return materialize(resolved)
+        return resolved
 
     @cached_property
     def strategy_failed(self) -> DataFrame:
-        return matching.strategy_failures(self.resolved)
+        """(scenario, history) pairs whose strategy fails; a small written table."""
+        return materialize(matching.failing_histories(self.ledger, self.schedule, self.options.scenarios))
 
     @cached_property
     def replayed(self) -> DataFrame:
-        prepared = self.resolved.join(self.strategy_failed, ["scenario", *HISTORY], "left_anti")
-        replayed = matching.replay(prepared, oversell=self.options.oversell, want_bep=False)
-        return materialize(replayed.unionByName(matching.unreplayed_rows(self.resolved, self.strategy_failed)))
+        # Histories whose strategy fails ride through the replay held: unmatched, all open.
+        failed = dimension(self.strategy_failed.withColumn("hold", F.lit(True)))
+        prepared = self.resolved.join(failed, ["scenario", *HISTORY], "left").withColumn(
+            "hold", F.coalesce("hold", F.lit(False))
+        )
+        return materialize(matching.replay(prepared, oversell=self.options.oversell, want_bep=False))
 
     def checkpoint(self) -> "GainsRun":
         """Build the replay now (it is written to the shared folder when built)."""

@@ -26,9 +26,15 @@ class Tables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = configure(spark)
         self.base = base
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        # One frame per table, so the steps of a job share it (and what is derived from it).
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.base, name)
+        return self._frames[name]
 
     # --- ledgers --------------------------------------------------------------------------
     def degiro_ledger(self) -> DataFrame:

@@ -8,6 +8,7 @@ a file is never gathered into one task.
 
 from __future__ import annotations
 
+import weakref
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -82,8 +83,20 @@ def _bind(lines: DataFrame, header_prefix: str, sections: dict[str, str]) -> dic
     return {"rows": rows, "fatal": fatal, "skipped": skipped, "headers": headers}
 
 
+# Bound sections per lines frame, so the jobs reading one frame several times (the issue
+# report reads the trade sections four times) bind and write its headers once.
+_BOUND: "weakref.WeakKeyDictionary[DataFrame, dict[str, dict[str, DataFrame]]]" = weakref.WeakKeyDictionary()
+
+
+def _sections(lines: DataFrame, header_prefix: str, sections: dict[str, str]) -> dict[str, DataFrame]:
+    per_frame = _BOUND.setdefault(lines, {})
+    if header_prefix not in per_frame:
+        per_frame[header_prefix] = _bind(lines, header_prefix, sections)
+    return per_frame[header_prefix]
+
+
 def _trade_sections(lines: DataFrame) -> dict[str, DataFrame]:
-    return _bind(lines, TRADE_HEADER, {STOCKS: _trade_prefix(STOCKS), OPTIONS: _trade_prefix(OPTIONS)})
+    return _sections(lines, TRADE_HEADER, {STOCKS: _trade_prefix(STOCKS), OPTIONS: _trade_prefix(OPTIONS)})
 
 
 def statement_sections(lines: DataFrame) -> DataFrame:
@@ -206,7 +219,7 @@ def statement_validation(lines: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _action_sections(lines: DataFrame) -> dict[str, DataFrame]:
-    return _bind(lines, ACTION_HEADER, {"Stocks": ACTION_DATA})
+    return _sections(lines, ACTION_HEADER, {"Stocks": ACTION_DATA})
 
 
 def scan_corporate_actions(lines: DataFrame) -> DataFrame:
