@@ -79,7 +79,7 @@ def write_side_outputs(run: GainsRun, results: DataFrame, issues: DataFrame, out
 
 
 def export_splits(split_rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write split rows as one CSV in the split-table layout, without the quantity.
+    """Write split rows as CSV (a folder of part files) in the split-table layout, without the quantity.
 
     Returns the written rows read back in that layout, each with the file_id and line_no
     of its source statement line (copies of one split are interchangeable).
@@ -96,7 +96,7 @@ def export_splits(split_rows: DataFrame, out_dir: str) -> DataFrame:
         F.col("denominator").alias("Denominator"),
     )
     path = f"{out_dir}/splits"
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").option("header", True).csv(path)
     schema = "currency string, report_date date, date_time string, description string, symbol string, isin string, numerator bigint, denominator bigint"
     back = spark.read.option("header", True).schema(schema).csv(path)
     key = ["symbol", "isin", "report_date", "numerator", "denominator", "description", "currency"]

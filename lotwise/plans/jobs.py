@@ -16,7 +16,7 @@ from lotwise.operators import ledger as ledger_ops
 from lotwise.operators import matching, reports, splits, valuation
 from lotwise.plans import exports
 from lotwise.plans.gains import ALL_YEARS, GainsOptions, GainsRun, schedule_for_scenarios
-from lotwise.session import configure, ensure_checkpoint_dir, output_dir, read_table
+from lotwise.session import configure, ensure_checkpoint_dir, materialize, output_dir, read_table
 from lotwise.sources import config, degiro, statements
 
 
@@ -518,7 +518,8 @@ def issues_report(spark: SparkSession, base: str) -> DataFrame:
 def _report(run: GainsRun, out_dir: str, asset: str, source_issues: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(run.ledger.sparkSession)
     run.checkpoint()
-    results = run.results().select(*reports.RESULT_COLUMNS)
+    # Written once: the CSV outputs, the summary and the returned frame all read it.
+    results = materialize(run.results().select(*reports.RESULT_COLUMNS))
     exports.export_reports(run, results, out_dir, asset=asset)
     exports.write_side_outputs(run, results, union_issues([source_issues, run.issues()]), out_dir)
     return results
@@ -589,7 +590,7 @@ def export_reports(spark: SparkSession, base: str, out_dir: str | None = None, t
     out_dir = out_dir or output_dir(spark, "export_reports")
     ensure_checkpoint_dir(spark)
     run = _degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year)).checkpoint()
-    return exports.export_reports(run, run.results().select(*reports.RESULT_COLUMNS), out_dir)
+    return exports.export_reports(run, materialize(run.results().select(*reports.RESULT_COLUMNS)), out_dir)
 
 
 def export_splits(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -614,7 +615,7 @@ def split_table_export(spark: SparkSession, base: str, out_dir: str | None = Non
 def all_years_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """All-years results written partitioned by tax_year, with the tax summary of every year."""
     out_dir = out_dir or output_dir(spark, "all_years_gains")
-    results = all_years_gains(spark, base)
+    results = materialize(all_years_gains(spark, base))
     results.write.mode("overwrite").option("header", True).partitionBy("tax_year").csv(f"{out_dir}/results")
     summary = reports.tax_summary(results)
     summary.write.mode("overwrite").option("header", True).partitionBy("tax_year").csv(f"{out_dir}/tax_summary")
