@@ -92,20 +92,48 @@ TRADE_KEY = (
 )
 
 
-def merge_exports(ledger: DataFrame, exported: DataFrame) -> DataFrame:
-    """One ledger from overlapping re-exports.
+MERGED_COLUMNS = ("account_id", "instrument_id", "ts", "quantity", "price", "order_id", "copy", "row_id")
+# A merged ledger table keeps, per kept copy, where its row came from, so later files can
+# be merged into it without the files merged before.
+MERGE_STATE = (*TRADE_KEY, "copy", "row_id", "exported_at", "file_id", "line_no")
+
+
+def _kept_copies(numbered: DataFrame) -> DataFrame:
+    """Per (trade key, copy), the row of the earliest-exported file (then file_id, line_no)."""
+    origin = F.struct("exported_at", "file_id", "line_no")
+    return numbered.groupBy(*TRADE_KEY, "copy").agg(
+        F.min_by(F.struct("row_id", "exported_at", "file_id", "line_no"), origin).alias("kept")
+    ).select(*TRADE_KEY, "copy", "kept.*")
 
-    A trade key appears in the merged ledger as many times as in the file holding most
-    copies of it. Copy c keeps the row of the earliest-exported file with at least c
-    copies (ties: smallest file_id, then line_no). `exported` maps file_id to exported_at.
+
+def merge_state(ledger: DataFrame, exported: DataFrame) -> DataFrame:
+    """The merged-ledger table of the given rows (`exported` maps file_id to exported_at).
+
+    Copy c of a trade key is the c-th row of that key, by line, within a file; a file
+    holding k rows of a key holds copies 1 to k. The merged ledger keeps every copy held by
+    some file, from the earliest-exported file holding it, so a key appears as often as in
+    the file holding most copies of it.
     """
     files = exported.groupBy("file_id").agg(F.min("exported_at").alias("exported_at"))
     rows = ledger.join(files, "file_id", "left")
     within = Window.partitionBy(*TRADE_KEY, "file_id").orderBy("line_no")
-    numbered = rows.withColumn("copy", F.row_number().over(within))
-    return numbered.groupBy(*TRADE_KEY, "copy").agg(
-        F.min_by("row_id", F.struct("exported_at", "file_id", "line_no")).alias("row_id")
-    ).select("account_id", "instrument_id", "ts", "quantity", "price", "order_id", "copy", "row_id")
+    return _kept_copies(rows.withColumn("copy", F.row_number().over(within)))
+
+
+def upsert_exports(merged: DataFrame, ledger: DataFrame, exported: DataFrame) -> DataFrame:
+    """The merged-ledger table `merged` (of MERGE_STATE columns) with more files merged in.
+
+    The earliest file holding a copy among all files is the earlier of the earliest among
+    the files merged before and among the new ones, so merging file by file gives the same
+    table as merging every file at once. Only the new rows are numbered.
+    """
+    new = merge_state(ledger, exported).select(*MERGE_STATE)
+    return _kept_copies(merged.select(*MERGE_STATE).unionByName(new)).select(*MERGE_STATE)
+
+
+def merge_exports(ledger: DataFrame, exported: DataFrame) -> DataFrame:
+    """One ledger from overlapping re-exports (see `merge_state`), one row per kept copy."""
+    return merge_state(ledger, exported).select(*MERGED_COLUMNS)
 
 
 def year_end_positions(ledger: DataFrame, replayed: DataFrame, last_year: int = 2025) -> DataFrame:
