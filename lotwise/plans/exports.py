@@ -1,7 +1,8 @@
 """Report sinks: results, pairings, summaries, issues and split tables written as CSV.
 
 Writers run on the executors (`DataFrame.write`), partitioned by tax year where the
-output is per year. The returned frames are read back from the written files, so the
+output is per year. A writer never replaces an existing folder: writing where output
+already is fails. The returned frames are read back from the written files, so the
 round trip itself is what a caller sees.
 """
 
@@ -12,12 +13,10 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import reports
 from lotwise.plans.gains import GainsRun
-
-SPLIT_CSV_HEADER = ("Currency", "Report Date", "Date/Time", "Description", "Symbol", "ISIN", "Numerator", "Denominator")
-
+from lotwise.sources import config
 
 def _write_csv(df: DataFrame, path: str, partition: str | None = "tax_year") -> None:
-    writer = df.write.mode("overwrite").option("header", True)
+    writer = df.write.mode("errorifexists").option("header", True)
     if partition:
         writer = writer.partitionBy(partition)
     writer.csv(path)
@@ -79,10 +78,12 @@ def write_side_outputs(run: GainsRun, results: DataFrame, issues: DataFrame, out
 
 
 def export_splits(split_rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write split rows as CSV (a folder of part files) in the split-table layout, without the quantity.
+    """Write split rows as CSV in the split-table layout, without the quantity.
 
-    Returns the written rows read back in that layout, each with the file_id and line_no
-    of its source statement line (copies of one split are interchangeable).
+    The output is a folder of CSV part files with a header each, so no task holds the whole
+    table; `config.read_split_csv` loads it for `scan_splits`. Returns the written rows as
+    loaded back, each with the file_id and line_no of its source statement line (copies of
+    one split are interchangeable).
     """
     spark = split_rows.sparkSession
     out = split_rows.select(
@@ -96,11 +97,10 @@ def export_splits(split_rows: DataFrame, out_dir: str) -> DataFrame:
         F.col("denominator").alias("Denominator"),
     )
     path = f"{out_dir}/splits"
-    out.write.mode("overwrite").option("header", True).csv(path)
-    schema = "currency string, report_date date, date_time string, description string, symbol string, isin string, numerator bigint, denominator bigint"
-    back = spark.read.option("header", True).schema(schema).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
+    back = config.read_split_csv(spark, path)
     key = ["symbol", "isin", "report_date", "numerator", "denominator", "description", "currency"]
-    back = back.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+    back = back.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("split_id")))
     src = split_rows.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("file_id", "line_no")))
     return back.join(src.select(*key, "_k", "file_id", "line_no"), [*key, "_k"]).select(
         "file_id", "line_no", "symbol", "isin", "report_date", "numerator", "denominator"

@@ -608,7 +608,7 @@ def split_table_export(spark: SparkSession, base: str, out_dir: str | None = Non
     problems = statements.action_identifiers_issues(t.ibkr_lines).unionByName(
         statements.split_ratios_issues(t.ibkr_lines, t.isin_overrides)
     )
-    problems.write.mode("overwrite").option("header", True).csv(f"{out_dir}/issues")
+    problems.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/issues")
     return written
 
 
@@ -616,7 +616,7 @@ def all_years_report(spark: SparkSession, base: str, out_dir: str | None = None)
     """All-years results written partitioned by tax_year, with the tax summary of every year."""
     out_dir = out_dir or output_dir(spark, "all_years_gains")
     results = materialize(all_years_gains(spark, base))
-    results.write.mode("overwrite").option("header", True).partitionBy("tax_year").csv(f"{out_dir}/results")
+    results.write.mode("errorifexists").option("header", True).partitionBy("tax_year").csv(f"{out_dir}/results")
     summary = reports.tax_summary(results)
-    summary.write.mode("overwrite").option("header", True).partitionBy("tax_year").csv(f"{out_dir}/tax_summary")
+    summary.write.mode("errorifexists").option("header", True).partitionBy("tax_year").csv(f"{out_dir}/tax_summary")
     return results

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.issues import issue_rows
@@ -15,6 +15,33 @@ def scan_splits(split_list: DataFrame) -> DataFrame:
     return split_list.select(*SPLIT_COLUMNS)
 
 
+# Header of a split table written as CSV: the split list's columns under their export names.
+SPLIT_CSV_SCHEMA = (
+    "Currency string, `Report Date` date, `Date/Time` string, Description string, Symbol string, "
+    "ISIN string, Numerator bigint, Denominator bigint"
+)
+
+
+def read_split_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A split table written as CSV, in the split list's layout for `scan_splits`.
+
+    The CSV carries no id; `split_id` is a hash of the row, so exact copies share one and
+    collapse as duplicates of one split.
+    """
+    raw = spark.read.option("header", True).schema(SPLIT_CSV_SCHEMA).csv(path)
+    out = raw.select(
+        F.col("Currency").alias("currency"),
+        F.col("`Report Date`").alias("report_date"),
+        F.col("`Date/Time`").alias("date_time"),
+        F.col("Description").alias("description"),
+        F.col("Symbol").alias("symbol"),
+        F.col("ISIN").alias("isin"),
+        F.col("Numerator").alias("numerator"),
+        F.col("Denominator").alias("denominator"),
+    )
+    return out.withColumn("split_id", F.abs(F.xxhash64(*out.columns)))
+
+
 def _latest_files(strategy_files: DataFrame) -> DataFrame:
     w = Window.partitionBy("account_id").orderBy(F.col("file_id").desc())
     return (

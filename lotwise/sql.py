@@ -2,7 +2,8 @@
 
 The statements sit beside the code they check, as .sql files over the raw tables
 registered as views under their own names. Statements over the trade ledger use the
-placeholder `{ledger}`, filled with the ledger statement.
+placeholder `{ledger}`, filled with the ledger statement, and those over the strategy
+schedules `{schedule}`, filled with the schedule statement.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ _FILES = {
     "ledger_as_of": "operators/ledger_through_2024.sql",
     "fx_convert": "operators/ledger_in_home_currency.sql",
     "applicable_splits": "operators/splits_after_first_trade.sql",
+    "scan_strategies": "sources/strategy_schedules.sql",
+    "resolve_strategy": "operators/sale_strategies.sql",
 }
 
 _LEDGER_COLUMNS = (
@@ -42,6 +45,10 @@ def ledger_sql() -> str:
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL for every query that has a reference statement."""
     ledger = ledger_sql()
-    out = {name: _read(rel).replace("{ledger}", ledger) for name, rel in _FILES.items()}
+    schedule = _read("sources/strategy_schedules.sql")
+    out = {
+        name: _read(rel).replace("{schedule}", schedule).replace("{ledger}", ledger)
+        for name, rel in _FILES.items()
+    }
     out["normalize_degiro"] = f"SELECT {_LEDGER_COLUMNS} FROM ({ledger}) AS ledger"
     return out

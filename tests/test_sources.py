@@ -165,3 +165,27 @@ def test_strategy_files(spark):
     assert got == [("A1", 2021, "fifo"), ("A1", 2022, "micol"), ("A3", 2023, "fifo"), ("A3", 2024, "max_cost")]
     assert [r.code for r in config.scan_strategies_issues(files).collect()] == ["bad_schedule"]
     assert config.scan_strategies(files, accounts).filter(F.col("account_id") == "A2").count() == 0
+
+
+def test_split_csv_round_trip(spark, tmp_path):
+    from lotwise.plans import exports
+
+    rows = spark.createDataFrame(
+        [
+            (7, 3, "ACME", "XX0000000001", date(2022, 6, 6), "USD", "ACME(XX0000000001) Split 5 for 1", 5, 1),
+            (7, 4, "ACME", "XX0000000001", date(2022, 6, 6), "USD", "ACME(XX0000000001) Split 5 for 1", 5, 1),
+            (8, 9, "BETA", "XX0000000002", date(2023, 1, 2), "USD", "BETA(XX0000000002) Split 1 for 10", 1, 10),
+        ],
+        "file_id bigint, line_no int, symbol string, isin string, report_date date, currency string, "
+        "description string, numerator bigint, denominator bigint",
+    )
+    back = exports.export_splits(rows, str(tmp_path))
+    assert sorted(tuple(r) for r in back.collect()) == [
+        (7, 3, "ACME", "XX0000000001", date(2022, 6, 6), 5, 1),
+        (7, 4, "ACME", "XX0000000001", date(2022, 6, 6), 5, 1),
+        (8, 9, "BETA", "XX0000000002", date(2023, 1, 2), 1, 10),
+    ]
+    loaded = config.scan_splits(config.read_split_csv(spark, f"{tmp_path}/splits"))
+    assert sorted((r.symbol, r.numerator, r.denominator) for r in loaded.collect()) == [
+        ("ACME", 5, 1), ("ACME", 5, 1), ("BETA", 1, 10),
+    ]
