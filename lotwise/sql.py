@@ -2,8 +2,8 @@
 
 The statements sit beside the code they check, as .sql files over the raw tables
 registered as views under their own names. Statements over the trade ledger use the
-placeholder `{ledger}`, filled with the ledger statement, and those over the strategy
-schedules `{schedule}`, filled with the schedule statement.
+placeholder `{ledger}`, filled with the ledger statement; those over the strategy
+schedules and the applicable splits use `{schedule}` and `{applicable}`.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ _FILES = {
     "applicable_splits": "operators/splits_after_first_trade.sql",
     "scan_strategies": "sources/strategy_schedules.sql",
     "resolve_strategy": "operators/sale_strategies.sql",
+    "split_adjust": "operators/restated_trades.sql",
+    "fractional_split_check": "operators/fractional_steps.sql",
 }
 
 _LEDGER_COLUMNS = (
@@ -46,8 +48,9 @@ def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL for every query that has a reference statement."""
     ledger = ledger_sql()
     schedule = _read("sources/strategy_schedules.sql")
+    applicable = _read(_FILES["applicable_splits"])
     out = {
-        name: _read(rel).replace("{schedule}", schedule).replace("{ledger}", ledger)
+        name: _read(rel).replace("{applicable}", applicable).replace("{schedule}", schedule).replace("{ledger}", ledger)
         for name, rel in _FILES.items()
     }
     out["normalize_degiro"] = f"SELECT {_LEDGER_COLUMNS} FROM ({ledger}) AS ledger"
