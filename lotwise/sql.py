@@ -28,6 +28,8 @@ _FILES = {
     "resolve_strategy": "operators/sale_strategies.sql",
     "split_adjust": "operators/restated_trades.sql",
     "fractional_split_check": "operators/fractional_steps.sql",
+    "split_coverage_check": "operators/split_coverage.sql",
+    "instrument_by_prefix": "operators/first_by_prefix.sql",
 }
 
 _LEDGER_COLUMNS = (
