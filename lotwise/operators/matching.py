@@ -3,7 +3,7 @@
 `resolve_strategy` is relational: each sale gets its year's strategy from the account's
 schedule through size-checked joins on the account. `replay` hash-partitions the ledger by
 history, sorts each partition by `seq` and streams it through the Arrow fold in
-`lotwise.operators.replay`. Projections of the replay give the contract tables.
+`lotwise.operators.replay`. Projections of the replay give the match, open-lot and fee tables.
 """
 
 from __future__ import annotations

@@ -46,8 +46,10 @@ class Tables:
     def accounts(self) -> DataFrame:
         return self.deg_rows.select("account_id").unionByName(self.ibkr_lines.select("account_id")).distinct()
 
-    def schedule(self, tax_year: int = 2024, strategy: str = "fifo") -> DataFrame:
-        return config.scan_strategies(self.strategy_files, self.accounts(), tax_year, strategy)
+    def schedule(self, tax_year: int = 2024, strategy: str = "fifo", accounts: DataFrame | None = None) -> DataFrame:
+        """Schedules of `accounts` (a frame with account_id; default: every account of both brokers)."""
+        accounts = self.accounts() if accounts is None else accounts
+        return config.scan_strategies(self.strategy_files, accounts, tax_year, strategy)
 
     def splits(self) -> DataFrame:
         return config.scan_splits(self.split_list)
@@ -55,7 +57,7 @@ class Tables:
 
 def _degiro_run(t: Tables, options: GainsOptions | None = None, schedule: DataFrame | None = None) -> GainsRun:
     o = options or GainsOptions()
-    sched = schedule if schedule is not None else t.schedule(o.tax_year, o.strategy)
+    sched = schedule if schedule is not None else t.schedule(o.tax_year, o.strategy, t.deg_rows.select("account_id"))
     return GainsRun(t.degiro_ledger(), t.splits(), t.split_expectations, sched, t.fx_yearly, o)
 
 
@@ -64,7 +66,7 @@ def _ibkr_run(t: Tables, asset: str, options: GainsOptions | None = None) -> Gai
     o.split_key = "symbol"
     ledger = t.ibkr_ledger(asset)
     return GainsRun(
-        ledger, t.splits(), t.split_expectations, t.schedule(o.tax_year, o.strategy), t.fx_yearly, o,
+        ledger, t.splits(), t.split_expectations, t.schedule(o.tax_year, o.strategy, t.ibkr_lines.select("account_id")), t.fx_yearly, o,
         ref="line_id", source="ibkr",
     )
 
@@ -411,7 +413,7 @@ def year_end_positions(spark: SparkSession, base: str) -> DataFrame:
 
 # --- variants of the report -------------------------------------------------------------------
 
-def reference_oversell_results(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
+def oversell_discard_results(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
     """Results where an oversold sale loses its lots and goes short as a whole."""
     return _public(_degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year, oversell="discard")).results())
 
@@ -426,7 +428,7 @@ def strategy_comparison(spark: SparkSession, base: str, tax_year: int = 2024) ->
     """Per instrument, the results each strategy would give in `tax_year`, earlier years FIFO."""
     t = Tables(spark, base)
     scenarios = list(STRATEGIES)
-    schedule = schedule_for_scenarios(t.accounts(), tax_year, scenarios)
+    schedule = schedule_for_scenarios(t.deg_rows.select("account_id"), tax_year, scenarios)
     run = _degiro_run(t, GainsOptions(tax_year=tax_year, scenarios=scenarios), schedule)
     return run.results().select(*reports.RESULT_COLUMNS, F.col("scenario").alias("strategy"))
 
