@@ -3,7 +3,8 @@
 The statements sit beside the code they check, as .sql files over the raw tables
 registered as views under their own names. Statements over the trade ledger use the
 placeholder `{ledger}`, filled with the ledger statement; those over the strategy
-schedules and the applicable splits use `{schedule}` and `{applicable}`.
+schedules, the applicable splits and the restated trades use `{schedule}`,
+`{applicable}` and `{restated}`.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ _FILES = {
     "fractional_split_check": "operators/fractional_steps.sql",
     "split_coverage_check": "operators/split_coverage.sql",
     "instrument_by_prefix": "operators/first_by_prefix.sql",
+    "match_fifo": "operators/fifo_matches.sql",
+    "match_lifo": "operators/lifo_matches.sql",
 }
 
 _LEDGER_COLUMNS = (
@@ -51,8 +54,13 @@ def reference_sql() -> dict[str, str]:
     ledger = ledger_sql()
     schedule = _read("sources/strategy_schedules.sql")
     applicable = _read(_FILES["applicable_splits"])
+    restated = _read(_FILES["split_adjust"])
     out = {
-        name: _read(rel).replace("{applicable}", applicable).replace("{schedule}", schedule).replace("{ledger}", ledger)
+        name: _read(rel)
+        .replace("{restated}", restated)
+        .replace("{applicable}", applicable)
+        .replace("{schedule}", schedule)
+        .replace("{ledger}", ledger)
         for name, rel in _FILES.items()
     }
     out["normalize_degiro"] = f"SELECT {_LEDGER_COLUMNS} FROM ({ledger}) AS ledger"
