@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from lotwise.operators.replay import TIERS
+
 _ROOT = Path(__file__).parent
 
 _FILES = {
@@ -49,6 +51,27 @@ def ledger_sql() -> str:
     return _read("sources/export_ledger.sql")
 
 
+def _threshold_sql(strategy: str, restated: str) -> str:
+    """Reference SQL of one price-tier strategy, its tiers filled in from `TIERS`."""
+    direction, near, mid, far = TIERS[strategy]
+    cmp = ">" if direction == "above" else "<"
+    gap = "(abs(epoch_us(ch.ts) - epoch_us(cand.ts)) // 86400000000)"
+    better = (
+        f"({gap} < 20 AND cand.price {cmp} ch.price * {near}) OR ({gap} < 75 AND cand.price {cmp} ch.price * {mid})"
+        f" OR cand.price {cmp} ch.price * {far}"
+    )
+    choose = f"list_reduce(list_reverse(st.avail), lambda ch, cand: CASE WHEN {better} THEN cand ELSE ch END)"
+    return (
+        _read("operators/threshold_matches.sql")
+        .replace("{choose}", choose)
+        .replace("{direction}", direction)
+        .replace("{near}", str(near))
+        .replace("{mid}", str(mid))
+        .replace("{far}", str(far))
+        .replace("{restated}", restated)
+    )
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL for every query that has a reference statement."""
     ledger = ledger_sql()
@@ -63,5 +86,11 @@ def reference_sql() -> dict[str, str]:
         .replace("{ledger}", ledger)
         for name, rel in _FILES.items()
     }
+    for strategy in ("max_cost", "min_cost", "micol"):
+        out[f"match_{strategy}"] = (
+            _threshold_sql(strategy, restated)
+            .replace("{applicable}", applicable)
+            .replace("{ledger}", ledger)
+        )
     out["normalize_degiro"] = f"SELECT {_LEDGER_COLUMNS} FROM ({ledger}) AS ledger"
     return out
