@@ -51,8 +51,8 @@ def ledger_sql() -> str:
     return _read("sources/export_ledger.sql")
 
 
-def _threshold_sql(strategy: str, restated: str) -> str:
-    """Reference SQL of one price-tier strategy, its tiers filled in from `TIERS`."""
+def _tier_choice(strategy: str) -> str:
+    """The lot a price-tier strategy picks from the eligible lots `st.avail` (oldest first)."""
     direction, near, mid, far = TIERS[strategy]
     cmp = ">" if direction == "above" else "<"
     gap = "(abs(epoch_us(ch.ts) - epoch_us(cand.ts)) // 86400000000)"
@@ -60,18 +60,29 @@ def _threshold_sql(strategy: str, restated: str) -> str:
         f"({gap} < 20 AND cand.price {cmp} ch.price * {near}) OR ({gap} < 75 AND cand.price {cmp} ch.price * {mid})"
         f" OR cand.price {cmp} ch.price * {far}"
     )
-    choose = f"list_reduce(list_reverse(st.avail), lambda ch, cand: CASE WHEN {better} THEN cand ELSE ch END)"
+    return f"list_reduce(list_reverse(st.avail), lambda ch, cand: CASE WHEN {better} THEN cand ELSE ch END)"
+
+
+def _threshold_sql(strategy: str) -> str:
+    """Reference SQL of one price-tier strategy, its tiers filled in from `TIERS`."""
+    direction, near, mid, far = TIERS[strategy]
     return (
         _read("operators/threshold_matches.sql")
-        .replace("{choose}", choose)
+        .replace("{choose}", _tier_choice(strategy))
         .replace("{direction}", direction)
         .replace("{near}", str(near))
         .replace("{mid}", str(mid))
         .replace("{far}", str(far))
-        .replace("{restated}", restated)
     )
 
 
+def _scheduled_sql() -> str:
+    """Reference SQL of the scheduled replay: each sale picks by its own strategy."""
+    tiers = " ".join(f"WHEN '{s}' THEN {_tier_choice(s)}" for s in TIERS)
+    choose = f"(CASE strategy WHEN 'fifo' THEN st.avail[1] WHEN 'lifo' THEN st.avail[-1] {tiers} END)"
+    return _read("operators/scheduled_matches.sql").replace("{choose}", choose)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL for every query that has a reference statement."""
     ledger = ledger_sql()
@@ -86,9 +97,13 @@ def reference_sql() -> dict[str, str]:
         .replace("{ledger}", ledger)
         for name, rel in _FILES.items()
     }
-    for strategy in ("max_cost", "min_cost", "micol"):
-        out[f"match_{strategy}"] = (
-            _threshold_sql(strategy, restated)
+    resolved = out["resolve_strategy"]
+    generated = {f"match_{strategy}": _threshold_sql(strategy) for strategy in TIERS}
+    generated["match_scheduled"] = _scheduled_sql()
+    for name, sql in generated.items():
+        out[name] = (
+            sql.replace("{resolved}", resolved)
+            .replace("{restated}", restated)
             .replace("{applicable}", applicable)
             .replace("{ledger}", ledger)
         )
