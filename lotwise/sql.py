@@ -100,6 +100,13 @@ def reference_sql() -> dict[str, str]:
     resolved = out["resolve_strategy"]
     generated = {f"match_{strategy}": _threshold_sql(strategy) for strategy in TIERS}
     generated["match_scheduled"] = _scheduled_sql()
+    # Projections of the scheduled replay.
+    for name, rel in (
+        ("match_short_covers", "operators/covering_buys.sql"),
+        ("buy_fee_attribution", "operators/first_fee_match.sql"),
+        ("open_lots", "operators/open_quantities.sql"),
+    ):
+        generated[name] = _read(rel).replace("{scheduled}", generated["match_scheduled"])
     for name, sql in generated.items():
         out[name] = (
             sql.replace("{resolved}", resolved)
