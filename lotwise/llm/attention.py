@@ -87,24 +87,27 @@ def class_scores(w: Weights, rows: np.ndarray) -> np.ndarray:
 
     Queries and keys depend on the class alone, so their products are looked up in a table.
     """
-    embed, out = w["embed"], w["out"]
-    pair = np.exp(np.clip((embed @ w["query"]) @ (embed @ w["key"]).T, -40, 40))
+    embed = w["embed"]
+    pair = np.exp(np.clip((embed @ w["query"]) @ (embed @ w["key"]).T, -40, 40)).ravel()
     nearness = np.where(_HIDDEN, np.float32(0), np.exp(np.clip(w["distance"][np.maximum(_BACK, 0)], -40, 40)))
-    value = np.hstack([embed @ w["value"], np.ones((CLASSES, 1), np.float32)])
+    # A last column of ones carries the sum of the attention weights, then the bias.
+    one = np.ones((CLASSES, 1), np.float32)
+    value, own, out = np.hstack([embed @ w["value"], one]), np.hstack([embed, 0 * one]), np.vstack([w["out"], w["bias"]])
     scores = np.zeros((len(rows), STRIDE), np.float32)
-    for start in range(0, len(rows), 128):
-        part = rows[start : start + 128]
+    for start in range(0, len(rows), 256):
+        part = rows[start : start + 256]
         seen, target = np.maximum(part[:, :-1], 0), part[:, STRIDE + 1 :]
-        a = pair.ravel()[seen[:, STRIDE:, None] * CLASSES + seen[:, None, :]] * nearness
-        h = a @ value[seen]
-        h = h[:, :, :-1] / h[:, :, -1:] + embed[seen[:, STRIDE:]]
-        z = h.reshape(-1, WIDTH) @ out + w["bias"]
-        own = np.take_along_axis(z, np.maximum(target, 0).reshape(-1, 1), 1)[:, 0]
-        top = z.max(axis=1)
-        z -= top[:, None]
+        a = pair[seen[:, STRIDE:, None] * CLASSES + seen[:, None, :]]
+        a *= nearness
+        h = a @ value.take(seen, axis=0)
+        h /= h[:, :, -1:]
+        h += own.take(seen[:, STRIDE:], axis=0)
+        z = h.reshape(-1, WIDTH + 1) @ out
+        hit = np.take_along_axis(z, np.maximum(target, 0).reshape(-1, 1), 1)[:, 0]
+        # Logits of these few small weights stay far below what overflows.
         np.exp(z, out=z)
-        own = (own - top - np.log(z.sum(axis=1))).reshape(target.shape)
-        scores[start : start + 128] = np.where(target >= 0, own / np.float32(np.log(10)), 0)
+        hit = (hit - np.log(z @ one[:, 0])).reshape(target.shape)
+        scores[start : start + 256] = np.where(target >= 0, hit / np.float32(np.log(10)), 0)
     return scores
 
 

@@ -39,7 +39,7 @@ BANDS = POSITIONS // BAND_ROWS
 # Of 128 positions, equal ones that a sketch of 4 bits each must show at least. Texts with a
 # similarity of 0.8 show 104 on average, with a standard deviation of at most 4.4.
 LEAST_EQUAL = 80
-BLOCK_ROWS = 500
+BLOCK_ROWS = 2000
 
 _U64 = np.uint64
 _GOLDEN = 0x9E3779B97F4A7C15

@@ -47,9 +47,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of the strict matches, and all spans."""
     found = find_personal_data(read_table(spark, folder, "documents"))
     base = F.filter("spans", lambda s: s["base"])
-    counts = {f"n_{kind}": F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("bigint") for kind in KINDS}
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, lambda k: k == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
     return found.select(
-        "doc_id", *(c.alias(name) for name, c in counts.items()), F.sha2(spans_as_text(base), 256).alias("base_sha256"),
+        "doc_id", *counts, F.sha2(spans_as_text(base), 256).alias("base_sha256"),
         spans_as_text(F.col("spans")).alias("spans"),
     )
 
