@@ -88,7 +88,7 @@ def page_blocks(html: str) -> list[Block]:
         text = " ".join(unescape(raw).split())
         if text:
             top = stack[-1]
-            own = -1.0 + min(len(text) / 80, 3.0) - 4.0 * min(1.0, linked / len(raw)) + (top.tag in ("p", "h1", "h2", "h3"))
+            own = -0.5 + min(len(text) / 50, 4.0) - 4.0 * min(1.0, linked / len(raw)) + (top.tag in ("p", "h1", "h2", "h3"))
             blocks.append(Block(text, top.log_odds + own, top.number))
         parts.clear()
         linked = 0
