@@ -64,7 +64,7 @@ def _even_out(state: DataFrame, linked: DataFrame, shards: int, rows: int) -> Da
     slots = sizes.where("n < quota").agg(F.collect_list(F.struct("free", "shard", "n", "quota")).alias("slots"))
     placed = placed.join(F.broadcast(sizes.select("shard", "quota", "surplus")), "shard").crossJoin(F.broadcast(slots))
     extra = F.col("surplus") + F.col("slot") - F.col("quota")
-    to = F.filter("slots", lambda s: (s["free"] <= extra) & (extra < s["free"] + s["quota"] - s["n"]))[0]
+    to = F.get(F.filter("slots", lambda s: (s["free"] <= extra) & (extra < s["free"] + s["quota"] - s["n"])), F.lit(0))
     stays = F.col("slot") < F.col("quota")
     return placed.select(
         "row", F.when(stays, F.col("shard")).otherwise(to["shard"]).cast("int").alias("shard"),
