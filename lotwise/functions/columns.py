@@ -12,8 +12,9 @@ _STATEMENT_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}), (\d{2}):(\d{2}):(\d{2})$"
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 
 # One CSV field with the comma before it: a double-quoted field ("" escapes a quote) or
-# a run of other characters. A comma is put before the line so every field has one.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# a run without commas, in which quotes are ordinary. A comma is put before the line so every
+# field has one. Possessive runs keep the match from recursing, however long the field is.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def parse_decimal(text: Column, scale: int = 6, precision: int = 18, thousands: bool = False) -> Column:
@@ -65,7 +66,7 @@ def csv_fields(line: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"'),
+            f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
             F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )

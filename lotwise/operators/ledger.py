@@ -156,9 +156,8 @@ def year_end_positions(ledger: DataFrame, replayed: DataFrame, last_year: int =
     )
     per_year = events.groupBy(*HISTORY, "year").agg(F.sum("long").alias("d_long"), F.sum("short").alias("d_short"))
     first = per_year.groupBy(*HISTORY).agg(F.min("year").alias("first_year"))
-    spark = ledger.sparkSession
-    years = F.broadcast(spark.range(2000, last_year + 1).select(F.col("id").cast("int").alias("year")))
-    grid = first.join(years, (F.col("year") >= F.col("first_year")))
+    years = F.sequence(F.col("first_year"), F.lit(last_year))
+    grid = first.where(F.col("first_year") <= last_year).select(*HISTORY, F.explode(years).alias("year"))
     w = Window.partitionBy(*HISTORY).orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     filled = grid.join(per_year, [*HISTORY, "year"], "left").select(
         *HISTORY,

@@ -101,6 +101,7 @@ def replay(
     prepared: DataFrame,
     oversell: str = "match",
     want_bep: bool = False,
+    average: bool = True,
 ) -> DataFrame:
     """Run the matching fold over a prepared ledger.
 
@@ -110,6 +111,7 @@ def replay(
     the excess) or 'discard' (every eligible lot is used up and lost, the whole sale goes
     short). An optional boolean `hold` column, true on every row of a history, keeps that
     history unmatched: each sale is reported unmatched and every trade stays open.
+    `average` keeps each history's average cost, which break-even valuation needs.
     Returns frames of `lotwise.operators.replay.REPLAY_SCHEMA`.
     """
     if oversell not in ("match", "discard"):
@@ -131,7 +133,7 @@ def replay(
         .repartition(parts, *keys)
         .sortWithinPartitions(*keys, "seq")
     )
-    return ordered.mapInArrow(partial(replay_batches, oversell=oversell, want_bep=want_bep), REPLAY_SCHEMA)
+    return ordered.mapInArrow(partial(replay_batches, oversell=oversell, want_bep=want_bep, average=average or want_bep), REPLAY_SCHEMA)
 
 
 def with_constant_strategy(adjusted: DataFrame, strategy: str) -> DataFrame:

@@ -66,6 +66,7 @@ TIERS = {
 DAY_US = 86_400_000_000
 _CTX = Context(prec=60)
 _BEP_PLACES = Decimal(1).scaleb(-18)
+_BEP_LIMIT = Decimal(10) ** 19
 _FLUSH_ROWS = 8192
 
 
@@ -97,14 +98,15 @@ def _better(kind, choice, cand):
 class _History:
     """Open lots, open shorts and average cost of one history during the replay."""
 
-    def __init__(self, key, oversell, hold=False):
+    def __init__(self, key, oversell, hold=False, average=True):
         self.key = key
+        self.average = average
         self.oversell = oversell
         # A held history is not matched: its sales stay unmatched and every trade open.
         self.hold = hold
+        # Open lots in order; those before `head` are used up and not yet cut off.
         self.lots = []
         self.head = 0
-        self.spent = 0
         self.shorts = deque()
         self.q = 0
         self.c = Decimal(0)
@@ -131,33 +133,32 @@ class _History:
 
     # --- lot choice ---------------------------------------------------------------------
     def _eligible_newest_first(self, sale):
+        """Places of the open lots bought before the sale."""
         for i in range(len(self.lots) - 1, self.head - 1, -1):
-            lot = self.lots[i]
-            if lot.remaining > 0 and lot.ts < sale.ts:
-                yield lot
+            if self.lots[i].ts < sale.ts:
+                yield i
 
     def _pick(self, sale, strategy):
         if strategy == "fifo":
-            for i in range(self.head, len(self.lots)):
-                lot = self.lots[i]
-                if lot.ts >= sale.ts:
-                    return None
-                if lot.remaining > 0:
-                    return lot
-            return None
+            oldest = self.head < len(self.lots) and self.lots[self.head].ts < sale.ts
+            return self.head if oldest else None
         if strategy == "lifo":
             return next(self._eligible_newest_first(sale), None)
         choice = None
-        for lot in self._eligible_newest_first(sale):
-            if choice is None or _better(strategy, choice, lot):
-                choice = lot
+        for i in self._eligible_newest_first(sale):
+            if choice is None or _better(strategy, self.lots[choice], self.lots[i]):
+                choice = i
         return choice
 
-    def _compact(self):
-        while self.head < len(self.lots) and self.lots[self.head].remaining == 0:
-            self.head += 1
-        if self.head > 64 and self.head * 2 > len(self.lots):
-            self.lots = self.lots[self.head:]
+    def _drop(self, i):
+        """Forget the used-up lot at place `i`."""
+        if i > self.head:
+            del self.lots[i]
+            return
+        self.lots[i] = None
+        self.head += 1
+        if self.head * 2 > len(self.lots):
+            del self.lots[:self.head]
             self.head = 0
 
     # --- events -------------------------------------------------------------------------
@@ -165,7 +166,8 @@ class _History:
         if self.hold:
             self.lots.append(row)
             return
-        self._average(row)
+        if self.average:
+            self._average(row)
         while row.remaining > 0 and self.shorts:
             short = self.shorts[0]
             qty = min(row.remaining, short.remaining)
@@ -176,34 +178,36 @@ class _History:
             short.remaining -= qty
             if short.remaining == 0:
                 self.shorts.popleft()
-        self.lots.append(row)
+        if row.remaining > 0:
+            self.lots.append(row)
 
     def sell(self, row, out):
         if self.hold:
             self.shorts.append(row)
             return
-        self._average(row)
+        if self.average:
+            self._average(row)
         need = row.remaining
         if self.oversell == "discard":
-            held = sum(lot.remaining for lot in self._eligible_newest_first(row))
+            held = sum(self.lots[i].remaining for i in self._eligible_newest_first(row))
             if held < need:
-                for lot in self._eligible_newest_first(row):
-                    lot.remaining = 0
-                    lot.fee_free = False
-                self._compact()
+                self.lots = [lot for lot in self.lots[self.head:] if lot.ts >= row.ts]
+                self.head = 0
                 self.shorts.append(row)
                 return
         while need > 0:
-            lot = self._pick(row, row.strategy)
-            if lot is None:
+            place = self._pick(row, row.strategy)
+            if place is None:
                 break
+            lot = self.lots[place]
             qty = min(need, lot.remaining)
             row.matches += 1
             row.matched = True
             out.match(self, row, lot, qty, row.matches, False, row.strategy)
             lot.remaining -= qty
             need -= qty
-            self._compact()
+            if lot.remaining == 0:
+                self._drop(place)
         row.remaining = need
         if need > 0:
             self.shorts.append(row)
@@ -237,7 +241,10 @@ class _Output:
 
     @staticmethod
     def _bep(value):
-        return None if value is None else value.quantize(_BEP_PLACES, rounding=ROUND_HALF_EVEN, context=_CTX)
+        # A price beyond the column's range has no value, which fails its own history alone.
+        if value is None or abs(value) >= _BEP_LIMIT:
+            return None
+        return value.quantize(_BEP_PLACES, rounding=ROUND_HALF_EVEN, context=_CTX)
 
     def match(self, hist, sale, buy, qty, match_no, cover, strategy):
         carries = buy.fee_free
@@ -285,8 +292,11 @@ class _Output:
         return batch
 
 
-def replay_batches(batches, oversell="match", want_bep=False):
-    """Replay sorted ledger batches; yields Arrow batches of REPLAY_SCHEMA."""
+def replay_batches(batches, oversell="match", want_bep=False, average=True):
+    """Replay sorted ledger batches; yields Arrow batches of REPLAY_SCHEMA.
+
+    Without `average` no average cost is kept, so `sale_bep` is null and none can fail.
+    """
     out = _Output(want_bep)
     hist = None
     for batch in batches:
@@ -304,7 +314,7 @@ def replay_batches(batches, oversell="match", want_bep=False):
             if hist is None or key != hist.key:
                 if hist is not None:
                     hist.finish(out)
-                hist = _History(key, oversell, bool(hold[i]))
+                hist = _History(key, oversell, bool(hold[i]), average)
             row = _Row(seq[i], ts[i], qty[i], price[i], cur[i], fee[i], feec[i], mult[i], ratio[i], strat[i])
             if row.qty >= 0:
                 hist.buy(row, out)

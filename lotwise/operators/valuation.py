@@ -34,6 +34,31 @@ def _home(units: Column, rate: Column) -> Column:
     return (units.cast("decimal(24,6)") * rate).cast(MONEY)
 
 
+def _average_cost(quantity: Column, bep: Column, rate: Column) -> Column:
+    """Quantity times average price times rate, exact and rounded once; null when out of range.
+
+    No decimal holds the whole product, so the price's whole part and its fraction are
+    multiplied apart. The whole part gives 4 places at most, which the rounding leaves alone.
+    """
+    factor = (quantity.cast("decimal(14,0)") * rate).try_cast("decimal(18,4)")
+    whole = F.when(bep < 0, -F.floor(-bep)).otherwise(F.floor(bep)).try_cast("decimal(19,0)")
+    fraction = (bep % F.lit(1).cast("decimal(1,0)")).cast("decimal(18,18)")
+    parts = [(factor * part).try_cast("decimal(37,10)") for part in (whole, fraction)]
+    return F.try_add(*parts).try_cast(MONEY)
+
+
+def fx_convert_issues(ledger: DataFrame, rates_table: DataFrame, source: str, ref: str) -> DataFrame:
+    """An error for each ledger row without a rate for its price or fee, with the currency and year."""
+    rows = fx_convert(ledger, rates_table)
+    named = F.coalesce(F.when(F.col("price_rate").isNull(), F.col("currency")), F.when(F.col("fee_rate").isNull(), F.col("fee_currency")))
+    missing = rows.withColumns({"missing_currency": named, "missing_year": F.year("ts")}).where(F.col("missing_currency").isNotNull())
+    refs = ledger.select(*HISTORY, "seq", F.col(ref).alias("ref"))
+    missing = missing.select(*HISTORY, "seq", F.col("missing_currency").alias("currency"), F.col("missing_year").alias("year"))
+    return missing.join(refs, [*HISTORY, "seq"]).select(
+        F.lit(source).alias("source"), "ref", F.lit("no_rate").alias("code"), F.lit("error").alias("severity"), *HISTORY, "currency", "year"
+    )
+
+
 def fx_convert(ledger: DataFrame, rates_table: DataFrame) -> DataFrame:
     """Each ledger row's price and fee in the home currency at its own year's rate."""
     rates = dimension(fx_rates(rates_table))
@@ -73,8 +98,7 @@ def value_matches(
     qty_units = F.col("quantity") * F.col("multiplier")
     income = _home(qty_units * F.col("sale_price"), F.col("sale_rate"))
     if break_even:
-        units = (qty_units.cast("decimal(12,0)") * F.col("sale_bep").cast("decimal(26,18)")).cast("decimal(30,14)")
-        cost = (units * F.col("buy_rate")).cast(MONEY)
+        cost = _average_cost(qty_units, F.col("sale_bep"), F.col("buy_rate"))
     else:
         cost = _home(qty_units * F.col("buy_price"), F.col("buy_rate"))
     held = whole_days(F.col("buy_ts"), F.col("sale_ts"))
@@ -98,7 +122,7 @@ def value_matches(
             F.col("sale_rate").isNull()
             | (is_match & F.col("buy_rate").isNull())
             | (is_match & F.col("carries_buy_fee") & F.col("buy_fee_rate").isNull())
-            | (is_match & break_even & F.col("sale_bep").isNull())
+            | (is_match & break_even & cost.isNull())
         ).alias("rate_missing"),
     )
     taxable = ~(F.col("exempt") & F.lit(holding_test))

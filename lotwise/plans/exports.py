@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import reports
 from lotwise.plans.gains import GainsRun
+from lotwise.session import materialize
 from lotwise.sources import config
 
+
 def _write_csv(df: DataFrame, path: str, partition: str | None = "tax_year") -> None:
-    writer = df.write.mode("errorifexists").option("header", True)
+    writer = df.write.mode("errorifexists").options(**config.CSV_OPTIONS)
     if partition:
         writer = writer.partitionBy(partition)
     writer.csv(path)
 
 
 def _counts(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    back = spark.read.option("header", True).csv(path)
+    back = spark.read.options(**config.CSV_OPTIONS).csv(path)
     return back.groupBy(F.col("tax_year").cast("int").alias("tax_year")).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(kind).alias("kind"), "tax_year", "rows"
     )
@@ -46,7 +48,7 @@ def export_reports(
     asset: str = "stock",
     strategy_label: str = "scheduled",
 ) -> DataFrame:
-    """Write results and pairings as CSV partitioned by tax_year, labelled as data.
+    """Write results and the pairings of all years as CSV partitioned by tax_year, labelled as data.
 
     Returns (kind, tax_year, rows) read back from the files. Years without pairings, and
     a run without any, get no pairings folder.
@@ -60,11 +62,7 @@ def export_reports(
     }
     _write_csv(results.withColumns(labels), f"{out_dir}/results")
     counts = _counts(spark, f"{out_dir}/results", "results")
-    years = [run.options.tax_year] if "tax_year" not in results.columns else None
-    pairs = pairings_with_year(run)
-    if years is not None:
-        pairs = pairs.filter(F.col("tax_year").isin(years))
-    pairs = pairs.join(results.select("account_id", "instrument_id", "tax_year").distinct(), ["account_id", "instrument_id", "tax_year"], "left_semi")
+    pairs = materialize(pairings_with_year(run))
     if not pairs.isEmpty():
         _write_csv(pairs.withColumns(labels), f"{out_dir}/pairings")
         counts = counts.unionByName(_counts(spark, f"{out_dir}/pairings", "pairings"))
@@ -83,13 +81,13 @@ def export_splits(split_rows: DataFrame, out_dir: str) -> DataFrame:
     The output is a folder of CSV part files with a header each, so no task holds the whole
     table; `config.read_split_csv` loads it for `scan_splits`. Returns the written rows as
     loaded back, each with the file_id and line_no of its source statement line (copies of
-    one split are interchangeable).
+    one split are interchangeable). `Date/Time` is the time of the corporate action.
     """
     spark = split_rows.sparkSession
     out = split_rows.select(
         F.col("currency").alias("Currency"),
         F.date_format("report_date", "yyyy-MM-dd").alias("Report Date"),
-        F.date_format("report_date", "yyyy-MM-dd").alias("Date/Time"),
+        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("Date/Time"),
         F.col("description").alias("Description"),
         F.col("symbol").alias("Symbol"),
         F.col("isin").alias("ISIN"),
@@ -97,11 +95,13 @@ def export_splits(split_rows: DataFrame, out_dir: str) -> DataFrame:
         F.col("denominator").alias("Denominator"),
     )
     path = f"{out_dir}/splits"
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    _write_csv(out, path, partition=None)
     back = config.read_split_csv(spark, path)
-    key = ["symbol", "isin", "report_date", "numerator", "denominator", "description", "currency"]
-    back = back.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("split_id")))
-    src = split_rows.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("file_id", "line_no")))
-    return back.join(src.select(*key, "_k", "file_id", "line_no"), [*key, "_k"]).select(
+    # Nulls are equal inside a struct, so rows with missing values find their source too.
+    key = F.struct("symbol", "isin", "report_date", "numerator", "denominator", "description", "currency")
+    copy = lambda *order: F.row_number().over(Window.partitionBy("_key").orderBy(*order))
+    back = back.withColumn("_key", key).withColumn("_copy", copy("date_time"))
+    src = split_rows.withColumn("_key", key).withColumn("_copy", copy("ts", "file_id", "line_no"))
+    return back.join(src.select("_key", "_copy", "file_id", "line_no"), ["_key", "_copy"]).select(
         "file_id", "line_no", "symbol", "isin", "report_date", "numerator", "denominator"
     )

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lotwise import HISTORY, STRATEGIES
 from lotwise.functions import dimension
-from lotwise.issues import issue_rows, union_issues
+from lotwise.issues import ISSUE_COLUMNS, issue_rows, union_issues
 from lotwise.operators import matching, reports, splits, valuation
+from lotwise.operators.ledger import active_instruments, select_instruments
 from lotwise.session import materialize
 from lotwise.sources.config import fx_rates
 
@@ -25,7 +26,12 @@ ALL_YEARS = list(range(2017, 2026))
 
 @dataclass
 class GainsOptions:
-    """Switches of a run. `oversell` is 'match' or 'discard' (see `matching.replay`)."""
+    """Switches of a run.
+
+    `oversell` is 'match' or 'discard' (see `matching.replay`). `allow` and `deny` select
+    instruments by id. `results_only` is for runs that report one tax year and no issues: they
+    replay only the histories with a trade in it and keep average costs only for break-even.
+    """
 
     tax_year: int = 2024
     strategy: str = "fifo"
@@ -35,6 +41,9 @@ class GainsOptions:
     oversell: str = "match"
     split_key: str = "isin"
     scenarios: list[str] = field(default_factory=lambda: [""])
+    allow: list[str] | None = None
+    deny: list[str] = field(default_factory=list)
+    results_only: bool = False
 
 
 class GainsRun:
@@ -67,7 +76,12 @@ class GainsRun:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return materialize(self._raw_ledger)
+        o = self.options
+        whole = materialize(select_instruments(self._raw_ledger, o.allow, o.deny))
+        if not o.results_only:
+            return whole
+        active = dimension(materialize(active_instruments(whole, o.tax_year).select(*HISTORY)))
+        return whole.join(active, list(HISTORY), "left_semi")
 
     @cached_property
     def schedule(self) -> DataFrame:
@@ -124,7 +138,7 @@ class GainsRun:
         prepared = self.resolved.join(failed, ["scenario", *HISTORY], "left").withColumn(
             "hold", F.coalesce("hold", F.lit(False))
         )
-        return materialize(matching.replay(prepared, oversell=self.options.oversell, want_bep=False))
+        return materialize(matching.replay(prepared, oversell=self.options.oversell, average=self.options.break_even or not self.options.results_only))
 
     def checkpoint(self) -> "GainsRun":
         """Build the replay now (it is written to the shared folder when built)."""
@@ -200,6 +214,7 @@ class GainsRun:
             self.adjusted.select(*HISTORY, F.col("seq").alias("sale_seq"), self.ref), [*HISTORY, "sale_seq"]
         )
         parts.append(issue_rows(missing, self.source, self.ref, "no_rate", "error", "account_id", "instrument_id"))
+        parts.append(valuation.fx_convert_issues(self.ledger, self.rates, self.source, self.ref).select(*ISSUE_COLUMNS))
         return union_issues(parts)
 
 

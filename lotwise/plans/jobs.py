@@ -390,12 +390,12 @@ def exempt_quantity(spark: SparkSession, base: str) -> DataFrame:
 
 def instrument_results(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
     """Per-instrument report for one tax year."""
-    return _public(_degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year)).results())
+    return _public(_degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year, results_only=True)).results())
 
 
 def tax_summary(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
     """Account totals, profit after fees, errors and tax estimate for one tax year."""
-    results = _degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year)).results()
+    results = _degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year, results_only=True)).results()
     return reports.tax_summary(_public(results))
 
 
@@ -415,13 +415,13 @@ def year_end_positions(spark: SparkSession, base: str) -> DataFrame:
 
 def oversell_discard_results(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
     """Results where an oversold sale loses its lots and goes short as a whole."""
-    return _public(_degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year, oversell="discard")).results())
+    return _public(_degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year, oversell="discard", results_only=True)).results())
 
 
 def break_even_results(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
     """Results with cost at the moving average price."""
     t = Tables(spark, base)
-    return _public(_degiro_run(t, GainsOptions(tax_year=tax_year, break_even=True)).results())
+    return _public(_degiro_run(t, GainsOptions(tax_year=tax_year, break_even=True, results_only=True)).results())
 
 
 def strategy_comparison(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
@@ -429,7 +429,7 @@ def strategy_comparison(spark: SparkSession, base: str, tax_year: int = 2024) ->
     t = Tables(spark, base)
     scenarios = list(STRATEGIES)
     schedule = schedule_for_scenarios(t.deg_rows.select("account_id"), tax_year, scenarios)
-    run = _degiro_run(t, GainsOptions(tax_year=tax_year, scenarios=scenarios), schedule)
+    run = _degiro_run(t, GainsOptions(tax_year=tax_year, scenarios=scenarios, results_only=True), schedule)
     return run.results().select(*reports.RESULT_COLUMNS, F.col("scenario").alias("strategy"))
 
 
@@ -491,6 +491,11 @@ def all_years_results(t: Tables, ledger: DataFrame, years: list[int] | None = No
     return _public(run.results(years, late))
 
 
+def _statement_options(asset: str, splits_on: bool = True, **options) -> GainsOptions:
+    """Options of a run over statement trades, keyed by symbol; options are not restated for splits."""
+    return GainsOptions(splits_on=splits_on and asset == "stock", split_key="symbol", **options)
+
+
 # --- full reports -----------------------------------------------------------------------------
 
 def issues_report(spark: SparkSession, base: str) -> DataFrame:
@@ -510,7 +515,9 @@ def issues_report(spark: SparkSession, base: str) -> DataFrame:
         statements.split_ratios_issues(t.ibkr_lines, t.isin_overrides),
         config.scan_strategies_issues(t.strategy_files),
         ledger_ops.instrument_names_issues(run.ledger, "row_id").withColumn("source", F.lit("deg")),
+        ledger_ops.instrument_by_prefix_issues(run.ledger, DEFAULT_PREFIXES),
         run.issues(),
+        *(_ibkr_run(t, asset, _statement_options(asset)).issues() for asset in ("stock", "option")),
     ]
     return union_issues(parts)
 
@@ -557,9 +564,8 @@ def degiro_tax_report(
 def _statement_report(spark, base, out_dir, asset, tax_year, splits_on, break_even, holding_test, strategy):
     out_dir = out_dir or output_dir(spark, f"ibkr_{asset}_tax_report")
     t = Tables(spark, base)
-    options = GainsOptions(
-        tax_year=tax_year, splits_on=splits_on and asset == "stock", break_even=break_even,
-        holding_test=holding_test, strategy=strategy, split_key="symbol",
+    options = _statement_options(
+        asset, splits_on, tax_year=tax_year, break_even=break_even, holding_test=holding_test, strategy=strategy
     )
     run = _ibkr_run(t, asset, options)
     source = union_issues([
@@ -599,14 +605,14 @@ def export_splits(spark: SparkSession, base: str, out_dir: str | None = None) ->
     """Write the splits found in statements in the split-table layout and read them back."""
     out_dir = out_dir or output_dir(spark, "export_splits")
     t = Tables(spark, base)
-    return exports.export_splits(statements.split_ratios(t.ibkr_lines, t.isin_overrides), out_dir)
+    return exports.export_splits(statements.timed_splits(t.ibkr_lines, t.isin_overrides), out_dir)
 
 
 def split_table_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Splits extracted from statements, written for the split loader; problems go to issues."""
     out_dir = out_dir or output_dir(spark, "split_table_export")
     t = Tables(spark, base)
-    written = exports.export_splits(statements.split_ratios(t.ibkr_lines, t.isin_overrides), out_dir)
+    written = exports.export_splits(statements.timed_splits(t.ibkr_lines, t.isin_overrides), out_dir)
     problems = statements.action_identifiers_issues(t.ibkr_lines).unionByName(
         statements.split_ratios_issues(t.ibkr_lines, t.isin_overrides)
     )

@@ -15,6 +15,9 @@ def scan_splits(split_list: DataFrame) -> DataFrame:
     return split_list.select(*SPLIT_COLUMNS)
 
 
+# Text as it is: outer white space stays, and a quote inside quotes is doubled.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # Header of a split table written as CSV: the split list's columns under their export names.
 SPLIT_CSV_SCHEMA = (
     "Currency string, `Report Date` date, `Date/Time` string, Description string, Symbol string, "
@@ -28,7 +31,7 @@ def read_split_csv(spark: SparkSession, path: str) -> DataFrame:
     The CSV carries no id; `split_id` is a hash of the row, so exact copies share one and
     collapse as duplicates of one split.
     """
-    raw = spark.read.option("header", True).schema(SPLIT_CSV_SCHEMA).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).schema(SPLIT_CSV_SCHEMA).csv(path)
     out = raw.select(
         F.col("Currency").alias("currency"),
         F.col("`Report Date`").alias("report_date"),
@@ -52,11 +55,16 @@ def _latest_files(strategy_files: DataFrame) -> DataFrame:
     )
 
 
+# A JSON object whose values are all strings.
+_STRING_OBJECT = r'^\s*\{\s*(?:"(?:[^"\\]|\\.)*+"\s*:\s*"(?:[^"\\]|\\.)*+"\s*(?:,\s*(?=")|(?=\})))*+\}\s*$'
+
+
 def _schedule_is_readable() -> F.Column:
-    keys_ok = F.forall(F.map_keys("schedule"), lambda k: k.try_cast("int").isNotNull() & (F.trim(k) == k))
-    values_ok = F.forall(F.map_values("schedule"), lambda v: v.isNotNull())
-    text = F.trim("content")
-    return F.col("schedule").isNotNull() & text.startswith("{") & text.endswith("}") & keys_ok & values_ok
+    """True for an object of distinct integer-like keys to strings."""
+    years = F.transform(F.map_keys("schedule"), lambda k: k.try_cast("int"))
+    plain = F.forall(F.map_keys("schedule"), lambda k: k.try_cast("int").isNotNull() & (F.trim(k) == k))
+    distinct = F.size(F.array_distinct(years)) == F.size(years)
+    return F.coalesce(F.col("schedule").isNotNull() & F.col("content").rlike(_STRING_OBJECT) & plain & distinct, F.lit(False))
 
 
 def scan_strategies(

@@ -70,7 +70,7 @@ def drop_non_trades(rows: DataFrame) -> DataFrame:
 
 def drop_non_trades_issues(rows: DataFrame) -> DataFrame:
     flagged = non_trade_reason(rows).filter(~F.col("kept"))
-    return issue_rows(flagged, "deg", "row_id", F.col("reason"), "info")
+    return issue_rows(flagged, "deg", "row_id", F.col("reason"), "info", "account_id", "isin")
 
 
 def _with_transfer_rule(typed_kept: DataFrame, rules: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def exclude_transfers(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def exclude_transfers_issues(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    return issue_rows(exclude_transfers(rows, rules), "deg", "row_id", "transfer_excluded", "info", None)
+    removed = _with_transfer_rule(scan_degiro(non_trade_reason(rows).filter("kept")), rules).filter(F.col("rule_id").isNotNull())
+    return issue_rows(removed, "deg", "row_id", "transfer_excluded", "info", "account_id", "isin")
 
 
 def kept_trades(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def _bind(lines: DataFrame, header_prefix: str, sections: dict[str, str]) -> dic
     )
     # The first data row of each file and section, as plain numbers so the aggregates
     # stay hash-based; the header bound to it is found by its line number.
-    first = data.groupBy("file_id", "category").agg(
+    first = data.groupBy("file_id", "account_id", "category").agg(
         F.min("line_no").alias("first_line"),
         F.min_by("line_id", "line_no").alias("first_id"),
         F.min_by(F.size("fields"), "line_no").alias("first_width"),
@@ -61,7 +61,7 @@ def _bind(lines: DataFrame, header_prefix: str, sections: dict[str, str]) -> dic
     before = F.col("header_line") < F.col("first_line")
     bound_line = (
         first.join(headers.select("file_id", "header_line"), "file_id", "left")
-        .groupBy("file_id", "category", "first_line", "first_id", "first_width")
+        .groupBy("file_id", "account_id", "category", "first_line", "first_id", "first_width")
         .agg(F.max(F.when(before, F.col("header_line"))).alias("header_line"))
     )
     bound = bound_line.join(headers, ["file_id", "header_line"], "left")
@@ -71,7 +71,7 @@ def _bind(lines: DataFrame, header_prefix: str, sections: dict[str, str]) -> dic
     )
     bound = bound.withColumn("fatal_code", reason)
     fatal = bound.filter(F.col("fatal_code").isNotNull()).select(
-        "file_id", "category", F.col("first_id").alias("line_id"), F.col("fatal_code").alias("code")
+        "file_id", "account_id", "category", F.col("first_id").alias("line_id"), F.col("fatal_code").alias("code")
     )
     # The bound headers, one short row per file and section, are written once; the written
     # size then decides whether they are broadcast to the scan of the data rows.
@@ -111,7 +111,7 @@ def statement_sections_issues(lines: DataFrame) -> DataFrame:
         .join(parts["headers"].select("file_id").distinct(), "file_id", "left_anti")
     )
     return (
-        issue_rows(parts["fatal"], "ibkr", "line_id", F.col("code"), "error", None)
+        issue_rows(parts["fatal"], "ibkr", "line_id", F.col("code"), "error")
         .unionByName(issue_rows(parts["skipped"], "ibkr", "line_id", "bad_width", "warning"))
         .unionByName(issue_rows(no_header, "ibkr_file", "file_id", "no_trades_header", "error"))
     )
@@ -160,7 +160,7 @@ def scan_ibkr_options(lines: DataFrame) -> DataFrame:
 def scan_ibkr_issues(lines: DataFrame) -> DataFrame:
     """Unreadable trade times become null and are reported as warnings."""
     bad = typed_statement_trades(lines).filter(F.col("ts").isNull())
-    return issue_rows(bad, "ibkr", "line_id", "bad_time", "warning")
+    return issue_rows(bad, "ibkr", "line_id", "bad_time", "warning", "account_id", "symbol")
 
 
 def normalize_ibkr(lines: DataFrame) -> DataFrame:
@@ -240,7 +240,7 @@ def scan_corporate_actions(lines: DataFrame) -> DataFrame:
 
 def scan_corporate_actions_issues(lines: DataFrame) -> DataFrame:
     parts = _action_sections(lines)
-    return issue_rows(parts["fatal"], "ibkr", "line_id", F.col("code"), "error", None).unionByName(
+    return issue_rows(parts["fatal"], "ibkr", "line_id", F.col("code"), "error").unionByName(
         issue_rows(parts["skipped"], "ibkr", "line_id", "bad_width", "warning")
     )
 
@@ -259,19 +259,16 @@ def _parsed_actions(lines: DataFrame) -> DataFrame:
     return actions.withColumn("symbol", F.when(ok, symbol)).withColumn("parsed_isin", F.when(ok, isin))
 
 
-def action_identifiers(lines: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Symbol and ISIN of each corporate action; overrides replace the ISIN by symbol."""
+def _identified(lines: DataFrame, overrides: DataFrame) -> DataFrame:
     parsed = _parsed_actions(lines).filter(F.col("symbol").isNotNull())
     o = dimension(overrides.select("symbol", F.col("isin").alias("override_isin")))
-    return parsed.join(o, "symbol", "left").select(
-        "file_id",
-        "line_no",
-        "line_id",
-        "symbol",
-        F.coalesce("override_isin", "parsed_isin").alias("isin"),
-        "report_date",
-        "currency",
-        "description",
+    return parsed.join(o, "symbol", "left").withColumn("isin", F.coalesce("override_isin", "parsed_isin"))
+
+
+def action_identifiers(lines: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Symbol and ISIN of each corporate action; overrides replace the ISIN by symbol."""
+    return _identified(lines, overrides).select(
+        "file_id", "line_no", "line_id", "symbol", "isin", "report_date", "currency", "description"
     )
 
 
@@ -281,20 +278,25 @@ def action_identifiers_issues(lines: DataFrame) -> DataFrame:
 
 
 def _ratios(lines: DataFrame, overrides: DataFrame) -> DataFrame:
-    ids = action_identifiers(lines, overrides)
+    ids = _identified(lines, overrides)
     n = F.regexp_extract("description", _SPLIT_RATIO, 1).try_cast("bigint")
     m = F.regexp_extract("description", _SPLIT_RATIO, 2).try_cast("bigint")
     hit = F.col("description").rlike(_SPLIT_RATIO)
     return ids.withColumn("numerator", F.when(hit, n)).withColumn("denominator", F.when(hit, m))
 
 
-def split_ratios(lines: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Split table rows from 'Split N for M' action descriptions; duplicates stay."""
+def timed_splits(lines: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The rows of `split_ratios` with the time of their corporate action as `ts`."""
     return _ratios(lines, overrides).filter(F.col("numerator").isNotNull() & F.col("denominator").isNotNull()).select(
-        "file_id", "line_no", "symbol", "isin", "report_date", "currency", "description", "numerator", "denominator"
+        "file_id", "line_no", "symbol", "isin", "report_date", "currency", "description", "numerator", "denominator", "ts"
     )
 
 
+def split_ratios(lines: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Split table rows from 'Split N for M' action descriptions; duplicates stay."""
+    return timed_splits(lines, overrides).drop("ts")
+
+
 def split_ratios_issues(lines: DataFrame, overrides: DataFrame) -> DataFrame:
     bad = _ratios(lines, overrides).filter(F.col("numerator").isNull() | F.col("denominator").isNull())
-    return issue_rows(bad, "ibkr", "line_id", "no_ratio", "error", None)
+    return issue_rows(bad, "ibkr", "line_id", "no_ratio", "error", "account_id", "symbol")

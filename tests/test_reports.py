@@ -7,6 +7,9 @@ import pytest
 
 from lotwise.plans.gains import GainsOptions, GainsRun
 from lotwise.operators import reports
+from lotwise.operators.ledger import year_end_positions
+from lotwise.plans import exports
+from lotwise.sources import config
 
 LEDGER = (
     "account_id string, instrument_id string, seq bigint, row_id bigint, instrument_name string, ts timestamp_ntz, "
@@ -17,8 +20,8 @@ LEDGER = (
 def _ledger(spark):
     rows = [
         # A long position partly sold a year later.
-        ("A1", "XX0000000001", 1, 1, "ALPHA", datetime(2023, 3, 1, 10), 10, Decimal(100), "USD", Decimal(2), "USD", 1),
-        ("A1", "XX0000000001", 2, 2, "ALPHA", datetime(2024, 3, 1, 10), -4, Decimal(150), "USD", Decimal(1), "USD", 1),
+        ("A1", "XX0000000001", 1, 1, "ALPHA", datetime(2023, 4, 3, 9), 12, Decimal(50), "USD", Decimal(3), "USD", 1),
+        ("A1", "XX0000000001", 2, 2, "ALPHA", datetime(2024, 6, 3, 9), -5, Decimal(80), "USD", Decimal(2), "USD", 1),
         # A currency without rates: the instrument fails alone.
         ("A1", "XX0000000002", 1, 3, "BETA", datetime(2024, 1, 2, 10), 1, Decimal(10), "GBP", Decimal(0), "GBP", 1),
         ("A1", "XX0000000002", 2, 4, "BETA", datetime(2024, 2, 1, 10), -1, Decimal(12), "GBP", Decimal(0), "GBP", 1),
@@ -31,7 +34,7 @@ def _ledger(spark):
 @pytest.fixture(scope="module")
 def run(spark):
     rates = spark.createDataFrame(
-        [("USD", 2023, Decimal("22.14")), ("USD", 2024, Decimal("23.28"))], "currency string, year int, rate decimal(10,4)"
+        [("USD", 2023, Decimal("19")), ("USD", 2024, Decimal("18.5"))], "currency string, year int, rate decimal(10,4)"
     )
     schedule = spark.createDataFrame([("A1", 2023, "fifo"), ("A1", 2024, "fifo")], "account_id string, year int, strategy string")
     splits = spark.createDataFrame([], "split_id bigint, symbol string, isin string, report_date date, numerator bigint, denominator bigint")
@@ -42,9 +45,9 @@ def run(spark):
 def test_results_per_instrument(run):
     got = {r.instrument_id: r for r in run.results().collect()}
     alpha = got["XX0000000001"]
-    assert (alpha.status, alpha.income, alpha.cost, alpha.profit) == ("OK", Decimal("13968.0000"), Decimal("8856.0000"), Decimal("5112.0000"))
+    assert (alpha.status, alpha.income, alpha.cost, alpha.profit) == ("OK", 5 * 80 * Decimal("18.5"), 5 * 50 * 19, 2650)
     # The buy fee at its own year's rate, carried by the first match, plus the sale fee.
-    assert alpha.fees == Decimal("67.5600")
+    assert alpha.fees == 3 * 19 + 2 * Decimal("18.5")
     beta = got["XX0000000002"]
     assert (beta.status, beta.income, beta.fees) == ("ERROR", Decimal(0), Decimal(0))
     assert got["XX0000000003"].status == "No sales"
@@ -53,15 +56,45 @@ def test_results_per_instrument(run):
 
 def test_tax_summary_rounds_and_counts_errors(run):
     row = reports.tax_summary(run.results().select(*reports.RESULT_COLUMNS)).collect()[0]
-    assert (row.income, row.cost, row.fees, row.profit) == (Decimal("13968.00"), Decimal("8856.00"), Decimal("67.56"), Decimal("5112.00"))
-    assert (row.profit_after_fees, row.errors, row.tax) == (Decimal("5044.44"), 1, Decimal("756.67"))
+    assert (row.income, row.cost, row.fees, row.profit) == (7400, 4750, 94, 2650)
+    assert (row.profit_after_fees, row.errors, row.tax) == (2556, 1, Decimal("383.40"))
 
 
 def test_pairing_audit_links_sale_and_lot(run):
     rows = reports.pairing_audit(run.adjusted, run.valued).orderBy("pair_id", "side").collect()
     alpha = [r for r in rows if r.instrument_id == "XX0000000001"]
     assert [(r.pair_id, r.side, r.quantity) for r in alpha] == [
-        ("2024-03-01T10:00:00_0", "close", -4),
-        ("2024-03-01T10:00:00_0", "open", 4),
+        ("2024-06-03T09:00:00_0", "close", -5),
+        ("2024-06-03T09:00:00_0", "open", 5),
     ]
-    assert alpha[1].ts == datetime(2023, 3, 1, 10)
+    assert alpha[1].ts == datetime(2023, 4, 3, 9)
+
+
+def test_one_year_results_replay_active_histories_only(run, spark):
+    only = GainsRun(
+        run._raw_ledger, run.split_table, run.expectations, run._raw_schedule, run.rates,
+        GainsOptions(tax_year=2023, results_only=True, deny=["XX0000000002"]),
+    )
+    assert {r.instrument_id for r in only.ledger.collect()} == {"XX0000000001"}
+    assert [(r.instrument_id, r.status) for r in only.results().collect()] == [("XX0000000001", "No sales")]
+
+
+def test_exports_keep_every_year_and_all_text(run, spark, tmp_path):
+    counts = exports.export_reports(run, run.results(), str(tmp_path))
+    assert {(r.kind, r.tax_year): r.rows for r in counts.collect()} == {("results", 2024): 3, ("pairings", 2024): 4}
+    rows = [("USD", None, datetime(2022, 5, 9, 20, 25), ' A "B", C  ', "SYM", None, 2, 1, 7, n) for n in (3, 4)]
+    names = "currency string, report_date date, ts timestamp_ntz, description string, symbol string, isin string, numerator bigint, denominator bigint, file_id bigint, line_no int"
+    back = exports.export_splits(spark.createDataFrame(rows, names), f"{tmp_path}/table").orderBy("line_no").collect()
+    assert [(r.file_id, r.line_no, r.isin, r.report_date) for r in back] == [(7, 3, None, None), (7, 4, None, None)]
+    written = config.read_split_csv(spark, f"{tmp_path}/table/splits").first()
+    assert (written.date_time, written.description) == ("2022-05-09 20:25:00", ' A "B", C  ')
+
+
+def test_positions_start_with_the_first_trade(spark):
+    ledger = spark.createDataFrame(
+        [("A1", "I1", datetime(1998, 2, 2), 10), ("A1", "I1", datetime(2001, 2, 2), 5)],
+        "account_id string, instrument_id string, ts timestamp_ntz, quantity bigint",
+    )
+    none = spark.createDataFrame([], "account_id string, instrument_id string, kind string, quantity bigint, sale_ts timestamp_ntz, buy_ts timestamp_ntz")
+    got = {r.year: r.long for r in year_end_positions(ledger, none, 2002).collect()}
+    assert got == {1998: 10, 1999: 10, 2000: 10, 2001: 15, 2002: 15}

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from lotwise.functions import csv_fields
 from lotwise.sources import config, degiro, statements
 
 LINES = "line_id bigint, account_id string, file_id bigint, line_no int, line string"
@@ -172,12 +173,12 @@ def test_split_csv_round_trip(spark, tmp_path):
 
     rows = spark.createDataFrame(
         [
-            (7, 3, "ACME", "XX0000000001", date(2022, 6, 6), "USD", "ACME(XX0000000001) Split 5 for 1", 5, 1),
-            (7, 4, "ACME", "XX0000000001", date(2022, 6, 6), "USD", "ACME(XX0000000001) Split 5 for 1", 5, 1),
-            (8, 9, "BETA", "XX0000000002", date(2023, 1, 2), "USD", "BETA(XX0000000002) Split 1 for 10", 1, 10),
+            (7, 3, "ACME", "XX0000000001", date(2022, 6, 6), "USD", "ACME(XX0000000001) Split 5 for 1", 5, 1, datetime(2022, 6, 3, 20, 25)),
+            (7, 4, "ACME", "XX0000000001", date(2022, 6, 6), "USD", "ACME(XX0000000001) Split 5 for 1", 5, 1, datetime(2022, 6, 3, 20, 25)),
+            (8, 9, "BETA", "XX0000000002", date(2023, 1, 2), "USD", "BETA(XX0000000002) Split 1 for 10", 1, 10, None),
         ],
         "file_id bigint, line_no int, symbol string, isin string, report_date date, currency string, "
-        "description string, numerator bigint, denominator bigint",
+        "description string, numerator bigint, denominator bigint, ts timestamp_ntz",
     )
     back = exports.export_splits(rows, str(tmp_path))
     assert sorted(tuple(r) for r in back.collect()) == [
@@ -189,3 +190,20 @@ def test_split_csv_round_trip(spark, tmp_path):
     assert sorted((r.symbol, r.numerator, r.denominator) for r in loaded.collect()) == [
         ("ACME", 5, 1), ("ACME", 5, 1), ("BETA", 1, 10),
     ]
+
+
+def test_csv_fields_of_any_length_and_with_inner_quotes(spark):
+    long, quotes = "x" * 100_000, '""' * 50_000
+    lines = [(1, f'a,"{long}",b'), (2, f'"{quotes}",b'), (3, 'O"Neil,"say ""hi"", you",,"'), (4, "")]
+    rows = spark.createDataFrame(lines, "id int, line string").select("id", csv_fields(F.col("line")).alias("f")).collect()
+    got = {r.id: r.f for r in rows}
+    assert got[1] == ["a", long, "b"] and got[2] == ['"' * 50_000, "b"]
+    assert got[3] == ['O"Neil', 'say "hi", you', "", '"'] and got[4] == [""]
+
+
+def test_schedules_hold_distinct_years_and_strings(spark):
+    texts = ['{"2021": "fifo", "2022": "LIFO"}', '{"2021": 5}', '{"2021": "fifo", "2021": "lifo"}', "{}", '{"x": "fifo"}', "[1]", '{"2021": null}', None]
+    files = spark.createDataFrame([(i, f"A{i}", t) for i, t in enumerate(texts)], "file_id bigint, account_id string, content string")
+    got = config.scan_strategies(files, files.select("account_id")).orderBy("year").collect()
+    assert [(r.account_id, r.year, r.strategy) for r in got] == [("A0", 2021, "fifo"), ("A0", 2022, "LIFO")]
+    assert {r.ref for r in config.scan_strategies_issues(files).collect()} == {1, 2, 4, 5, 6, 7}

@@ -30,64 +30,39 @@ def _adjusted(spark, trades, split_rows, key="isin", instrument=ISIN):
 
 
 def test_two_splits_multiply(spark):
-    got = _adjusted(
-        spark,
-        [("2020-01-02 10:00:00", 2, 1000)],
-        [(1, "SYM", ISIN, date(2021, 1, 5), 5, 1), (2, "SYM", ISIN, date(2022, 1, 5), 3, 1)],
-    )
-    assert got == [(30, Decimal("66.666667"), Decimal(15))]
+    both = [(1, "SYM", ISIN, date(2022, 5, 9), 7, 1), (2, "SYM", ISIN, date(2023, 5, 9), 4, 1)]
+    assert _adjusted(spark, [("2021-03-02 09:00:00", 3, 840)], both) == [(84, Decimal(30), Decimal(28))]
 
 
 def test_price_is_rounded_at_each_step(spark):
-    # Two 3-for-2 steps: 1 -> 0.666667 -> 0.444445; one step of 2.25 would give 0.444444.
-    got = _adjusted(
-        spark,
-        [("2020-01-02 10:00:00", 4, 1)],
-        [(1, "SYM", ISIN, date(2021, 1, 5), 3, 2), (2, "SYM", ISIN, date(2022, 1, 5), 3, 2)],
-    )
-    assert got == [(9, Decimal("0.444445"), Decimal("2.25"))]
+    # Two 3-for-2 steps: 0.1, 0.066667, 0.044445. One step of 2.25 would give 0.044444.
+    both = [(1, "SYM", ISIN, date(2022, 5, 9), 3, 2), (2, "SYM", ISIN, date(2023, 5, 9), 3, 2)]
+    assert _adjusted(spark, [("2021-03-02 09:00:00", 12, "0.1")], both) == [(27, Decimal("0.044445"), Decimal("2.25"))]
 
 
-def test_split_applies_only_to_earlier_trades(spark):
-    got = _adjusted(
-        spark,
-        [("2020-01-02 10:00:00", 3, 1200), ("2021-02-01 10:00:00", 3, 900)],
-        [(1, "SYM", ISIN, date(2021, 1, 5), 10, 1)],
-    )
-    assert got == [(30, Decimal(120), Decimal(10)), (3, Decimal(900), Decimal(1))]
-
-
-def test_trade_on_the_split_date_is_not_restated(spark):
-    got = _adjusted(
-        spark,
-        [("2020-01-02 10:00:00", 1, 10), ("2021-01-05 09:00:00", 1, 10)],
-        [(1, "SYM", ISIN, date(2021, 1, 5), 2, 1)],
-    )
-    assert got == [(2, Decimal(5), Decimal(2)), (1, Decimal(10), Decimal(1))]
+def test_a_split_restates_only_trades_before_its_date(spark):
+    trades = [("2021-03-02 09:00:00", 6, 90), ("2022-05-09 09:00:00", 4, 32), ("2022-06-01 09:00:00", 2, 31)]
+    got = _adjusted(spark, trades, [(1, "SYM", ISIN, date(2022, 5, 9), 3, 1)])
+    assert got == [(18, Decimal(30), Decimal(3)), (4, Decimal(32), Decimal(1)), (2, Decimal(31), Decimal(1))]
 
 
 def test_fractional_step_fails_the_whole_history(spark):
-    led = _ledger(spark, [("2020-01-02 10:00:00", 7, 100), ("2020-02-02 10:00:00", 8, 100)])
-    app = splits.applicable_splits(led, _splits(spark, [(1, "SYM", ISIN, date(2021, 1, 5), 3, 2)]))
+    led = _ledger(spark, [("2021-03-02 09:00:00", 5, 11), ("2021-04-02 09:00:00", 4, 11)])
+    app = splits.applicable_splits(led, _splits(spark, [(1, "SYM", ISIN, date(2022, 5, 9), 5, 2)]))
     failing = splits.fractional_split_check(led, app).collect()
-    assert [(r.seq, r.step, r.quantity_before) for r in failing] == [(1, 1, 7)]
+    assert [(r.seq, r.step, r.quantity_before) for r in failing] == [(1, 1, 5)]
     assert splits.split_adjust(led, app).count() == 0
 
 
 def test_duplicate_split_counts_once_by_isin_and_by_symbol(spark):
-    rows = [(1, "SYM", ISIN, date(2021, 1, 5), 2, 1), (2, "SYM", ISIN, date(2021, 1, 5), 2, 1)]
-    assert _adjusted(spark, [("2020-01-02 10:00:00", 1, 10)], rows) == [(2, Decimal(5), Decimal(2))]
-    by_symbol = _adjusted(spark, [("2020-01-02 10:00:00", 1, 10)], rows, key="symbol", instrument="SYM")
-    assert by_symbol == [(2, Decimal(5), Decimal(2))]
+    rows = [(n, "SYM", ISIN, date(2022, 5, 9), 4, 1) for n in (1, 2)]
+    for key, instrument in (("isin", ISIN), ("symbol", "SYM")):
+        assert _adjusted(spark, [("2021-03-02 09:00:00", 5, 12)], rows, key, instrument) == [(20, Decimal(3), Decimal(4))]
 
 
 def test_reverse_split_and_unit_ratio(spark):
-    got = _adjusted(
-        spark,
-        [("2020-01-02 10:00:00", 10, 3)],
-        [(1, "SYM", ISIN, date(2021, 1, 5), 1, 5), (2, "SYM", ISIN, date(2022, 1, 5), 4, 4)],
-    )
-    assert got == [(2, Decimal(15), Decimal("0.2"))]
+    both = [(1, "SYM", ISIN, date(2022, 5, 9), 1, 8), (2, "SYM", ISIN, date(2023, 5, 9), 3, 3)]
+    assert _adjusted(spark, [("2021-03-02 09:00:00", 16, 2)], both) == [(2, Decimal(16), Decimal("0.125"))]
 
 
 def test_split_before_the_first_trade_does_not_apply(spark):
