@@ -27,7 +27,7 @@ from lotwise.llm.subwords import read_vocabulary, subwords, vocabulary_size
 from lotwise.session import materialize
 
 HEAD_WORDS = 1_000_000
-PIECE = 4 << 20
+PIECE = 2 << 20
 # One in so many training documents trains the attention model in a round, and more of them
 # where that would give fewer than LEAST_DOCUMENTS.
 TRAIN_EVERY, LEAST_DOCUMENTS = 50, 2_000
