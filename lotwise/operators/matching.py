@@ -19,7 +19,7 @@ from lotwise import HISTORY, STRATEGIES
 from lotwise.functions import dimension
 from lotwise.issues import issue_rows
 from lotwise.operators import replay as _replay_module
-from lotwise.operators.replay import REPLAY_INPUT, REPLAY_SCHEMA, replay_batches
+from lotwise.operators.replay import REPLAY_INPUT, REPLAY_SCHEMA, TIERS, replay_batches
 
 # Ship the fold by value so workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[_replay_module.__name__])
@@ -102,6 +102,7 @@ def replay(
     oversell: str = "match",
     want_bep: bool = False,
     average: bool = True,
+    tiers: dict[str, tuple] = TIERS,
 ) -> DataFrame:
     """Run the matching fold over a prepared ledger.
 
@@ -112,6 +113,7 @@ def replay(
     short). An optional boolean `hold` column, true on every row of a history, keeps that
     history unmatched: each sale is reported unmatched and every trade stays open.
     `average` keeps each history's average cost, which break-even valuation needs.
+    `tiers` are the price tiers of the cost-aware strategies, in the form of `replay.TIERS`.
     Returns frames of `lotwise.operators.replay.REPLAY_SCHEMA`.
     """
     if oversell not in ("match", "discard"):
@@ -133,7 +135,7 @@ def replay(
         .repartition(parts, *keys)
         .sortWithinPartitions(*keys, "seq")
     )
-    return ordered.mapInArrow(partial(replay_batches, oversell=oversell, want_bep=want_bep, average=average or want_bep), REPLAY_SCHEMA)
+    return ordered.mapInArrow(partial(replay_batches, oversell=oversell, want_bep=want_bep, average=average or want_bep, tiers=tiers), REPLAY_SCHEMA)
 
 
 def with_constant_strategy(adjusted: DataFrame, strategy: str) -> DataFrame:

@@ -85,9 +85,9 @@ class _Row:
         self.matched = False
 
 
-def _better(kind, choice, cand):
-    """True when the older lot `cand` should replace the current `choice`."""
-    direction, near, mid, far = TIERS[kind]
+def _better(tiers, choice, cand):
+    """True when the older lot `cand` should replace the current `choice` under a strategy's tiers."""
+    direction, near, mid, far = tiers
     gap = abs(choice.ts - cand.ts) // DAY_US
     p, c = cand.price, choice.price
     if direction == "above":
@@ -98,8 +98,9 @@ def _better(kind, choice, cand):
 class _History:
     """Open lots, open shorts and average cost of one history during the replay."""
 
-    def __init__(self, key, oversell, hold=False, average=True):
+    def __init__(self, key, oversell, hold=False, average=True, tiers=TIERS):
         self.key = key
+        self.tiers = tiers
         self.average = average
         self.oversell = oversell
         # A held history is not matched: its sales stay unmatched and every trade open.
@@ -146,7 +147,7 @@ class _History:
             return next(self._eligible_newest_first(sale), None)
         choice = None
         for i in self._eligible_newest_first(sale):
-            if choice is None or _better(strategy, self.lots[choice], self.lots[i]):
+            if choice is None or _better(self.tiers[strategy], self.lots[choice], self.lots[i]):
                 choice = i
         return choice
 
@@ -292,7 +293,7 @@ class _Output:
         return batch
 
 
-def replay_batches(batches, oversell="match", want_bep=False, average=True):
+def replay_batches(batches, oversell="match", want_bep=False, average=True, tiers=TIERS):
     """Replay sorted ledger batches; yields Arrow batches of REPLAY_SCHEMA.
 
     Without `average` no average cost is kept, so `sale_bep` is null and none can fail.
@@ -314,7 +315,7 @@ def replay_batches(batches, oversell="match", want_bep=False, average=True):
             if hist is None or key != hist.key:
                 if hist is not None:
                     hist.finish(out)
-                hist = _History(key, oversell, bool(hold[i]), average)
+                hist = _History(key, oversell, bool(hold[i]), average, tiers)
             row = _Row(seq[i], ts[i], qty[i], price[i], cur[i], fee[i], feec[i], mult[i], ratio[i], strat[i])
             if row.qty >= 0:
                 hist.buy(row, out)

@@ -155,3 +155,36 @@ def split_issues(ledger: DataFrame, applicable: DataFrame, expectations: DataFra
     return issue_rows(frac, source, ref, "fractional_split", "error", "account_id", "instrument_id").unionByName(
         issue_rows(cover, source, ref, "split_coverage", "error", "account_id", "instrument_id")
     )
+
+
+SPLIT_KEY = ("isin", "symbol", "report_date")
+
+
+def compare_splits(table: DataFrame, reported: DataFrame) -> DataFrame:
+    """Splits of the split table and of statements side by side, one row per isin, symbol and date.
+
+    table: the split list. reported: rows of `statements.split_ratios`; those without a report
+    date are left out. status is 'conflict' when the rows of a key differ in their ratio, else
+    'known' when the table has it, else 'new'. The values are those of the table's first row,
+    or of the first statement line.
+    """
+    none = F.lit(None).cast("bigint")
+    values = ("numerator", "denominator", "currency", "description")
+    both = table.select(
+        *SPLIT_KEY, *values, none.alias("file_id"), F.struct(F.lit(0).alias("from"), F.col("split_id").alias("a"), F.lit(0).alias("b")).alias("order")
+    ).unionByName(reported.filter(F.col("report_date").isNotNull()).select(
+        *SPLIT_KEY, *values, "file_id", F.struct(F.lit(1).alias("from"), F.col("file_id").alias("a"), F.col("line_no").alias("b")).alias("order")
+    ))
+    ratio = F.struct("numerator", "denominator")
+    found = both.groupBy(*SPLIT_KEY).agg(
+        F.min_by(F.struct(*values), "order").alias("first"), (F.min(ratio) != F.max(ratio)).alias("differ"),
+        F.min("order.from").alias("from"), F.count_distinct("file_id").alias("statement_files"),
+    )
+    status = F.when(F.col("differ"), F.lit("conflict")).when(F.col("from") == 0, F.lit("known")).otherwise(F.lit("new"))
+    return found.select(*SPLIT_KEY, "first.*", status.alias("status"), "statement_files")
+
+
+def with_new_splits(table: DataFrame, compared: DataFrame) -> DataFrame:
+    """The split list with the new splits of `compare_splits`; their ids are hashes of their keys."""
+    new = compared.filter(F.col("status") == "new").withColumn("split_id", F.abs(F.xxhash64(*SPLIT_KEY)))
+    return table.unionByName(new.select(*[c for c in table.columns if c in new.columns]), allowMissingColumns=True)

@@ -81,12 +81,13 @@ def value_matches(
     rates_table: DataFrame,
     holding_test: bool = True,
     break_even: bool = False,
+    holding_days: int = HOLDING_DAYS,
 ) -> DataFrame:
     """Match and unmatched-sale rows of a replay with their home-currency amounts and tax flags.
 
     Adds income, cost, buy_fee_home, sale_fee_home, held_days, exempt, taxable, tax_year,
     close_ts and rate-missing flags. With `break_even`, cost uses the sale's moving
-    average cost at the matched buy's rate.
+    average cost at the matched buy's rate. Matches held more than `holding_days` are exempt.
     """
     rates = dimension(fx_rates(rates_table))
     rows = replayed.filter(F.col("kind").isin("match", "unmatched"))
@@ -102,7 +103,7 @@ def value_matches(
     else:
         cost = _home(qty_units * F.col("buy_price"), F.col("buy_rate"))
     held = whole_days(F.col("buy_ts"), F.col("sale_ts"))
-    exempt = is_match & ~F.col("is_short_cover") & (held > HOLDING_DAYS)
+    exempt = is_match & ~F.col("is_short_cover") & (held > holding_days)
     closes = F.greatest("sale_ts", "buy_ts")
     keys = ["scenario", *HISTORY, "sale_seq"]
     valued = rows.select(
@@ -185,3 +186,29 @@ def tax_year_attribution(valued: DataFrame) -> DataFrame:
     return valued.filter(F.col("kind") == "match").select(
         *HISTORY, "sale_seq", "match_no", F.col("tax_year").cast("int").alias("tax_year"), "close_ts"
     )
+
+
+def holdings_outlook(lots: DataFrame, ledger: DataFrame, rates_table: DataFrame, tax_year: int) -> DataFrame:
+    """Each open long lot with the time from which its sale is exempt, and what a sale would gain now.
+
+    lots: rows of `matching.open_lots`. ledger: the split-adjusted trades behind them, up to the
+    end of `tax_year`. The market price is that of the instrument's latest trade in any account.
+    Lots are valued at the rate of the year they were bought in, the market price at that of
+    `tax_year`; without one of them there is no gain. Fees are left out.
+    """
+    rates = dimension(fx_rates(rates_table))
+    latest = F.max_by(F.struct("price", "currency"), F.struct("ts", "row_id")).alias("latest")
+    market = ledger.groupBy("instrument_id").agg(latest).select(
+        "instrument_id", F.col("latest.price").alias("market_price"), F.col("latest.currency").alias("market_currency"),
+        F.make_timestamp_ntz(F.lit(tax_year), *map(F.lit, (12, 31, 0, 0, 0))).alias("market_ts"),
+    )
+    held = lots.filter(F.col("side") == "long").join(ledger.select(*HISTORY, "seq", "currency", "multiplier"), [*HISTORY, "seq"])
+    rows = _rate(_rate(held.join(market, "instrument_id"), rates, "market_currency", "market_ts", "market_rate"), rates, "currency", "ts", "lot_rate")
+    units = F.col("remaining_quantity") * F.col("multiplier")
+    narrow = "decimal(30,10)"
+    gain = _home(units * F.col("market_price"), F.col("market_rate")).cast(narrow) - _home(units * F.col("price"), F.col("lot_rate")).cast(narrow)
+    return rows.select(
+        *HISTORY, "seq", "ts", "remaining_quantity", "price",
+        (F.col("ts") + F.make_dt_interval(F.lit(HOLDING_DAYS + 1))).alias("exempt_from"),
+        "market_price", "market_currency", F.bround(gain, 4).cast("decimal(38,4)").alias("unrealised_profit"),
+    )

@@ -7,7 +7,8 @@ replays each history once and a lost executor does not send the work back to the
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from copy import copy
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from lotwise import HISTORY, STRATEGIES
 from lotwise.functions import dimension
 from lotwise.issues import ISSUE_COLUMNS, issue_rows, union_issues
 from lotwise.operators import matching, reports, splits, valuation
+from lotwise.operators.replay import TIERS
 from lotwise.operators.ledger import active_instruments, select_instruments
 from lotwise.session import materialize
 from lotwise.sources.config import fx_rates
@@ -31,6 +33,8 @@ class GainsOptions:
     `oversell` is 'match' or 'discard' (see `matching.replay`). `allow` and `deny` select
     instruments by id. `results_only` is for runs that report one tax year and no issues: they
     replay only the histories with a trade in it and keep average costs only for break-even.
+    Matches held more than `holding_days` are exempt. `tiers` are the price tiers of the
+    cost-aware strategies, in the form of `replay.TIERS`.
     """
 
     tax_year: int = 2024
@@ -44,6 +48,8 @@ class GainsOptions:
     allow: list[str] | None = None
     deny: list[str] = field(default_factory=list)
     results_only: bool = False
+    holding_days: int = valuation.HOLDING_DAYS
+    tiers: dict[str, tuple] = field(default_factory=lambda: TIERS)
 
 
 class GainsRun:
@@ -138,7 +144,8 @@ class GainsRun:
         prepared = self.resolved.join(failed, ["scenario", *HISTORY], "left").withColumn(
             "hold", F.coalesce("hold", F.lit(False))
         )
-        return materialize(matching.replay(prepared, oversell=self.options.oversell, average=self.options.break_even or not self.options.results_only))
+        o = self.options
+        return materialize(matching.replay(prepared, oversell=o.oversell, average=o.break_even or not o.results_only, tiers=o.tiers))
 
     def checkpoint(self) -> "GainsRun":
         """Build the replay now (it is written to the shared folder when built)."""
@@ -147,7 +154,16 @@ class GainsRun:
 
     @cached_property
     def valued(self) -> DataFrame:
-        return valuation.value_matches(self.replayed, self.rates, self.options.holding_test, self.options.break_even)
+        o = self.options
+        return valuation.value_matches(self.replayed, self.rates, o.holding_test, o.break_even, o.holding_days)
+
+    def revalued(self, holding_days: int) -> "GainsRun":
+        """This run under another holding period; both share one replay."""
+        other = copy(self.checkpoint())
+        other.options = replace(self.options, holding_days=holding_days)
+        for name in ("valued", "sales"):
+            other.__dict__.pop(name, None)
+        return other
 
     @cached_property
     def sales(self) -> DataFrame:

@@ -7,17 +7,23 @@ files named after the table (`deg_rows.parquet`, `ibkr_lines.parquet`, ...).
 
 from __future__ import annotations
 
+from dataclasses import replace
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise import HISTORY, STRATEGIES
+from lotwise.functions import dimension
 from lotwise.issues import union_issues
 from lotwise.operators import ledger as ledger_ops
 from lotwise.operators import matching, reports, splits, valuation
+from lotwise.operators.replay import TIERS
 from lotwise.plans import exports
 from lotwise.plans.gains import ALL_YEARS, GainsOptions, GainsRun, schedule_for_scenarios
 from lotwise.session import configure, ensure_checkpoint_dir, materialize, output_dir, read_table
-from lotwise.sources import config, degiro, statements
+from lotwise.sources import config, degiro, files, statements, strict
 
 
 class Tables:
@@ -181,6 +187,48 @@ def scan_strategies(spark: SparkSession, base: str, tax_year: int = 2024, strate
     return Tables(spark, base).schedule(tax_year, strategy)
 
 
+def load_trade_exports(spark: SparkSession, files_dir: str, out_dir: str | None = None, strict_mode: bool = False) -> DataFrame:
+    """Load the brokers' export files below `files_dir` (see `sources.files`) as the table `deg_rows`.
+
+    Writes `deg_rows.parquet` and `issues/` (files with an unknown header) under `out_dir` and
+    returns the table. In strict mode, files with unreadable trades raise an error naming them.
+    """
+    out_dir = out_dir or output_dir(spark, "load_trade_exports")
+    rows, unknown = files.read_trade_exports(configure(spark), files_dir)
+    if strict_mode:
+        headers = unknown.select(F.col("ref").alias("file_id"), F.col("code").alias("fault"))
+        every = rows.select("file_id").unionByName(headers.select("file_id"))
+        strict.require_accepted(strict.judged_files("deg", every, degiro.export_faults(rows).unionByName(headers)))
+    rows.write.mode("errorifexists").parquet(f"{out_dir}/deg_rows.parquet")
+    unknown.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/issues")
+    return read_table(spark, out_dir, "deg_rows")
+
+
+def load_statement_files(
+    spark: SparkSession, files_dir: str, out_dir: str | None = None, overrides: DataFrame | None = None, strict_mode: bool = False
+) -> DataFrame:
+    """Load the statement files below `files_dir` (see `sources.files`) as the table `ibkr_lines`.
+
+    Writes `ibkr_lines.parquet` under `out_dir` and returns it. In strict mode, files with
+    unreadable sections or corporate actions raise an error naming them; `overrides` are the
+    ISIN overrides that the actions are read with.
+    """
+    out_dir = out_dir or output_dir(spark, "load_statement_files")
+    lines = materialize(files.read_statements(configure(spark), files_dir))
+    if strict_mode:
+        overrides = spark.createDataFrame([], "symbol string, isin string") if overrides is None else overrides
+        strict.require_accepted(strict.judged_files("ibkr", lines, statements.statement_faults(lines, overrides)))
+    lines.write.mode("errorifexists").parquet(f"{out_dir}/ibkr_lines.parquet")
+    return read_table(spark, out_dir, "ibkr_lines")
+
+
+def strict_import_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether a strict import accepts each broker file, and the faults that would stop it."""
+    t = Tables(spark, base)
+    deg = strict.judged_files("deg", t.deg_rows, degiro.export_faults(t.deg_rows))
+    return deg.unionByName(strict.judged_files("ibkr", t.ibkr_lines, statements.statement_faults(t.ibkr_lines, t.isin_overrides)))
+
+
 # --- ledger operators -------------------------------------------------------------------------
 
 def ledger_as_of(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
@@ -472,13 +520,19 @@ def all_years_gains(spark: SparkSession, base: str, years: list[int] | None = No
 def all_years_results(t: Tables, ledger: DataFrame, years: list[int] | None = None) -> DataFrame:
     """All-years results over `ledger` (the whole ledger, or whole histories of it)."""
     years = years or ALL_YEARS
+    run, late = _all_years_run(t, ledger, years, GainsOptions())
+    return _public(run.results(years, late))
+
+
+def _all_years_run(t: Tables, ledger: DataFrame, years: list[int], options: GainsOptions) -> tuple[GainsRun, DataFrame]:
+    """A run that serves every year of `years`, and the years that later sales make ERROR."""
     files = t.strategy_files.select("account_id").distinct()
     with_file = config.scan_strategies(t.strategy_files, files)
     without = t.accounts().join(files, "account_id", "left_anti")
     fifo_years = without.select(
         "account_id", F.explode(F.sequence(F.lit(min(years) - 1), F.lit(max(years)))).alias("year")
     ).select("account_id", F.col("year").cast("int").alias("year"), F.lit("fifo").alias("strategy"))
-    run = GainsRun(ledger, t.splits(), t.split_expectations, with_file.unionByName(fifo_years), t.fx_yearly, GainsOptions())
+    run = GainsRun(ledger, t.splits(), t.split_expectations, with_file.unionByName(fifo_years), t.fx_yearly, options)
     late = (
         run.ledger.filter(F.col("quantity") < 0)
         .join(without, "account_id", "left_semi")
@@ -488,7 +542,54 @@ def all_years_results(t: Tables, ledger: DataFrame, years: list[int] | None = No
         .filter(F.col("last_sale_year") > F.col("tax_year"))
         .select(F.lit("").alias("scenario"), *HISTORY, "tax_year")
     )
-    return _public(run.results(years, late))
+    return run, late
+
+
+def rule_scenarios(
+    spark: SparkSession,
+    base: str,
+    tax_year: int = 2024,
+    holding_days: int = 1825,
+    tiers: dict[str, tuple] | None = None,
+    tax_rate: str = "0.15",
+) -> DataFrame:
+    """Account totals of `tax_year` under the rules in force and under three changes to them.
+
+    'hold_<days>' exempts matches held more than `holding_days`; 'price_only' lets any strictly
+    better price win, or uses the given `tiers`; 'no_transfers' leaves out instruments named
+    as in the skip rules. Two replays serve all four: only other tiers need one of their own.
+    """
+    t = Tables(spark, base)
+    ledger = materialize(t.degiro_ledger())
+    tiers = tiers or {name: (tier[0], *[Decimal(1)] * 3) for name, tier in TIERS.items()}
+    options = GainsOptions(tax_year=tax_year, results_only=True)
+    run, late = _all_years_run(t, ledger, ALL_YEARS, options)
+    other, _ = _all_years_run(t, ledger, ALL_YEARS, replace(options, tiers=tiers))
+    late = materialize(late.filter(F.col("tax_year") == tax_year))
+    results = materialize(_public(run.results(extra_year_errors=late)))
+    prefixes = t.skip_rules.select("name_prefix").distinct()
+    kept = results.join(dimension(prefixes), F.col("instrument_name").startswith(F.col("name_prefix")), "left_anti")
+    scenarios = {
+        "base": results,
+        f"hold_{holding_days}": _public(run.revalued(holding_days).results(extra_year_errors=late)),
+        "price_only": _public(other.results(extra_year_errors=late)),
+        "no_transfers": kept,
+    }
+    named = [rows.withColumn("scenario", F.lit(name)) for name, rows in scenarios.items()]
+    return reports.tax_summary(reduce(DataFrame.unionByName, named), tax_rate).select(
+        "scenario", "account_id", "income", "cost", "fees", "profit", "profit_after_fees", "errors", "tax"
+    )
+
+
+def holdings_outlook(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
+    """Lots held at the end of `tax_year`: when each becomes tax-free and what selling it would gain."""
+    t = Tables(spark, base)
+    options = GainsOptions(tax_year=tax_year)
+    schedule = t.schedule(tax_year, options.strategy, t.deg_rows.select("account_id"))
+    ledger = ledger_ops.ledger_as_of(t.degiro_ledger(), tax_year)
+    run = GainsRun(ledger, t.splits(), t.split_expectations, schedule, t.fx_yearly, options)
+    lots = matching.open_lots(run.replayed).join(run.strategy_failed.select(*HISTORY), list(HISTORY), "left_anti")
+    return valuation.holdings_outlook(lots, run.adjusted, t.fx_yearly, tax_year)
 
 
 def _statement_options(asset: str, splits_on: bool = True, **options) -> GainsOptions:
@@ -620,6 +721,20 @@ def split_table_export(spark: SparkSession, base: str, out_dir: str | None = Non
     return written
 
 
+def split_table_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the split table with the splits that statements report, and add the new ones to it.
+
+    Writes the refreshed `split_list.parquet` and the `conflicts/` under `out_dir`.
+    """
+    out_dir = out_dir or output_dir(spark, "split_table_refresh")
+    t = Tables(spark, base)
+    compared = materialize(splits.compare_splits(t.split_list, statements.split_ratios(t.ibkr_lines, t.isin_overrides)))
+    splits.with_new_splits(t.split_list, compared).write.mode("errorifexists").parquet(f"{out_dir}/split_list.parquet")
+    compared = compared.select(*splits.SPLIT_KEY, "numerator", "denominator", "status", "statement_files")
+    compared.filter(F.col("status") == "conflict").write.mode("errorifexists").option("header", True).csv(f"{out_dir}/conflicts")
+    return compared
+
+
 def all_years_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """All-years results written partitioned by tax_year, with the tax summary of every year."""
     out_dir = out_dir or output_dir(spark, "all_years_gains")

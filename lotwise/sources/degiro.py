@@ -166,3 +166,9 @@ def degiro_validation(rows: DataFrame, rules: DataFrame, rates: DataFrame) -> Da
     )
     flagged = t.select("row_id", "account_id", "isin", F.explode(F.array_compact(checks)).alias("code"))
     return issue_rows(flagged, "deg", "row_id", F.col("code"), "error", "account_id", "isin")
+
+
+def export_faults(rows: DataFrame) -> DataFrame:
+    """(file_id, fault) for export files with a trade whose time cannot be read."""
+    typed = scan_degiro(non_trade_reason(rows).filter("kept"))
+    return typed.filter(F.col("ts").isNull()).select("file_id", F.lit("bad_time").alias("fault"))

@@ -300,3 +300,20 @@ def split_ratios(lines: DataFrame, overrides: DataFrame) -> DataFrame:
 def split_ratios_issues(lines: DataFrame, overrides: DataFrame) -> DataFrame:
     bad = _ratios(lines, overrides).filter(F.col("numerator").isNull() | F.col("denominator").isNull())
     return issue_rows(bad, "ibkr", "line_id", "no_ratio", "error", "account_id", "symbol")
+
+
+def statement_faults(lines: DataFrame, overrides: DataFrame) -> DataFrame:
+    """(file_id, fault) for what makes a statement file unfit: a trade or action section that
+    cannot be read, and corporate actions without a readable ISIN or split ratio."""
+    trades = _trade_sections(lines)
+    named = F.when(F.col("category") == OPTIONS, F.lit("options")).otherwise(F.lit("stocks"))
+    headless = lines.select("file_id").distinct().join(trades["headers"].select("file_id").distinct(), "file_id", "left_anti")
+    ratios = _ratios(lines, overrides).filter(F.col("numerator").isNull() | F.col("denominator").isNull())
+    parts = [
+        trades["fatal"].select("file_id", named.alias("fault")),
+        headless.select("file_id", F.explode(F.array(F.lit("stocks"), F.lit("options"))).alias("fault")),
+        _action_sections(lines)["fatal"].select("file_id", F.lit("actions").alias("fault")),
+        _parsed_actions(lines).filter(F.col("symbol").isNull()).select("file_id", F.lit("no_isin").alias("fault")),
+        ratios.select("file_id", F.lit("no_ratio").alias("fault")),
+    ]
+    return reduce(DataFrame.unionByName, parts)
