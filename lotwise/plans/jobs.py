@@ -524,11 +524,19 @@ def all_years_results(t: Tables, ledger: DataFrame, years: list[int] | None = No
     return _public(run.results(years, late))
 
 
-def _all_years_run(t: Tables, ledger: DataFrame, years: list[int], options: GainsOptions) -> tuple[GainsRun, DataFrame]:
-    """A run that serves every year of `years`, and the years that later sales make ERROR."""
-    files = t.strategy_files.select("account_id").distinct()
-    with_file = config.scan_strategies(t.strategy_files, files)
-    without = t.accounts().join(files, "account_id", "left_anti")
+def _all_years_run(
+    t: Tables, ledger: DataFrame, years: list[int], options: GainsOptions,
+    accounts: DataFrame | None = None, strategy_files: DataFrame | None = None,
+) -> tuple[GainsRun, DataFrame]:
+    """A run that serves every year of `years`, and the years that later sales make ERROR.
+
+    `accounts` and `strategy_files` are those of `t` by default.
+    """
+    strategy_files = t.strategy_files if strategy_files is None else strategy_files
+    accounts = t.accounts() if accounts is None else accounts
+    files = strategy_files.select("account_id").distinct()
+    with_file = config.scan_strategies(strategy_files, files)
+    without = accounts.join(files, "account_id", "left_anti")
     fifo_years = without.select(
         "account_id", F.explode(F.sequence(F.lit(min(years) - 1), F.lit(max(years)))).alias("year")
     ).select("account_id", F.col("year").cast("int").alias("year"), F.lit("fifo").alias("strategy"))
@@ -581,6 +589,46 @@ def rule_scenarios(
     )
 
 
+# Version of an account's ledger that holds all trades; the others are named by their tax year.
+CURRENT = 0
+
+
+def amended_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Filed tax returns that trade files which arrived after the filing date have changed.
+
+    The return of a year is filed on 1 April of the next, from the files exported before. Each
+    filing has a merged ledger of its own. They are replayed side by side with the current one,
+    as accounts of their own, each with only the histories that trade in its year.
+    """
+    t = Tables(spark, base)
+    filing = lambda year: F.make_timestamp_ntz(F.lit(year + 1), *map(F.lit, (4, 1, 0, 0, 0)))
+    exported = materialize(t.deg_rows.groupBy("file_id").agg(F.min("exported_at").alias("exported_at")))
+    versions = F.array_compact(F.array(F.lit(CURRENT), *[F.when(F.col("exported_at") < filing(y), F.lit(y)) for y in ALL_YEARS]))
+    named = F.concat_ws(":", "version", "account_id")
+    filed_files = exported.select("file_id", F.explode(versions).alias("version"))
+    rows = t.degiro_ledger().join(dimension(filed_files), "file_id").withColumn("account_id", named).drop("version")
+    merged = materialize(ledger_ops.merge_state(rows, exported))
+    version = F.substring_index("account_id", ":", 1).cast("int")
+    traded = merged.filter((version == CURRENT) | (version == F.year("ts"))).select(*HISTORY).distinct()
+    ledger = merged.join(traded, list(HISTORY), "left_semi").withColumns({"instrument_name": F.lit(""), "multiplier": F.lit(1)})
+    ledger = degiro.with_seq(ledger, HISTORY, degiro.LEDGER_ORDER)
+
+    every = F.explode(F.array(*map(F.lit, [CURRENT, *ALL_YEARS])))
+    strategy_files = t.strategy_files.withColumn("version", every).withColumn("account_id", named).drop("version")
+    accounts = t.accounts().withColumn("version", every).select(named.alias("account_id"))
+    run, late = _all_years_run(t, ledger, ALL_YEARS, GainsOptions(), accounts, strategy_files)
+    totals = reports.tax_summary(_public(run.results(ALL_YEARS, late))).withColumn("version", version)
+    value = lambda which: F.max(F.when(which, F.col("profit_after_fees")))
+    compared = totals.groupBy(F.regexp_replace("account_id", "^[0-9]+:", "").alias("account_id"), "tax_year").agg(
+        value(F.col("version") == F.col("tax_year")).alias("filed"), value(F.col("version") == CURRENT).alias("current")
+    )
+    zero = F.lit(0).cast("decimal(30,2)")
+    amount = lambda name: F.coalesce(F.col(name).cast("decimal(30,2)"), zero)
+    return compared.filter(~F.col("filed").eqNullSafe(F.col("current"))).select(
+        "account_id", "tax_year", "filed", "current", (amount("current") - amount("filed")).cast("decimal(38,2)").alias("difference")
+    )
+
+
 def holdings_outlook(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
     """Lots held at the end of `tax_year`: when each becomes tax-free and what selling it would gain."""
     t = Tables(spark, base)
