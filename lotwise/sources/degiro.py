@@ -119,11 +119,12 @@ def with_seq(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Da
     return df.withColumn("seq", F.row_number().over(w).cast("bigint"))
 
 
-def normalize_degiro(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """The trade ledger of the exports: ISIN as instrument, fee negated, ordered `seq`.
+def clean_trades(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The trades of export rows in the ledger's columns, not numbered yet.
 
-    Besides the ledger columns it carries `file_id`, `line_no` and `order_id` of the
-    source line for the jobs that need export order or the order id.
+    The ISIN is the instrument and the fee is negated. Besides the ledger columns they carry
+    `file_id`, `line_no` and `order_id` of the source line for the jobs that need export order
+    or the order id. Each row depends on its own source row alone.
     """
     t = kept_trades(rows, rules).filter(
         F.col("ts").isNotNull()
@@ -131,7 +132,7 @@ def normalize_degiro(rows: DataFrame, rules: DataFrame) -> DataFrame:
         & F.col("quantity").isNotNull()
         & F.col("price").isNotNull()
     )
-    ledger = t.select(
+    return t.select(
         "account_id",
         F.col("isin").alias("instrument_id"),
         "row_id",
@@ -147,7 +148,17 @@ def normalize_degiro(rows: DataFrame, rules: DataFrame) -> DataFrame:
         "line_no",
         "order_id",
     )
-    return with_seq(ledger, ("account_id", "instrument_id"), LEDGER_ORDER).select(*LEDGER_COLUMNS, "file_id", "line_no", "order_id")
+
+
+def numbered(trades: DataFrame) -> DataFrame:
+    """The ledger of `clean_trades`: `seq` numbers the trades of each history in order."""
+    ledger = with_seq(trades, ("account_id", "instrument_id"), LEDGER_ORDER)
+    return ledger.select(*LEDGER_COLUMNS, "file_id", "line_no", "order_id")
+
+
+def normalize_degiro(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The trade ledger of the exports."""
+    return numbered(clean_trades(rows, rules))
 
 
 def degiro_validation(rows: DataFrame, rules: DataFrame, rates: DataFrame) -> DataFrame:
