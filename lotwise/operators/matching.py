@@ -103,6 +103,7 @@ def replay(
     want_bep: bool = False,
     average: bool = True,
     tiers: dict[str, tuple] = TIERS,
+    compare_year: int | None = None,
 ) -> DataFrame:
     """Run the matching fold over a prepared ledger.
 
@@ -114,10 +115,15 @@ def replay(
     history unmatched: each sale is reported unmatched and every trade stays open.
     `average` keeps each history's average cost, which break-even valuation needs.
     `tiers` are the price tiers of the cost-aware strategies, in the form of `replay.TIERS`.
+    With `compare_year` the result has only the matches and unmatched sales of that year, under
+    each strategy in turn, named in `scenario`. Earlier years are replayed once for all of them.
+    It can't be combined with average costs.
     Returns frames of `lotwise.operators.replay.REPLAY_SCHEMA`.
     """
     if oversell not in ("match", "discard"):
         raise ValueError(f"oversell must be 'match' or 'discard', not {oversell!r}")
+    if compare_year is not None and (want_bep or average):
+        raise ValueError("a comparison of strategies keeps no average costs")
     df = prepared
     if "scenario" not in df.columns:
         df = df.withColumn("scenario", F.lit(""))
@@ -135,7 +141,9 @@ def replay(
         .repartition(parts, *keys)
         .sortWithinPartitions(*keys, "seq")
     )
-    return ordered.mapInArrow(partial(replay_batches, oversell=oversell, want_bep=want_bep, average=average or want_bep, tiers=tiers), REPLAY_SCHEMA)
+    compare = None if compare_year is None else (compare_year, STRATEGIES)
+    fold = partial(replay_batches, oversell=oversell, want_bep=want_bep, average=average or want_bep, tiers=tiers, compare=compare)
+    return ordered.mapInArrow(fold, REPLAY_SCHEMA)
 
 
 def with_constant_strategy(adjusted: DataFrame, strategy: str) -> DataFrame:

@@ -21,6 +21,8 @@ shipped to Python workers by value.
 from __future__ import annotations
 
 from collections import deque
+from copy import copy
+from datetime import date
 from decimal import ROUND_HALF_EVEN, Context, Decimal
 
 import pyarrow as pa
@@ -213,6 +215,21 @@ class _History:
         if need > 0:
             self.shorts.append(row)
 
+    def add(self, row, out):
+        if row.qty >= 0:
+            self.buy(row, out)
+        else:
+            self.sell(row, out)
+
+    def fork(self, scenario):
+        """An independent copy of the current state for another scenario."""
+        other = copy(self)
+        other.key = (scenario, *self.key[1:])
+        other.lots = [copy(lot) for lot in self.lots[self.head:]]
+        other.head = 0
+        other.shorts = deque(copy(short) for short in self.shorts)
+        return other
+
     def finish(self, out):
         for lot in self.lots[self.head:]:
             if lot.remaining > 0:
@@ -225,6 +242,43 @@ class _History:
             out.bep_fail(self)
 
 
+class _Comparison:
+    """One history under each of several strategies for the sales of one year.
+
+    The strategies share the replay up to that year and then go on from copies of its state.
+    Only matches made in the year are emitted, and its sales that never got any. Of later
+    trades just buys that cover shorts matter: they tell which sales those are. Shorts are covered
+    oldest first, so later sales change nothing about them.
+    """
+
+    def __init__(self, shared, start, end, strategies):
+        self.key, self.shared = shared.key, shared
+        self.start, self.end, self.strategies = start, end, strategies
+        self.forks = []
+
+    def add(self, row, out):
+        if self.shared.hold:
+            return
+        if row.ts < self.start:
+            self.shared.add(row, _SILENT)
+            return
+        if not self.forks:
+            self.forks = [self.shared.fork(s) for s in self.strategies]
+        for fork in self.forks:
+            own = copy(row)
+            if row.ts < self.end:
+                own.strategy = fork.key[0] if row.qty < 0 else None
+                fork.add(own, out)
+            elif row.qty >= 0 and fork.shorts:
+                fork.buy(own, _SILENT)
+
+    def finish(self, out):
+        for fork in self.forks:
+            for short in fork.shorts:
+                if not short.matched and self.start <= short.ts < self.end:
+                    out.unmatched(fork, short)
+
+
 # Empty runs of output fields, by position in _ARROW_TYPES: 4-24 hold the match and sale
 # fields, 18-23 the buy side, 25-30 the per-row fields.
 _NO_MATCH = (None,) * 21
@@ -293,10 +347,27 @@ class _Output:
         return batch
 
 
-def replay_batches(batches, oversell="match", want_bep=False, average=True, tiers=TIERS):
+class _Silent:
+    """Takes matches without emitting them."""
+
+    @staticmethod
+    def match(hist, sale, buy, qty, match_no, cover, strategy):
+        buy.fee_free = False
+
+
+_SILENT = _Silent()
+
+
+def _year_start(year):
+    return (date(year, 1, 1) - date(1970, 1, 1)).days * DAY_US
+
+
+def replay_batches(batches, oversell="match", want_bep=False, average=True, tiers=TIERS, compare=None):
     """Replay sorted ledger batches; yields Arrow batches of REPLAY_SCHEMA.
 
     Without `average` no average cost is kept, so `sale_bep` is null and none can fail.
+    `compare` is (year, strategies): the matches of that year under each strategy, which is
+    also their scenario.
     """
     out = _Output(want_bep)
     hist = None
@@ -316,11 +387,10 @@ def replay_batches(batches, oversell="match", want_bep=False, average=True, tier
                 if hist is not None:
                     hist.finish(out)
                 hist = _History(key, oversell, bool(hold[i]), average, tiers)
+                if compare is not None:
+                    hist = _Comparison(hist, _year_start(compare[0]), _year_start(compare[0] + 1), compare[1])
             row = _Row(seq[i], ts[i], qty[i], price[i], cur[i], fee[i], feec[i], mult[i], ratio[i], strat[i])
-            if row.qty >= 0:
-                hist.buy(row, out)
-            else:
-                hist.sell(row, out)
+            hist.add(row, out)
             if want_bep:
                 out.bep_row(hist, row, hist.bep_failed_at is not None)
             if out.n >= _FLUSH_ROWS:

@@ -33,7 +33,8 @@ class GainsOptions:
     `oversell` is 'match' or 'discard' (see `matching.replay`). `allow` and `deny` select
     instruments by id. `results_only` is for runs that report one tax year and no issues: they
     replay only the histories with a trade in it and keep average costs only for break-even.
-    Matches held more than `holding_days` are exempt. `tiers` are the price tiers of the
+    `compare` gives the results of `tax_year` under each strategy, as scenarios that share the
+    replay of earlier years; it goes without break-even. Matches held more than `holding_days` are exempt. `tiers` are the price tiers of the
     cost-aware strategies, in the form of `replay.TIERS`.
     """
 
@@ -48,6 +49,7 @@ class GainsOptions:
     allow: list[str] | None = None
     deny: list[str] = field(default_factory=list)
     results_only: bool = False
+    compare: bool = False
     holding_days: int = valuation.HOLDING_DAYS
     tiers: dict[str, tuple] = field(default_factory=lambda: TIERS)
 
@@ -72,6 +74,8 @@ class GainsRun:
         source: str = "deg",
     ):
         self.options = options or GainsOptions()
+        if self.options.compare:
+            self.options = replace(self.options, scenarios=list(STRATEGIES))
         self._raw_ledger = ledger
         self.split_table = split_table
         self.expectations = expectations
@@ -120,10 +124,15 @@ class GainsRun:
             splits.split_coverage_check(self.ledger, self.applicable, self.expectations).select(*HISTORY)
         )
 
+    @property
+    def _replay_scenarios(self) -> list[str]:
+        """Scenarios that the ledger is replayed for; compared strategies fork within one."""
+        return [""] if self.options.compare else self.options.scenarios
+
     @cached_property
     def resolved(self) -> DataFrame:
         """The restated ledger with each sale's strategy, per scenario (computed, not written)."""
-        scenarios = self.options.scenarios
+        scenarios = self._replay_scenarios
         staged = self.adjusted
         if scenarios != [""] or "scenario" in self.schedule.columns:
             staged = staged.withColumn("scenario", F.explode(F.array(*[F.lit(s) for s in scenarios])))
@@ -135,7 +144,7 @@ class GainsRun:
     @cached_property
     def strategy_failed(self) -> DataFrame:
         """(scenario, history) pairs whose strategy fails; a small written table."""
-        return materialize(matching.failing_histories(self.ledger, self.schedule, self.options.scenarios))
+        return materialize(matching.failing_histories(self.ledger, self.schedule, self._replay_scenarios))
 
     @cached_property
     def replayed(self) -> DataFrame:
@@ -145,7 +154,10 @@ class GainsRun:
             "hold", F.coalesce("hold", F.lit(False))
         )
         o = self.options
-        return materialize(matching.replay(prepared, oversell=o.oversell, average=o.break_even or not o.results_only, tiers=o.tiers))
+        return materialize(matching.replay(
+            prepared, oversell=o.oversell, average=o.break_even or not (o.results_only or o.compare), tiers=o.tiers,
+            compare_year=o.tax_year if o.compare else None,
+        ))
 
     def checkpoint(self) -> "GainsRun":
         """Build the replay now (it is written to the shared folder when built)."""
@@ -165,6 +177,23 @@ class GainsRun:
             other.__dict__.pop(name, None)
         return other
 
+    def compared_in(self, tax_year: int, schedule: DataFrame) -> "GainsRun":
+        """The comparison of strategies for `tax_year` after a new schedule for the years before it.
+
+        For runs with `compare` whose schedules cover the same years, and so fail the same
+        histories. Only histories with a trade in `tax_year` are replayed.
+        """
+        other = copy(self)
+        _ = self.errors
+        for name in ("schedule", "resolved", "replayed", "valued", "sales"):
+            other.__dict__.pop(name, None)
+        other.options = replace(self.options, tax_year=tax_year)
+        other._raw_schedule = schedule
+        active = dimension(materialize(active_instruments(self.ledger, tax_year).select(*HISTORY)))
+        other.ledger = self.ledger.join(active, list(HISTORY), "left_semi")
+        other.adjusted = self.adjusted.join(active, list(HISTORY), "left_semi")
+        return other
+
     @cached_property
     def sales(self) -> DataFrame:
         return materialize(valuation.sale_gains(self.valued, self.options.holding_test))
@@ -186,7 +215,8 @@ class GainsRun:
     def _history_errors(self) -> DataFrame:
         scen = F.explode(F.array(*[F.lit(s) for s in self.options.scenarios])).alias("scenario")
         per_history = self.split_failed.unionByName(self.unsupported_currency())
-        parts = [per_history.select(scen, *HISTORY), self.strategy_failed.select("scenario", *HISTORY)]
+        own = scen if self.options.compare else "scenario"
+        parts = [per_history.select(scen, *HISTORY), self.strategy_failed.select(own, *HISTORY)]
         if self.options.break_even:
             parts.append(matching.bep_failures(self.replayed).select("scenario", *HISTORY))
         out = parts[0]
@@ -232,18 +262,3 @@ class GainsRun:
         parts.append(issue_rows(missing, self.source, self.ref, "no_rate", "error", "account_id", "instrument_id"))
         parts.append(valuation.fx_convert_issues(self.ledger, self.rates, self.source, self.ref).select(*ISSUE_COLUMNS))
         return union_issues(parts)
-
-
-def schedule_for_scenarios(accounts: DataFrame, tax_year: int, strategies: list[str] = list(STRATEGIES)) -> DataFrame:
-    """Schedules that use FIFO before `tax_year` and each strategy in it, one scenario each."""
-    years = F.sequence(F.lit(2000), F.lit(tax_year))
-    rows = accounts.select("account_id").distinct().select(
-        "account_id", F.explode(F.array(*[F.lit(s) for s in strategies])).alias("scenario")
-    )
-    rows = rows.select("account_id", "scenario", F.explode(years).alias("year"))
-    return rows.select(
-        "account_id",
-        "scenario",
-        F.col("year").cast("int").alias("year"),
-        F.when(F.col("year") == tax_year, F.col("scenario")).otherwise(F.lit("fifo")).alias("strategy"),
-    )

@@ -21,7 +21,7 @@ from lotwise.operators import ledger as ledger_ops
 from lotwise.operators import matching, reports, splits, valuation
 from lotwise.operators.replay import TIERS
 from lotwise.plans import exports
-from lotwise.plans.gains import ALL_YEARS, GainsOptions, GainsRun, schedule_for_scenarios
+from lotwise.plans.gains import ALL_YEARS, GainsOptions, GainsRun
 from lotwise.session import configure, ensure_checkpoint_dir, materialize, output_dir, read_table
 from lotwise.sources import config, degiro, files, statements, strict
 
@@ -475,9 +475,9 @@ def break_even_results(spark: SparkSession, base: str, tax_year: int = 2024) ->
 def strategy_comparison(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
     """Per instrument, the results each strategy would give in `tax_year`, earlier years FIFO."""
     t = Tables(spark, base)
-    scenarios = list(STRATEGIES)
-    schedule = schedule_for_scenarios(t.deg_rows.select("account_id"), tax_year, scenarios)
-    run = _degiro_run(t, GainsOptions(tax_year=tax_year, scenarios=scenarios, results_only=True), schedule)
+    # Years before the first of a schedule use FIFO.
+    schedule = t.deg_rows.select("account_id").distinct().select("account_id", F.lit(tax_year).alias("year"), F.lit("fifo").alias("strategy"))
+    run = _degiro_run(t, GainsOptions(tax_year=tax_year, compare=True, results_only=True), schedule)
     return run.results().select(*reports.RESULT_COLUMNS, F.col("scenario").alias("strategy"))
 
 

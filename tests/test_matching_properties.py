@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import PREPARED_SCHEMA
 from lotwise import STRATEGIES
@@ -133,3 +134,20 @@ def test_partitions_and_batch_size_do_not_change_the_result(spark):
         for k, v in old.items():
             spark.conf.set(k, v)
     assert again == base
+
+
+@pytest.mark.parametrize("year", [2020, 2021])
+def test_compared_strategies_match_a_replay_of_each(spark, year):
+    """Matches and unmatched sales of one year under each strategy, earlier years FIFO."""
+    columns = [
+        "instrument_id", "kind", "sale_seq", "match_no", "buy_seq", "quantity", "is_short_cover", "carries_buy_fee", "strategy",
+    ]
+    event_year = F.year(F.greatest("sale_ts", "buy_ts"))
+    rows = lambda df: sorted(map(str, df.where(F.col("kind").isin("match", "unmatched") & (event_year == year)).select(columns).collect()))
+    fifo = _frame(spark, "fifo")
+    compared = replay(fifo, average=False, compare_year=year).cache()
+    for strategy in STRATEGIES:
+        own = F.when((F.col("quantity") < 0) & (F.year("ts") == year), F.lit(strategy)).otherwise(F.col("strategy"))
+        alone = rows(replay(fifo.withColumn("strategy", own)))
+        assert len(alone) > 20
+        assert rows(compared.where(F.col("scenario") == strategy)) == alone

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from lotwise import HISTORY
 from lotwise.operators import ledger as ledger_ops
 from lotwise.operators import reports
-from lotwise.plans import jobs
+from lotwise.plans import jobs, yearly_plan
+from lotwise.plans.gains import ALL_YEARS, GainsOptions
 from lotwise.sources import degiro
 
 
@@ -41,3 +42,22 @@ def test_amended_returns_compare_ledgers_merged_at_filing_and_now(spark, data_di
     got = jobs.amended_returns(spark, tables.base).where(F.col("tax_year") == year).collect()
     assert {r.account_id: (r.filed, r.current) for r in got} == expected
     assert all(r.difference == (r.current or 0) - (r.filed or 0) for r in got)
+
+
+def test_planned_schedules_give_the_planned_profits(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    plan = yearly_plan.yearly_strategy_plan(spark, folder, str(tmp_path))
+    tables = jobs.Tables(spark, folder)
+    files = spark.read.parquet(str(tmp_path / "strategy_files.parquet"))
+    accounts = tables.deg_rows.select("account_id").distinct()
+    run, late = jobs._all_years_run(tables, tables.degiro_ledger(), ALL_YEARS, GainsOptions(), accounts, files)
+    summary = reports.tax_summary(run.results(ALL_YEARS, late).drop("scenario"))
+    expected = _rows(summary.select("account_id", "tax_year", "profit_after_fees"))
+    assert len({r.strategy for r in plan.collect()}) > 2
+    assert _rows(plan.select("account_id", "year", "profit_after_fees")) == expected
+
+
+def test_ties_go_to_the_first_strategy(spark):
+    rows = [("lifo", "A", 2020, 5), ("fifo", "A", 2020, 5), ("micol", "A", 2020, 9), ("micol", "B", 2020, -1), ("lifo", "B", 2020, 0)]
+    best = yearly_plan.best_strategies(spark.createDataFrame(rows, "scenario string, account_id string, tax_year int, profit_after_fees int"))
+    assert _rows(best) == [("A", 2020, "fifo", 5), ("B", 2020, "micol", -1)]
