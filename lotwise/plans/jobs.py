@@ -483,7 +483,14 @@ def strategy_comparison(spark: SparkSession, base: str, tax_year: int = 2024) ->
 
 def min_tax_strategy(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
     """Per account and year, the strategy with the lowest profit after fees."""
-    comparison = strategy_comparison(spark, base, tax_year)
+    return least_taxed(materialize(strategy_comparison(spark, base, tax_year)))
+
+
+def least_taxed(comparison: DataFrame) -> DataFrame:
+    """The best strategy of each account and year in the rows of `strategy_comparison`, and FIFO's profit after fees.
+
+    Instruments with an error count as zero; ties go by the order of STRATEGIES.
+    """
     rank = F.array_position(F.array(*[F.lit(s) for s in STRATEGIES]), F.col("strategy"))
     per = comparison.filter(F.col("status") == "OK").groupBy("account_id", "tax_year", "strategy").agg(
         F.bround(F.sum(F.col("profit").cast("decimal(30,4)") - F.col("fees").cast("decimal(30,4)")), 2)

@@ -61,3 +61,29 @@ def test_ties_go_to_the_first_strategy(spark):
     rows = [("lifo", "A", 2020, 5), ("fifo", "A", 2020, 5), ("micol", "A", 2020, 9), ("micol", "B", 2020, -1), ("lifo", "B", 2020, 0)]
     best = yearly_plan.best_strategies(spark.createDataFrame(rows, "scenario string, account_id string, tax_year int, profit_after_fees int"))
     assert _rows(best) == [("A", 2020, "fifo", 5), ("B", 2020, "micol", -1)]
+
+
+def test_compared_results_equal_a_run_of_each_strategy(spark, data_dir):
+    folder, year = os.path.join(data_dir, "sf0.001"), 2025
+    compared = jobs.strategy_comparison(spark, folder, year).cache()
+    tables = jobs.Tables(spark, folder)
+    accounts = tables.deg_rows.select("account_id").distinct()
+    profits = set()
+    for strategy in ("fifo", "max_cost"):
+        schedule = accounts.select("account_id", F.lit(year).alias("year"), F.lit(strategy).alias("strategy"))
+        alone = jobs._degiro_run(tables, GainsOptions(tax_year=year), schedule).results().drop("scenario")
+        own = _rows(compared.where(F.col("strategy") == strategy).select(alone.columns))
+        assert own == _rows(alone)
+        profits.add(str(own))
+    assert len(profits) == 2
+
+
+def test_least_taxed_strategy_of_an_account(spark):
+    """A: lifo has 70 - 5 after fees, as its failed instrument doesn't count. B: nothing but errors."""
+    rows = [
+        ("A", "fifo", "OK", 100, 10), ("A", "lifo", "OK", 70, 5), ("A", "lifo", "ERROR", -500, 0), ("A", "max_cost", "OK", 66, 1),
+        ("A", "min_cost", "OK", 200, 0), ("A", "micol", "OK", 200, 0), ("B", "lifo", "ERROR", 0, 0),
+    ]
+    frame = spark.createDataFrame(rows, "account_id string, strategy string, status string, profit int, fees int").withColumn("tax_year", F.lit(2024))
+    best = _rows(jobs.least_taxed(frame))
+    assert best == [("A", 2024, "lifo", 65, 90), ("B", 2024, "fifo", 0, 0)]
