@@ -1,8 +1,9 @@
-"""A small causal self-attention model over token classes, in numpy.
+"""A small causal self-attention model over subword ids, in numpy.
 
-A subword id is predicted in two steps: its class from the context, by attention, and the id
-within its class from corpus frequencies. Frequent ids are classes of their own and the rest
-share classes by frequency, so the costly step has few outcomes.
+Ids are numbered from frequent to rare. Each id has an embedding of its own, and the context
+predicts the id itself, in up to two steps: one of the frequent ids or a group of rarer ones,
+then the id within that group. Both steps depend on the context, and together they are an exact
+distribution over the vocabulary at the cost of a few hundred outcomes.
 
 Texts longer than the context are read in overlapping windows of `2 * STRIDE` tokens. A window
 scores its second half only, so each token is scored once and sees at least `STRIDE` others.
@@ -12,14 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 
-CLASSES, OWN_CLASS = 128, 96
-WIDTH, STRIDE = 16, 16
-# Class 0 stands for the end of a text, and before its start.
+# Tokens below OWN are outcomes of their own in the first step, the others are in groups of GROUP.
+OWN, GROUP = 256, 256
+WIDTH, STRIDE = 16, 32
+BATCH_WINDOWS = 128
+# Token 0 stands for the end of a text, and before its start.
 END = 0
-SHAPES = {
-    "embed": (CLASSES, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
-    "distance": (2 * STRIDE,), "out": (WIDTH, CLASSES), "bias": (CLASSES,),
-}
 # Key positions by query position: how far back they lie, and which are hidden as they come later.
 _BACK = np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE)[None, :]
 _HIDDEN = _BACK < 0
@@ -27,36 +26,44 @@ _HIDDEN = _BACK < 0
 Weights = dict[str, np.ndarray]
 
 
-def new_weights(seed: int = 0) -> Weights:
-    draw = np.random.default_rng(seed)
-    return {k: (draw.normal(0, 0.3 if len(s) > 1 else 0, s)).astype(np.float32) for k, s in SHAPES.items()}
+def token_numbers(frequency: np.ndarray) -> np.ndarray:
+    """Each subword id's token: 1 for the most frequent id, and so on."""
+    tokens = np.empty(len(frequency), np.int32)
+    tokens[np.argsort(-frequency, kind="stable")] = np.arange(1, len(frequency) + 1)
+    return tokens
 
 
-def flat(weights: Weights) -> np.ndarray:
-    return np.concatenate([weights[k].ravel() for k in SHAPES])
+def new_weights(counts: np.ndarray, seed: int = 0) -> Weights:
+    """Weights that predict about the shares of `counts` (by token), whatever the context."""
+    draw = np.random.default_rng(seed)
+    groups = max(0, -(-(len(counts) - OWN) // GROUP))
+    # Places without a token get next to no probability.
+    logs = np.full(OWN + groups * GROUP, -30.0)
+    logs[: len(counts)] = np.log((counts + 1.0) / (counts + 1.0).sum())
+    rare = logs[OWN:].reshape(groups, GROUP)
+    mass = np.log(np.exp(rare).sum(axis=1))
+    normal = lambda *shape, scale=0.3: draw.normal(0, scale, shape)
+    weights = {
+        "embed": normal(len(counts), WIDTH), "query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH), "value": normal(WIDTH, WIDTH),
+        "distance": np.zeros(2 * STRIDE),
+        # The last row of both is the bias.
+        "out": np.vstack([normal(WIDTH, OWN + groups, scale=0.03), np.concatenate([logs[:OWN], mass])]),
+        "members": np.concatenate([normal(groups, WIDTH, GROUP, scale=0.03), (rare - mass[:, None])[:, None, :]], axis=1),
+    }
+    return {k: w.astype(np.float32) for k, w in weights.items()}
 
 
-def unflat(values: np.ndarray) -> Weights:
-    cuts = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])[:-1]
-    return {k: part.reshape(s).astype(np.float32) for (k, s), part in zip(SHAPES.items(), np.split(values, cuts))}
+def flat(weights: Weights) -> np.ndarray:
+    return np.concatenate([w.ravel() for w in weights.values()])
 
 
-def token_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each id's class and the log10 probability of the id within it, from its corpus count."""
-    order = np.argsort(-counts, kind="stable")
-    classes = np.empty(len(counts), np.int16)
-    classes[order[: OWN_CLASS - 1]] = np.arange(1, len(order[: OWN_CLASS - 1]) + 1)
-    # The rest fall into classes of about equal mass, from frequent to rare ids.
-    rest = order[OWN_CLASS - 1 :]
-    mass = np.cumsum(counts[rest] + 1.0)
-    if len(rest):
-        classes[rest] = OWN_CLASS + np.minimum((mass - 1) / mass[-1] * (CLASSES - OWN_CLASS), CLASSES - OWN_CLASS - 1).astype(np.int16)
-    within = counts + 1.0
-    return classes, np.log10(within / np.bincount(classes, within, CLASSES)[classes])
+def unflat(values: np.ndarray, like: Weights) -> Weights:
+    cuts = np.cumsum([w.size for w in like.values()])[:-1]
+    return {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(like.items(), np.split(values, cuts))}
 
 
-def windows_of(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows over texts that end at the following start: rows of classes and each row's text.
+def windows_of(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows over texts that end at the following start: rows of tokens and each row's text.
 
     Row r has the STRIDE tokens before its own and its own STRIDE; missing ones are -1. The
     targets of a row are its own tokens; the query for a token is the position before it.
@@ -67,86 +74,121 @@ def windows_of(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     nth = np.arange(len(text)) - np.repeat(np.cumsum(rows) - rows, rows)
     place = (nth * STRIDE)[:, None] + np.arange(-STRIDE - 1, STRIDE)[None, :]
     inside = (place >= 0) & (place < sizes[text][:, None])
-    at = np.minimum(starts[text][:, None] + np.maximum(place, 0), len(classes) - 1)
-    return np.where(inside, classes[at], np.where(place < 0, END, -1)), text
+    at = np.minimum(starts[text][:, None] + np.maximum(place, 0), len(tokens) - 1)
+    return np.where(inside, tokens[at], np.where(place < 0, END, -1)).astype(np.int32), text
 
 
-def _forward(w: Weights, rows: np.ndarray):
+def _attend(w: Weights, rows: np.ndarray):
     seen = np.maximum(rows[:, :-1], 0)
     x = w["embed"][seen]
     q, k, v = x[:, STRIDE:] @ w["query"], x @ w["key"], x @ w["value"]
-    scores = q @ k.transpose(0, 2, 1) + np.where(_HIDDEN, np.float32(-1e9), w["distance"][np.maximum(_BACK, 0)])
-    a = np.exp(scores - scores.max(axis=2, keepdims=True))
+    a = q @ k.transpose(0, 2, 1)
+    a += np.where(_HIDDEN, np.float32(-1e9), w["distance"][np.maximum(_BACK, 0)])
+    a -= a.max(axis=2, keepdims=True)
+    np.exp(a, out=a)
     a /= a.sum(axis=2, keepdims=True)
-    h = a @ v + x[:, STRIDE:]
-    return seen, x, q, k, v, a, h, h.reshape(-1, WIDTH) @ w["out"] + w["bias"]
+    return seen, x, q, k, v, a, a @ v + x[:, STRIDE:]
+
 
+def _targets(rows: np.ndarray, h: np.ndarray):
+    """Where a row has own tokens, those tokens, and what was seen before each, with a one for the bias."""
+    target = rows[:, STRIDE + 1 :]
+    real = target >= 0
+    own = h[real]
+    return real, target[real], np.hstack([own, np.ones((len(own), 1), np.float32)])
 
-def class_scores(w: Weights, rows: np.ndarray) -> np.ndarray:
-    """log10 probabilities of each row's own tokens (0 where there is none), by masked attention.
 
-    Queries and keys depend on the class alone, so their products are looked up in a table.
-    """
-    embed = w["embed"]
-    pair = np.exp(np.clip((embed @ w["query"]) @ (embed @ w["key"]).T, -40, 40)).ravel()
-    nearness = np.where(_HIDDEN, np.float32(0), np.exp(np.clip(w["distance"][np.maximum(_BACK, 0)], -40, 40)))
-    # A last column of ones carries the sum of the attention weights, then the bias.
-    one = np.ones((CLASSES, 1), np.float32)
-    value, own, out = np.hstack([embed @ w["value"], one]), np.hstack([embed, 0 * one]), np.vstack([w["out"], w["bias"]])
+def _first_step(target: np.ndarray) -> np.ndarray:
+    return np.where(target < OWN, target, OWN + (target - OWN) // GROUP)
+
+
+def _groups(target: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """The groups that `target` has tokens of, each with the places of these."""
+    rare = np.flatnonzero(target >= OWN)
+    group = (target[rare] - OWN) // GROUP
+    order = np.argsort(group, kind="stable")
+    rare, group = rare[order], group[order]
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    return [(int(group[s]), rare[s:e]) for s, e in zip(starts, [*starts[1:], len(group)])]
+
+
+def _exp(z: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turns logits into unscaled probabilities in place; their sums and the targets' log probabilities."""
+    z -= z.max(axis=1, keepdims=True)
+    hit = z[np.arange(len(z)), target]
+    np.exp(z, out=z)
+    total = z.sum(axis=1)
+    return total, hit - np.log(total)
+
+
+def token_scores(w: Weights, rows: np.ndarray) -> np.ndarray:
+    """log10 probabilities of each row's own tokens (0 where there is none)."""
     scores = np.zeros((len(rows), STRIDE), np.float32)
-    for start in range(0, len(rows), 256):
-        part = rows[start : start + 256]
-        seen, target = np.maximum(part[:, :-1], 0), part[:, STRIDE + 1 :]
-        a = pair[seen[:, STRIDE:, None] * CLASSES + seen[:, None, :]]
-        a *= nearness
-        h = a @ value.take(seen, axis=0)
-        h /= h[:, :, -1:]
-        h += own.take(seen[:, STRIDE:], axis=0)
-        z = h.reshape(-1, WIDTH + 1) @ out
-        hit = np.take_along_axis(z, np.maximum(target, 0).reshape(-1, 1), 1)[:, 0]
-        # Logits of these few small weights stay far below what overflows.
-        np.exp(z, out=z)
-        hit = (hit - np.log(z @ one[:, 0])).reshape(target.shape)
-        scores[start : start + 256] = np.where(target >= 0, hit / np.float32(np.log(10)), 0)
+    for start in range(0, len(rows), BATCH_WINDOWS):
+        part = rows[start : start + BATCH_WINDOWS]
+        real, target, h = _targets(part, _attend(w, part)[-1])
+        _, logs = _exp(h @ w["out"], _first_step(target))
+        for group, at in _groups(target):
+            logs[at] += _exp(h[at] @ w["members"][group], (target[at] - OWN) % GROUP)[1]
+        scores[start : start + BATCH_WINDOWS][real] = logs / np.float32(np.log(10))
     return scores
 
 
-def _gradients(w: Weights, rows: np.ndarray) -> Weights:
-    seen, x, q, k, v, a, h, z = _forward(w, rows)
-    target = rows[:, STRIDE + 1 :].reshape(-1)
-    p = np.exp(z - z.max(axis=1, keepdims=True))
-    p /= p.sum(axis=1, keepdims=True)
-    real = target >= 0
-    p[np.arange(len(p)), np.maximum(target, 0)] -= 1
-    p *= (real / max(1, real.sum())).astype(np.float32)[:, None]
-    dh = (p @ w["out"].T).reshape(h.shape)
+def _errors(z: np.ndarray, target: np.ndarray, n: int) -> np.ndarray:
+    """The gradient of the mean loss of `n` tokens by the logits, in their place."""
+    total, _ = _exp(z, target)
+    z /= total[:, None]
+    z[np.arange(len(z)), target] -= 1
+    z /= n
+    return z
+
+
+def _gradients(w: Weights, rows: np.ndarray) -> dict[str, tuple[slice | np.ndarray, np.ndarray]]:
+    """For each weight the part that these rows touch and its gradient."""
+    seen, x, q, k, v, a, h = _attend(w, rows)
+    real, target, own = _targets(rows, h)
+    p = _errors(own @ w["out"], _first_step(target), len(target))
+    out, down = own.T @ p, p @ w["out"][:-1].T
+    groups = _groups(target)
+    members = np.empty((len(groups), *w["members"].shape[1:]), np.float32)
+    for i, (group, at) in enumerate(groups):
+        p = _errors(own[at] @ w["members"][group], (target[at] - OWN) % GROUP, len(target))
+        members[i] = own[at].T @ p
+        down[at] += p @ w["members"][group][:-1].T
+    dh = np.zeros_like(h)
+    dh[real] = down
+
     da = dh @ v.transpose(0, 2, 1)
     ds = a * (da - (da * a).sum(axis=2, keepdims=True))
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
     dx = dk @ w["key"].T + dv @ w["value"].T
     dx[:, STRIDE:] += dq @ w["query"].T + dh
-    embed = np.zeros_like(w["embed"])
-    np.add.at(embed, seen, dx)
+    order = np.argsort(seen, axis=None, kind="stable")
+    tokens = seen.ravel()[order]
+    starts = np.flatnonzero(np.diff(tokens, prepend=-1))
+    embed = np.add.reduceat(dx.reshape(-1, WIDTH)[order], starts, axis=0)
     distance = np.bincount(np.maximum(_BACK, 0).ravel(), ds.sum(axis=0).ravel(), 2 * STRIDE)
     product = lambda left, right: np.tensordot(left, right, ((0, 1), (0, 1)))
+    every = slice(None)
     return {
-        "embed": embed, "query": product(x[:, STRIDE:], dq), "key": product(x, dk), "value": product(x, dv),
-        "distance": distance, "out": h.reshape(-1, WIDTH).T @ p, "bias": p.sum(axis=0),
+        "embed": (tokens[starts], embed), "query": (every, product(x[:, STRIDE:], dq)), "key": (every, product(x, dk)),
+        "value": (every, product(x, dv)), "distance": (every, distance), "out": (every, out),
+        "members": (np.array([g for g, _ in groups], int), members),
     }
 
 
 class Trainer:
-    """Adam over batches of windows, from given weights."""
+    """Adam over batches of windows, from given weights. What a batch doesn't touch stays as it is."""
 
     def __init__(self, weights: Weights, rate: float = 0.01):
         self.weights = {k: v.copy() for k, v in weights.items()}
         self.rate, self.steps = rate, 0
-        self.mean, self.square = ({k: np.zeros(s, np.float32) for k, s in SHAPES.items()} for _ in range(2))
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
 
     def learn(self, rows: np.ndarray) -> None:
         self.steps += 1
-        for k, g in _gradients(self.weights, rows).items():
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.01 * (g * g - self.square[k])
-            step = self.mean[k] / (1 - 0.9**self.steps) / (np.sqrt(self.square[k] / (1 - 0.99**self.steps)) + 1e-8)
-            self.weights[k] -= (self.rate * step).astype(np.float32)
+        for k, (at, g) in _gradients(self.weights, rows).items():
+            mean, square = 0.9 * self.mean[k][at] + 0.1 * g, 0.99 * self.square[k][at] + 0.01 * g * g
+            self.mean[k][at], self.square[k][at] = mean, square
+            step = mean / (1 - 0.9**self.steps) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+            self.weights[k][at] -= (self.rate * step).astype(np.float32)

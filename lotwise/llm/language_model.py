@@ -9,7 +9,7 @@ show how well the models do on unseen texts.
   are joined with the table of counts.
 - Subword frequencies come from the same table, so each distinct word is split once.
 - The attention model trains in the tasks, each on its share of the training texts, and the
-  weights are averaged, in `ROUNDS` rounds.
+  weights are averaged. All training texts pass through it in each of `ROUNDS` rounds.
 """
 
 from __future__ import annotations
@@ -28,11 +28,9 @@ from lotwise.session import materialize
 
 HEAD_WORDS = 1_000_000
 PIECE = 2 << 20
-# One in so many training documents trains the attention model in a round, and more of them
-# where that would give fewer than LEAST_DOCUMENTS.
-TRAIN_EVERY, LEAST_DOCUMENTS = 50, 2_000
 ROUNDS = 2
-BATCH_WINDOWS = 64
+# Weights travel between tasks in blocks of so many.
+WEIGHT_BLOCK = 4096
 
 
 def _distinct_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
@@ -73,35 +71,45 @@ def _token_rows(texts: list[bytes], ranks: bytes):
     return tokens, begin, hashes, place, at
 
 
-def _train(weights: attention.Weights, classes: np.ndarray, ranks: bytes):
-    """One row of weights for each task, with the number of batches behind them."""
+def _train(weights: attention.Weights, numbers: np.ndarray, ranks: bytes):
+    """The weights that each task learns, in blocks, with the number of batches behind them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = attention.Trainer(weights)
         for batch in batches:
             for piece in pieces(batch, "text"):
                 tokens, begin, *_ = _token_rows([t.lower() for t in texts_as_bytes(piece.column("text"))], ranks)
-                rows, _ = attention.windows_of(np.where(tokens < 0, attention.END, classes[tokens]), begin)
+                rows, _ = attention.windows_of(np.where(tokens < 0, attention.END, numbers[tokens]), begin)
                 rows = rows[np.random.default_rng(len(rows)).permutation(len(rows))]
-                for start in range(0, len(rows), BATCH_WINDOWS):
-                    trainer.learn(rows[start : start + BATCH_WINDOWS])
+                for start in range(0, len(rows), attention.BATCH_WINDOWS):
+                    trainer.learn(rows[start : start + attention.BATCH_WINDOWS])
         if trainer.steps:
-            values = attention.flat(trainer.weights).astype(np.float64)
-            columns = [np.arange(len(values)), values * trainer.steps, np.full(len(values), trainer.steps)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "value", "steps"])
+            values = attention.flat(trainer.weights)
+            blocks = [values[i : i + WEIGHT_BLOCK].tobytes() for i in range(0, len(values), WEIGHT_BLOCK)]
+            columns = [np.arange(len(blocks)), blocks, np.full(len(blocks), trainer.steps)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "weights", "steps"])
 
     return run
 
 
-def _fit(training: DataFrame, n: int, classes: np.ndarray, ranks: bytes) -> attention.Weights:
-    weights = attention.new_weights()
-    every = min(TRAIN_EVERY, max(1, n // LEAST_DOCUMENTS))
-    for turn in range(ROUNDS):
-        own = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == turn % every).select("text")
-        learned = own.mapInArrow(_train(weights, classes, ranks), "i bigint, value double, steps bigint")
-        rows = learned.groupBy("i").agg((F.sum("value") / F.sum("steps")).alias("value")).orderBy("i").collect()
-        if rows:
-            weights = attention.unflat(np.array([r["value"] for r in rows]))
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each block's weights by steps."""
+    sums: dict[int, tuple[np.ndarray, int]] = {}
+    for batch in batches:
+        for block, weights, steps in zip(*(batch.column(c).to_pylist() for c in ("block", "weights", "steps"))):
+            total, n = sums.get(block, (0.0, 0))
+            sums[block] = total + np.frombuffer(weights, np.float32).astype(np.float64) * steps, n + steps
+    if sums:
+        means = [(total / n).astype(np.float32).tobytes() for total, n in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.int64()), pa.array(means, pa.binary())], ["block", "weights"])
+
+
+def _fit(training: DataFrame, weights: attention.Weights, numbers: np.ndarray, ranks: bytes) -> attention.Weights:
+    for _ in range(ROUNDS):
+        learned = training.select("text").mapInArrow(_train(weights, numbers, ranks), "block bigint, weights binary, steps bigint")
+        blocks = learned.repartition("block").mapInArrow(_average, "block bigint, weights binary").collect()
+        if blocks:
+            weights = attention.unflat(np.frombuffer(b"".join(r.weights for r in sorted(blocks, key=lambda r: r.block)), np.float32), weights)
     return weights
 
 
@@ -110,14 +118,12 @@ SCORES = (
 )
 
 
-def _score(weights: attention.Weights, classes: np.ndarray, within: np.ndarray, head: tuple[np.ndarray, np.ndarray], ranks: bytes):
+def _score(weights: attention.Weights, numbers: np.ndarray, head: tuple[np.ndarray, np.ndarray], ranks: bytes):
     def work(piece: pa.RecordBatch) -> pa.RecordBatch:
         tokens, begin, hashes, place, at = _token_rows([t.lower() for t in texts_as_bytes(piece.column("text"))], ranks)
-        rows, text = attention.windows_of(np.where(tokens < 0, attention.END, classes[tokens]), begin)
+        rows, text = attention.windows_of(np.where(tokens < 0, attention.END, numbers[tokens]), begin)
         n = piece.num_rows
-        score = np.bincount(text, attention.class_scores(weights, rows).sum(axis=1, dtype=np.float64), n)
-        sums = np.concatenate(([0.0], np.cumsum(np.where(tokens < 0, 0.0, within[tokens]))))
-        score += sums[begin[1:]] - sums[begin[:-1]]
+        score = np.bincount(text, attention.token_scores(weights, rows).sum(axis=1, dtype=np.float64), n)
 
         known, logs = head
         nearest = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
@@ -162,15 +168,16 @@ def score_texts(docs: DataFrame, vocabulary: bytes | None = None) -> DataFrame:
     frequency = np.zeros(vocabulary_size(ranks))
     for i, n in counts.select(F.explode("ids").alias("i"), "n").groupBy("i").agg(F.sum("n")).toLocalIterator():
         frequency[i] = n
-    classes, within = attention.token_classes(frequency)
-    weights = _fit(training, ends, classes, ranks)
+    numbers = attention.token_numbers(frequency)
+    weights = attention.new_weights(np.concatenate(([ends], np.sort(frequency)[::-1])))
+    weights = _fit(training, weights, numbers, ranks)
 
     common = F.col("n") * HEAD_WORDS >= total
     frequent = counts.where(common).select("word", "n").toArrow()
     keys = frequent.column("word").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     head = keys[order], np.log10(frequent.column("n").to_numpy()[order] + 1.0)
-    scored = materialize(map_pieces(texts, _score(weights, classes, within, head, ranks), SCORES, size=PIECE))
+    scored = materialize(map_pieces(texts, _score(weights, numbers, head, ranks), SCORES, size=PIECE))
 
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts.where(~common).select("word", "n"), "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))

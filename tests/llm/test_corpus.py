@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from lotwise.llm import attention
+from lotwise.llm import attention, language_model
 from lotwise.llm.language_model import score_texts
 from lotwise.llm.mixing import BLOCK_WORDS, mix_documents, source_targets, taken_words
 from lotwise.llm.shards import shard_documents
@@ -87,20 +87,52 @@ def test_shards_are_even_and_keep_groups(spark):
 
 def test_attention_learns_and_scores_each_token_once():
     draw = np.random.default_rng(0)
-    # Each class is followed by the next but one, with some noise.
+    # Each token is followed by the next but one, with some noise.
     tokens = (np.arange(6000) * 2 % 100 + 5) * (draw.random(6000) < 0.9) + 3
     starts = np.array([0, 5, 5, 37, 6000])
     rows, text = attention.windows_of(tokens, starts)
     assert (np.bincount(text, (rows[:, attention.STRIDE + 1 :] >= 0).sum(axis=1), 4) == np.diff(starts)).all()
-    before = attention.class_scores(attention.new_weights(), rows).sum()
-    trainer = attention.Trainer(attention.new_weights())
+    new = attention.new_weights(np.ones(1000))
+    before = attention.token_scores(new, rows).sum()
+    trainer = attention.Trainer(new)
     for _ in range(40):
-        trainer.learn(rows[:300])
-    assert attention.class_scores(trainer.weights, rows[300:]).sum() > 0.5 * before * len(rows[300:]) / len(rows)
+        trainer.learn(rows[:150])
+    assert attention.token_scores(trainer.weights, rows[150:]).sum() > 0.5 * before * len(rows[150:]) / len(rows)
     # Scores are log probabilities: over all outcomes of one token they sum to one.
-    every = np.repeat(rows[50:51], attention.CLASSES, axis=0)
-    every[:, attention.STRIDE + 1] = np.arange(attention.CLASSES)
-    assert (10.0 ** attention.class_scores(trainer.weights, every)[:, 0]).sum() == pytest.approx(1, abs=1e-3)
+    every = np.repeat(rows[50:51], 1000, axis=0)
+    every[:, attention.STRIDE + 1] = np.arange(1000)
+    assert (10.0 ** attention.token_scores(trainer.weights, every)[:, 0]).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_context_tells_rare_tokens_apart():
+    # Two of the rarest tokens, equally frequent, each follow a token of their own.
+    draw = np.random.default_rng(1)
+    tokens = np.array([[700, 900], [701, 901]])[draw.integers(0, 2, 3000)].ravel()
+    rows, _ = attention.windows_of(tokens, np.array([0, len(tokens)]))
+    trainer = attention.Trainer(attention.new_weights(np.ones(1000)))
+    for _ in range(100):
+        trainer.learn(rows)
+    follows = attention.token_scores(trainer.weights, rows)[rows[:, attention.STRIDE + 1 :] >= 900]
+    assert 10 ** follows.mean() > 0.8
+
+
+def test_every_training_text_teaches_the_attention_model(spark, monkeypatch):
+    read, train = spark.sparkContext.accumulator(0), language_model._train
+
+    def counted(*arguments):
+        run = train(*arguments)
+
+        def count(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        return lambda batches: run(count(batches))
+
+    monkeypatch.setattr(language_model, "_train", counted)
+    score_texts(spark.createDataFrame([(i, f"text {i}", None, None, 0) for i in range(6000)], DOCS))
+    training = sum(zlib.crc32(str(i).encode()) % 7 != 2 for i in range(6000))
+    assert read.value == language_model.ROUNDS * training
 
 
 def test_text_scores(spark):
