@@ -1,10 +1,10 @@
 """Sharding by balanced label propagation: linked documents share a shard, shard sizes stay even.
 
 Documents start in shards by a hash. In each round every link group proposes the shard that
-most of its documents are in, and documents move there as far as the shard's quota admits
-them. A last step evens the row counts out exactly. It moves unlinked documents first, as
-nothing is cut by moving those. All of it works on narrow tables of ids, with aggregates and
-joins only.
+most of its documents are in, among those with room for the whole group, and settles there as
+far as the shard's quota admits it. Groups that weren't admitted propose again, until all are
+settled. A last step evens the row counts out exactly with unlinked documents, as nothing is
+cut by moving those. All of it works on narrow tables of ids, with aggregates and joins only.
 """
 
 from __future__ import annotations
@@ -15,35 +15,61 @@ from pyspark.sql import functions as F
 from lotwise.llm.running import running_total
 from lotwise.session import materialize
 
-# Admission to a shard is decided for this many groups of link keys at a time.
-ADMISSION_PARTS = 1024
+# Into so many parts rows or groups of one kind are dealt by a hash, to be numbered.
+PARTS = 16
 ROWS_PER_PART = 50_000
 
 
-def _uniform(*columns: str) -> Column:
-    """A pseudorandom number from 0 to below 1."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 20)) / float(1 << 20)
-
-
-def _propagate(state: DataFrame, links: DataFrame, capacity: float) -> DataFrame:
-    """One round: (row, shard, moved) for all rows of `state` (row, shard)."""
-    votes = links.join(state, "row").groupBy("key", "shard").agg(F.count("*").alias("n"))
-    best = votes.groupBy("key").agg(F.max(F.struct("n", (-F.col("shard")).alias("s"))).alias("best"))
-    wishes = links.join(best, "key").groupBy("row").agg(F.max(F.struct("best", "key")).alias("top")).select(
-        "row", (-F.col("top.best.s")).alias("wish"), F.pmod(F.xxhash64("top.key"), F.lit(ADMISSION_PARTS)).alias("part")
-    )
-    placed = state.join(wishes, "row", "left")
-    moving = F.col("wish") != F.col("shard")
-    staying = placed.where(F.col("wish") == F.col("shard")).groupBy(F.col("shard").alias("wish")).agg(F.count("*").alias("linked"))
-    wanted = placed.where(moving).groupBy("wish", "part").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("wish").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    room = F.lit(capacity) - F.coalesce("linked", F.lit(0)) - F.coalesce(F.sum("n").over(before), F.lit(0))
-    admitted = wanted.join(staying, "wish", "left").select("wish", "part", (room / F.col("n")).alias("share"))
-    # At most a row for each shard and part.
-    moved = placed.join(F.broadcast(admitted), ["wish", "part"], "left").withColumn(
-        "moved", F.coalesce(moving & (_uniform("row") < F.col("share")), F.lit(False))
+def _dealt(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(PARTS)).cast("int")
+
+
+def _quota(shards: int, rows: int) -> Column:
+    return F.lit(rows // shards) + (F.col("shard") < rows % shards).cast("int")
+
+
+def _every(state: DataFrame, shards: int) -> DataFrame:
+    return state.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
+
+
+def _shard_sized(links: DataFrame, most: int) -> DataFrame:
+    """`links` (row, key, n) as (row, key), with keys of more than `most` rows split into keys of `most` and a rest."""
+    large = running_total(links.where(F.col("n") > most), "key", _dealt("row"), ["row"], F.lit(1), "nth")
+    split = large.select("row", F.xxhash64("key", F.floor(F.col("nth") / most)).alias("key"))
+    return links.where(F.col("n") <= most).select("row", "key").unionByName(split)
+
+
+def _propagate(state: DataFrame, links: DataFrame, shards: int, rows: int) -> DataFrame:
+    """One round over the linked rows: `state` (row, shard, settled) with more of them settled."""
+    used = state.where("settled").groupBy("shard").agg(F.count("*").alias("used"))
+    rooms = _every(state, shards).join(used, "shard", "left").select("shard", (_quota(shards, rows) - F.coalesce("used", F.lit(0))).alias("room"))
+    rooms = rooms.where("room > 0")
+    votes = links.join(state, "row").groupBy("key", "shard").agg(F.count("*").alias("n"), F.count_if(~F.col("settled")).alias("open"))
+    # At most a row for each shard.
+    votes = votes.join(F.broadcast(rooms), "shard", "left").groupBy("key").agg(
+        F.sum("open").alias("size"), F.collect_list(F.struct("n", (-F.col("shard")).alias("s"), "room")).alias("votes")
+    ).where("size > 0")
+    groups = votes.crossJoin(F.broadcast(rooms.agg(F.sort_array(F.collect_list(F.struct("shard", "room"))).alias("rooms"))))
+    fits = lambda x: x["room"] >= F.col("size")
+    any_of = lambda found: F.get(found, F.pmod(F.xxhash64("key"), F.nullif(F.size(found), F.lit(0))).cast("int"))["shard"]
+    wish = F.coalesce(-F.array_max(F.filter("votes", fits))["s"], any_of(F.filter("rooms", fits)), any_of(F.col("rooms")))
+    groups = groups.select("key", "size", wish.alias("wish"))
+    # A row with several keys goes with its largest group.
+    asking = links.join(state.where("not settled").select("row"), "row").join(groups, "key").groupBy("row").agg(F.max(F.struct("size", "key", "wish")).alias("top"))
+    asking = materialize(asking.select("row", "top.key", "top.wish"))
+
+    # Larger groups come first, as smaller ones find room more easily.
+    units = asking.groupBy("key", "wish").agg(F.count("*").alias("n"), (-F.count("*")).alias("order"))
+    queue = running_total(units, "wish", PARTS * (64 - F.floor(F.log2("n"))).cast("int") + _dealt("key"), ["order", "key"], F.col("n"), "at")
+    # A group is cut only where it is the first to ask and no shard has room for all of it.
+    taken = F.when(F.col("at") + F.col("n") <= F.col("room"), F.col("n")).when(F.col("at") == 0, F.col("room"))
+    admitted = queue.join(F.broadcast(rooms.withColumnRenamed("shard", "wish")), "wish").select("key", "n", taken.alias("taken")).where("taken > 0")
+    moving = asking.join(admitted, "key")
+    cut = running_total(moving.where("taken < n"), "key", _dealt("row"), ["row"], F.lit(1), "nth").where("nth < taken")
+    moving = moving.where("taken = n").select("row", "wish").unionByName(cut.select("row", "wish"))
+    return state.join(moving, "row", "left").select(
+        "row", F.coalesce("wish", "shard").alias("shard"), (F.col("settled") | F.col("wish").isNotNull()).alias("settled")
     )
-    return moved.select("row", F.when(F.col("moved"), F.col("wish")).otherwise(F.col("shard")).alias("shard"), "moved")
 
 
 def _even_out(state: DataFrame, linked: DataFrame, shards: int, rows: int) -> DataFrame:
@@ -52,10 +78,8 @@ def _even_out(state: DataFrame, linked: DataFrame, shards: int, rows: int) -> Da
     keyed = state.join(linked, "row", "left")
     part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(parts))).otherwise(parts + F.pmod(F.xxhash64("row"), F.lit(parts)))
     placed = running_total(keyed, "shard", part.cast("int"), ["key", "row"], F.lit(1), "slot")
-    every = state.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-    quota = F.lit(rows // shards) + (F.col("shard") < rows % shards).cast("int")
-    sizes = every.join(state.groupBy("shard").agg(F.count("*").alias("n")), "shard", "left").select(
-        "shard", F.coalesce("n", F.lit(0)).alias("n"), quota.alias("quota")
+    sizes = _every(state, shards).join(state.groupBy("shard").agg(F.count("*").alias("n")), "shard", "left").select(
+        "shard", F.coalesce("n", F.lit(0)).alias("n"), _quota(shards, rows).alias("quota")
     )
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     earlier = lambda c: F.coalesce(F.sum(F.greatest(c, F.lit(0))).over(before), F.lit(0))
@@ -72,25 +96,25 @@ def _even_out(state: DataFrame, linked: DataFrame, shards: int, rows: int) -> Da
     )
 
 
-def assign_shards(rows: DataFrame, links: DataFrame, shards: int = 40, rounds: int = 4) -> DataFrame:
+def assign_shards(rows: DataFrame, links: DataFrame, shards: int = 40) -> DataFrame:
     """(row, shard, slot) for each row of `rows` (row), which `links` (row, key) ties into groups.
 
     `row` is unique and not null. Rows with a common key are linked; a row may have several
     keys or none, and links without a key are ignored. Shards count from 0, their row counts
-    are at most one apart, and slots count from 0 in each. A group larger than a shard fills
-    as few others as have room. An empty table gives an empty result.
+    are at most one apart, and slots count from 0 in each. A group is cut only if it is larger
+    than a shard or no shard has room for all of it. An empty table gives an empty result.
     """
     links = links.where("key is not null").select("row", "key").distinct()
     shared = links.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    links = materialize(links.join(shared.select("key"), "key"))
-    state = materialize(rows.select("row", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")))
-    n = state.count()
-    for _ in range(rounds):
-        moved = materialize(_propagate(state, links, n / shards))
-        state = moved.select("row", "shard")
-        if not moved.where("moved").take(1):
-            break
-    return _even_out(state, links.groupBy("row").agg(F.min("key").alias("key")), shards, n)
+    first = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")
+    n = rows.count()
+    links = materialize(_shard_sized(links.join(shared, "key"), max(1, n // shards)))
+    state = materialize(links.select("row").distinct().select("row", first, F.lit(False).alias("settled")))
+    while state.where("not settled").take(1):
+        state = materialize(_propagate(state, links, shards, n))
+    settled = state.select("row", F.col("shard").alias("own"))
+    placed = materialize(rows.select("row", first).join(settled, "row", "left").select("row", F.coalesce("own", "shard").alias("shard")))
+    return _even_out(placed, links.groupBy("row").agg(F.min("key").alias("key")), shards, n)
 
 
 def measured(docs: DataFrame) -> DataFrame:

@@ -85,6 +85,17 @@ def test_shards_are_even_and_keep_groups(spark):
     assert shard_documents(same.limit(0), 4).count() == 0
 
 
+def test_groups_find_shards_with_room(spark):
+    # A third of the rows is one group; others of less than half a shard each are many.
+    texts = ["large"] * 2000 + [f"text {i % 40}" for i in range(40 * 60)] + [f"own {i}" for i in range(1600)]
+    got = shard_documents(spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], DOCS), 40).collect()
+    shards = defaultdict(set)
+    for r in got:
+        shards[texts[r.doc_id]].add(r.shard)
+    assert len(shards["large"]) == 14 and all(len(shards[f"text {i}"]) == 1 for i in range(40))
+    assert set(Counter(r.shard for r in got).values()) == {150}
+
+
 def test_attention_learns_and_scores_each_token_once():
     draw = np.random.default_rng(0)
     # Each token is followed by the next but one, with some noise.
