@@ -2,7 +2,9 @@
 
 Each text gives two histograms in one pass: shares of character classes, and shares of common
 function words among its words. The corpus itself supplies the references: the mean
-histograms of each language's documents, aggregated over all of them. A text whose
+histograms of each language's documents, over all that pass the repetition and length limits.
+A label with few documents gives no reference, as odd texts under a label of their own would
+then be measured by themselves. A text whose
 Jensen-Shannon distance to the nearest reference is too large is rejected. Histograms of few
 words are noisy, so texts below a minimum length are judged by the length rule alone.
 """
@@ -44,6 +46,8 @@ FEATURES = (
 # Largest Jensen-Shannon distance (base 2, from 0 to 1) of ordinary text to its reference.
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.45
+# Fewest documents from which a language's usual text is learned.
+MIN_DOCUMENTS = 20
 
 
 def _repeated(words: np.ndarray) -> int:
@@ -93,14 +97,19 @@ def _features(piece: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("lang"), *counts, *shares], names)
 
 
-def _references(features: DataFrame, min_words: int) -> DataFrame:
-    """One row: the mean histograms of each language, as arrays `character_refs` and `word_refs`."""
+def _references(passed: DataFrame, min_documents: int) -> DataFrame:
+    """One row: the mean histograms of each language, as arrays `character_refs` and `word_refs`.
+
+    Documents without a language give a reference only if no language has enough documents.
+    """
     means = [
         F.array(*[F.avg(F.col(c)[i]) for i in range(n)]).alias(c)
         for c, n in (("characters", CHARACTER_CLASSES), ("words", len(COMMON_WORDS) + 1))
     ]
-    by_language = features.where(F.col("n_words") >= min_words).groupBy("lang").agg(*means)
-    return by_language.agg(F.collect_list("characters").alias("character_refs"), F.collect_list("words").alias("word_refs"))
+    by_language = passed.groupBy("lang").agg(F.count("*").alias("n"), *means).where(F.col("n") >= min_documents)
+    named = lambda c: F.collect_list(F.when(F.col("lang").isNotNull(), F.col(c)))
+    refs = lambda c: F.when(F.count("lang") > 0, named(c)).otherwise(F.collect_list(c))
+    return by_language.agg(refs("characters").alias("character_refs"), refs("words").alias("word_refs"))
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -116,21 +125,23 @@ def quality(
     max_repeat_percent: int = 50,
     max_character_distance: float = MAX_CHARACTER_DISTANCE,
     max_word_distance: float = MAX_WORD_DISTANCE,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """Counts, distances and verdict for each row of `docs` (doc_id, text, lang).
 
     base_failed: fewer than `min_words` words, or more than `max_repeat_percent` of them in
     repeated three-word windows. kept: not base_failed, and both distances within limits.
     The nearest reference counts, whatever language the row names, so a missing or wrong
-    `lang` rejects nothing. Null and empty texts have no words and fail; repeated rows are
+    `lang` rejects nothing. A language needs `min_documents` that are not base_failed to give a
+    reference; without any reference the distances are null and reject nothing. Null and empty texts have no words and fail; repeated rows are
     each judged; an empty table gives an empty result. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
     features = materialize(map_pieces(texts, _features, FEATURES))
-    # One row of a few hundred numbers for each language.
-    judged = features.crossJoin(F.broadcast(_references(features, min_words)))
     nearest = lambda refs, own: F.array_min(F.transform(refs, lambda r: _distance(r, F.col(own))))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    # One row of a few hundred numbers for each language.
+    judged = features.crossJoin(F.broadcast(_references(features.where(~failed), min_documents)))
     usual = (F.col("character_distance") <= max_character_distance) & (F.col("word_distance") <= max_word_distance)
     return (
         judged.withColumn("character_distance", nearest("character_refs", "characters"))
