@@ -21,9 +21,19 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.batches import map_pieces
 
-# Comments, elements whose content is no text, declarations and tags; quoted values may hold '>'.
+_COMMENT = r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+# Elements whose content is no text. Without an end tag the first ones last to the end of the page;
+# of the others only the tag is passed over then.
+_HIDDEN = "|".join(
+    [rf"<{tag}\b[^>]*>.*?(?:</{tag}\s*>|\Z)" for tag in ("script", "style", "textarea")]
+    + [r"<svg\b[^>]*/>"]
+    + [rf"<{tag}\b[^>]*>.*?</{tag}\s*>" for tag in ("noscript", "template", "title", "svg", "iframe", "object")]
+)
+# The head ends at the first thing that can't stand in it, as its end tag may be left out.
+_HEAD = rf"<head\b[^>]*>(?:\s++|{_COMMENT}|{_HIDDEN}|</?(?:meta|link|base)\b[^>]*>)*+(?:</head\s*>)?"
+# Comments, declarations, what is hidden, and tags; quoted values may hold '>'.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|object|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    rf"{_COMMENT}|{_HEAD}|{_HIDDEN}"
     r"""|<(/?)([a-z][a-z0-9-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][a-z0-9-]*)([^>]*)>""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -97,8 +107,8 @@ def page_blocks(html: str) -> list[Block]:
         if m.start() > last:
             parts.append(html[last : m.start()])
         last = m.end()
-        tag = (m[3] or m[6] or "").lower()
-        closing = bool(m[2] or m[5])
+        tag = (m[2] or m[5] or "").lower()
+        closing = bool(m[1] or m[4])
         if tag == "br":
             parts.append(" ")
         elif tag == "a":
@@ -119,7 +129,7 @@ def page_blocks(html: str) -> list[Block]:
             if tag not in EMPTY_TAGS:
                 elements += 1
                 top = stack[-1]
-                odds = top.log_odds + _element_odds(tag, m[4] or m[7] or "", top.in_article)
+                odds = top.log_odds + _element_odds(tag, m[3] or m[6] or "", top.in_article)
                 stack.append(_Element(tag, elements, odds, top.in_article or tag in ("article", "main")))
     parts.append(html[last:])
     flush()
