@@ -22,15 +22,31 @@ _HREF = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
 _TARGET = r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
+def _without_dots(path: Column) -> Column:
+    """`path`, which starts with '/', with its steps '.' and '..' taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/", -1)
+    up = lambda taken: F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1)))
+    take = lambda taken, x: F.when(x == ".", taken).when(x == "..", up(taken)).otherwise(F.concat(taken, F.array(x)))
+    return F.array_join(F.aggregate(steps, F.array().cast("array<string>"), take), "/")
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, target) for each canonical link and page redirect in `pages` (url, html)."""
-    found = [F.regexp_extract(F.regexp_extract("html", tag, 0), to, 1) for tag, to in ((_CANONICAL, _HREF), (_REFRESH, _TARGET))]
-    links = pages.where("url is not null and html is not null").select("url", F.explode(F.array(*found)).alias("to")).where("to != ''")
-    scheme = F.substring_index("url", "://", 1)
+    """(url, target) for each canonical link and page redirect in `pages` (url, html).
+
+    Relative targets are resolved against the page's address.
+    """
+    every = lambda tag, to: F.transform(F.regexp_extract_all("html", F.lit(tag), F.lit(0)), lambda x: F.regexp_extract(x, to, 1))
+    found = every(_CANONICAL, _HREF), every(_REFRESH, _TARGET)
+    links = pages.where("contains(url, '://') and html is not null").select("url", F.explode(F.concat(*found)).alias("to")).where("to != ''")
+    scheme, path = F.substring_index("url", "://", 1), path_of(F.col("url"))
+    site = F.concat(scheme, F.lit("://"), host_of(F.col("url")))
+    own, rest = F.regexp_extract("to", r"^[^?#]*", 0), F.regexp_extract("to", r"[?#].*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"^/(.*/)?", 1))
     target = (
-        F.when(F.col("to").contains("://"), F.col("to"))
+        F.when(F.col("to").rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(F.col("to").contains("://"), F.col("to")))
         .when(F.col("to").startswith("//"), F.concat(scheme, F.lit(":"), "to"))
-        .when(F.col("to").startswith("/"), F.concat(scheme, F.lit("://"), host_of(F.col("url")), "to"))
+        .when(own == "", F.concat(site, path, rest))
+        .otherwise(F.concat(site, _without_dots(F.when(own.startswith("/"), own).otherwise(F.concat(folder, own))), rest))
     )
     return links.select("url", target.alias("target")).where("target is not null").distinct()
 
