@@ -12,9 +12,12 @@ from lotwise.llm.near_duplicates import near_duplicates
 from lotwise.llm.page_text import extract_pages
 from lotwise.llm.personal_data import KINDS, find_personal_data, spans_as_text
 from lotwise.llm.quality import quality
+from lotwise.llm.resampling import resample
 from lotwise.llm.shards import shard_documents
 from lotwise.llm.site_lines import site_lines_of_pages
+from lotwise.llm.toxicity import score_toxicity
 from lotwise.llm.url_filter import judge_urls, page_links
+from lotwise.llm.vector_codes import compress_vectors, with_label_error
 from lotwise.session import read_table
 
 URL_RULES = [
@@ -91,3 +94,21 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every usable vector, its error and that of its label, and a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, folder, "embeddings"), scale=4096, parts=8, entries=16, rounds=6)
+    digest = F.sha2(F.lit(",".join(map(str, books.ravel().tolist()))), 256)
+    return with_label_error(coded).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the quarter of them drawn by it."""
+    drawn = resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), buckets=10_000, percent=25, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
