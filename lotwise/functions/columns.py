@@ -73,8 +73,10 @@ def csv_fields(line: Column) -> Column:
 
 
 def whole_days(start: Column, end: Column) -> Column:
-    """Whole 24-hour periods from `start` to `end` (negative when `end` is earlier)."""
-    return F.timestamp_diff("DAY", start, end)
+    """24-hour periods from `start` to `end`, rounded down: an hour back is -1."""
+    day = F.lit(86_400_000_000).cast("bigint")
+    passed = F.timestamp_diff("MICROSECOND", start, end)
+    return ((passed - F.pmod(passed, day)) / day).cast("bigint")
 
 
 def exact_sum(value: Column) -> Column:

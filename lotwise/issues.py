@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISSUE_COLUMNS = ("source", "ref", "code", "severity", "account_id", "instrument_id")
+# Written issues also have `detail`: what exactly was wrong, where the code leaves that open.
 
 
 def issue_rows(
@@ -18,6 +19,7 @@ def issue_rows(
     severity: str,
     account_id: Column | str | None = "account_id",
     instrument_id: Column | str | None = None,
+    detail: Column | None = None,
 ) -> DataFrame:
     """Project `df` to issue rows."""
 
@@ -34,6 +36,7 @@ def issue_rows(
         F.lit(severity).alias("severity"),
         col(account_id).cast("string").alias("account_id"),
         col(instrument_id).cast("string").alias("instrument_id"),
+        col(detail).cast("string").alias("detail"),
     )
 
 

@@ -82,14 +82,15 @@ def strategy_failures(resolved: DataFrame) -> DataFrame:
 
 
 def failing_histories(ledger: DataFrame, schedule: DataFrame, scenarios: list[str]) -> DataFrame:
-    """(scenario, history) pairs with a sale whose strategy is in error.
+    """(scenario, history) pairs with a sale whose strategy is in error, and the year of the first as `since`.
 
     Decided on the distinct sale years of each history, so the ledger is reduced by a
     partial aggregate before anything is shuffled.
     """
     years = ledger.filter(F.col("quantity") < 0).select(*HISTORY, F.year("ts").alias("_year")).distinct()
     years = years.withColumn("scenario", F.explode(F.array(*[F.lit(s) for s in scenarios])))
-    return _with_year_strategy(years, schedule).filter(F.col("_error")).select("scenario", *HISTORY).distinct()
+    failing = _with_year_strategy(years, schedule).filter(F.col("_error"))
+    return failing.groupBy("scenario", *HISTORY).agg(F.min("_year").alias("since"))
 
 
 def strategy_issues(resolved: DataFrame, ref: str) -> DataFrame:
@@ -113,6 +114,8 @@ def replay(
     the excess) or 'discard' (every eligible lot is used up and lost, the whole sale goes
     short). An optional boolean `hold` column, true on every row of a history, keeps that
     history unmatched: each sale is reported unmatched and every trade stays open.
+    An optional boolean `opening` column marks lots and shorts carried over from an earlier replay
+    (see `operators.closing`); they come first in `seq`.
     `average` keeps each history's average cost, which break-even valuation needs.
     `tiers` are the price tiers of the cost-aware strategies, in the form of `replay.TIERS`.
     With `compare_year` the result has only the matches and unmatched sales of that year, under
@@ -135,7 +138,7 @@ def replay(
     # them down to a few large ones.
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    cols = [*REPLAY_INPUT, *(["hold"] if "hold" in df.columns else [])]
+    cols = [*REPLAY_INPUT, *(c for c in ("hold", "opening") if c in df.columns)]
     ordered = (
         df.select(*cols)
         .repartition(parts, *keys)
@@ -179,9 +182,9 @@ def break_even_prices(replayed: DataFrame) -> DataFrame:
 
 
 def bep_failures(replayed: DataFrame) -> DataFrame:
-    """Histories whose moving average cost divided by zero, with the failing row."""
+    """Histories whose moving average cost divided by zero, with the failing row's seq and time."""
     keys = ["scenario", *HISTORY]
-    return replayed.filter(F.col("kind") == "bep_fail").select(*keys, "seq")
+    return replayed.filter(F.col("kind") == "bep_fail").select(*keys, "seq", "ts")
 
 
 def buy_fee_attribution(replayed: DataFrame) -> DataFrame:

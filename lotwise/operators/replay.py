@@ -12,6 +12,9 @@ The replay emits one frame with a `kind` column:
   'open'      one row per buy or sale with quantity still open at the end;
   'bep'       one row per ledger row with the moving average cost (when asked for);
   'bep_fail'  one row per history whose average cost divided by zero.
+A history may also start from lots and shorts carried over from an earlier replay: rows with
+`opening` true, first in order, which are taken in as they are. A buy whose fee an earlier match
+has used comes without a fee.
 Valuation, tax rules and totals stay in Catalyst.
 
 This module imports nothing from the rest of the package, so its functions can be
@@ -20,6 +23,7 @@ shipped to Python workers by value.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import deque
 from copy import copy
 from datetime import date
@@ -81,20 +85,135 @@ class _Row:
         self.currency, self.fee, self.fee_currency = currency, fee, fee_currency
         self.mult, self.ratio, self.strategy = mult, ratio, strategy
         self.remaining = qty if qty > 0 else -qty
-        self.fee_free = True
+        self.fee_free = fee is not None
         self.bep = None
         self.matches = 0
         self.matched = False
 
 
-def _better(tiers, choice, cand):
-    """True when the older lot `cand` should replace the current `choice` under a strategy's tiers."""
-    direction, near, mid, far = tiers
-    gap = abs(choice.ts - cand.ts) // DAY_US
-    p, c = cand.price, choice.price
-    if direction == "above":
-        return (gap < 20 and p > _CTX.multiply(c, near)) or (gap < 75 and p > _CTX.multiply(c, mid)) or p > _CTX.multiply(c, far)
-    return (gap < 20 and p < _CTX.multiply(c, near)) or (gap < 75 and p < _CTX.multiply(c, mid)) or p < _CTX.multiply(c, far)
+class _PriceTree:
+    """Finds the newest lot before a place whose price passes a limit, in logarithmic steps.
+
+    Every node has the best price of the places below it. Prices are whole millionths, turned
+    negative where a cheaper lot is better, so the best is always the highest.
+    """
+
+    NONE = float("-inf")
+
+    def __init__(self, sign, lots):
+        self.sign = sign
+        # One place more than needed, so a search can start behind the last lot.
+        self.size = 1 << max(4, (2 * len(lots)).bit_length())
+        self.best = [self.NONE] * (2 * self.size)
+        self.best[self.size : self.size + len(lots)] = [self.NONE if lot is None else self.price(lot) for lot in lots]
+        for i in range(self.size - 1, 0, -1):
+            self.best[i] = max(self.best[2 * i], self.best[2 * i + 1])
+
+    def price(self, lot):
+        return self.sign * int(lot.price.scaleb(6, _CTX))
+
+    def put(self, place, lot):
+        i = place + self.size
+        self.best[i] = self.NONE if lot is None else self.price(lot)
+        while i > 1:
+            i >>= 1
+            best = max(self.best[2 * i], self.best[2 * i + 1])
+            if self.best[i] == best:
+                break
+            self.best[i] = best
+
+    def newest(self, before, limit):
+        """The last place under `before` with a price above `limit`, or -1."""
+        i = before + self.size
+        while True:
+            while not i & 1:
+                i >>= 1
+            if i == 1:
+                return -1
+            i -= 1
+            if self.best[i] > limit:
+                while i < self.size:
+                    i = 2 * i + 1
+                    if not self.best[i] > limit:
+                        i -= 1
+                return i - self.size
+
+
+class _Lots:
+    """Open lots in order of time. Used-up ones leave an empty place until the next clean-up."""
+
+    def __init__(self, rows=()):
+        self.rows = list(rows)
+        self.times = [row.ts for row in self.rows]
+        self.used = 0
+        self.head = 0
+        self.trees = {}
+
+    def __iter__(self):
+        return (row for row in self.rows if row is not None)
+
+    def add(self, row):
+        if self.used > 8 and self.used * 2 > len(self.rows):
+            self.__init__(self)
+        self.rows.append(row)
+        self.times.append(row.ts)
+        for sign, tree in list(self.trees.items()):
+            if len(self.rows) < tree.size:
+                tree.put(len(self.rows) - 1, row)
+            else:
+                del self.trees[sign]
+
+    def drop(self, place):
+        self.rows[place] = None
+        self.used += 1
+        for tree in self.trees.values():
+            tree.put(place, None)
+        while self.rows and self.rows[-1] is None:
+            self.rows.pop()
+            self.times.pop()
+            self.used -= 1
+        self.head = min(self.head, len(self.rows))
+
+    def oldest(self, ts):
+        """The place of the oldest lot, if it is from before `ts`."""
+        while self.head < len(self.rows) and self.rows[self.head] is None:
+            self.head += 1
+        return self.head if self.head < len(self.rows) and self.times[self.head] < ts else None
+
+    def newest(self, ts):
+        """The place of the newest lot from before `ts`."""
+        place = len(self.rows) - 1
+        if place >= 0 and self.times[place] >= ts:
+            place = bisect_left(self.times, ts) - 1
+        while place >= 0 and self.rows[place] is None:
+            place -= 1
+        return place if place >= 0 else None
+
+    def by_price(self, ts, tiers):
+        """The lot that a walk from the newest to older ones ends at.
+
+        The walk moves to an older lot when its price passes the current one's times a factor,
+        which depends on the days between them. So the next stop is the newest older lot past a
+        tier's limit, unless it lies too far back for that tier; older ones lie further still.
+        """
+        place = self.newest(ts)
+        if place is None:
+            return None
+        direction, *factors = tiers
+        sign = 1 if direction == "above" else -1
+        if sign not in self.trees:
+            self.trees[sign] = _PriceTree(sign, self.rows)
+        tree = self.trees[sign]
+        while True:
+            price, older = tree.best[place + tree.size], -1
+            for days, factor in zip((20, 75, None), factors):
+                above, below = factor.as_integer_ratio()
+                found = tree.newest(place, price * above // below)
+                if found > older and (days is None or self.times[place] - self.times[found] < days * DAY_US):
+                    older = found
+            if older < 0:
+                return place
+            place = older
 
 
 class _History:
@@ -107,9 +226,7 @@ class _History:
         self.oversell = oversell
         # A held history is not matched: its sales stay unmatched and every trade open.
         self.hold = hold
-        # Open lots in order; those before `head` are used up and not yet cut off.
-        self.lots = []
-        self.head = 0
+        self.lots = _Lots()
         self.shorts = deque()
         self.q = 0
         self.c = Decimal(0)
@@ -123,51 +240,37 @@ class _History:
             self.c = _CTX.add(self.c, _CTX.multiply(Decimal(row.qty), row.price))
             self.q += row.qty
             if self.q == 0:
-                self.bep_failed_at = row.seq
+                self.bep_failed_at = row
                 return
             row.bep = _CTX.divide(self.c, Decimal(self.q))
         else:
             if self.q == 0:
-                self.bep_failed_at = row.seq
+                self.bep_failed_at = row
                 return
             row.bep = _CTX.divide(self.c, Decimal(self.q))
             self.c = _CTX.add(self.c, _CTX.multiply(Decimal(row.qty), row.bep))
             self.q += row.qty
 
     # --- lot choice ---------------------------------------------------------------------
-    def _eligible_newest_first(self, sale):
-        """Places of the open lots bought before the sale."""
-        for i in range(len(self.lots) - 1, self.head - 1, -1):
-            if self.lots[i].ts < sale.ts:
-                yield i
-
     def _pick(self, sale, strategy):
         if strategy == "fifo":
-            oldest = self.head < len(self.lots) and self.lots[self.head].ts < sale.ts
-            return self.head if oldest else None
+            return self.lots.oldest(sale.ts)
         if strategy == "lifo":
-            return next(self._eligible_newest_first(sale), None)
-        choice = None
-        for i in self._eligible_newest_first(sale):
-            if choice is None or _better(self.tiers[strategy], self.lots[choice], self.lots[i]):
-                choice = i
-        return choice
-
-    def _drop(self, i):
-        """Forget the used-up lot at place `i`."""
-        if i > self.head:
-            del self.lots[i]
-            return
-        self.lots[i] = None
-        self.head += 1
-        if self.head * 2 > len(self.lots):
-            del self.lots[:self.head]
-            self.head = 0
+            return self.lots.newest(sale.ts)
+        return self.lots.by_price(sale.ts, self.tiers[strategy])
 
     # --- events -------------------------------------------------------------------------
+    def open(self, row):
+        """Take in a lot or short carried over."""
+        if row.qty >= 0:
+            self.lots.add(row)
+        else:
+            row.matched = True
+            self.shorts.append(row)
+
     def buy(self, row, out):
         if self.hold:
-            self.lots.append(row)
+            self.lots.add(row)
             return
         if self.average:
             self._average(row)
@@ -182,7 +285,7 @@ class _History:
             if short.remaining == 0:
                 self.shorts.popleft()
         if row.remaining > 0:
-            self.lots.append(row)
+            self.lots.add(row)
 
     def sell(self, row, out):
         if self.hold:
@@ -192,17 +295,16 @@ class _History:
             self._average(row)
         need = row.remaining
         if self.oversell == "discard":
-            held = sum(self.lots[i].remaining for i in self._eligible_newest_first(row))
+            held = sum(lot.remaining for lot in self.lots if lot.ts < row.ts)
             if held < need:
-                self.lots = [lot for lot in self.lots[self.head:] if lot.ts >= row.ts]
-                self.head = 0
+                self.lots = _Lots(lot for lot in self.lots if lot.ts >= row.ts)
                 self.shorts.append(row)
                 return
         while need > 0:
             place = self._pick(row, row.strategy)
             if place is None:
                 break
-            lot = self.lots[place]
+            lot = self.lots.rows[place]
             qty = min(need, lot.remaining)
             row.matches += 1
             row.matched = True
@@ -210,7 +312,7 @@ class _History:
             lot.remaining -= qty
             need -= qty
             if lot.remaining == 0:
-                self._drop(place)
+                self.lots.drop(place)
         row.remaining = need
         if need > 0:
             self.shorts.append(row)
@@ -225,13 +327,12 @@ class _History:
         """An independent copy of the current state for another scenario."""
         other = copy(self)
         other.key = (scenario, *self.key[1:])
-        other.lots = [copy(lot) for lot in self.lots[self.head:]]
-        other.head = 0
+        other.lots = _Lots(copy(lot) for lot in self.lots)
         other.shorts = deque(copy(short) for short in self.shorts)
         return other
 
     def finish(self, out):
-        for lot in self.lots[self.head:]:
+        for lot in self.lots:
             if lot.remaining > 0:
                 out.open(self, lot, "long", lot.remaining)
         for short in self.shorts:
@@ -330,7 +431,7 @@ class _Output:
         self.n += 1
 
     def bep_fail(self, hist):
-        self.rows.append((*hist.key, "bep_fail", *_NO_MATCH, hist.bep_failed_at, None, None, None, None, None))
+        self.rows.append((*hist.key, "bep_fail", *_NO_MATCH, hist.bep_failed_at.seq, None, hist.bep_failed_at.ts, None, None, None))
         self.n += 1
 
     def take(self):
@@ -378,6 +479,7 @@ def replay_batches(batches, oversell="match", want_bep=False, average=True, tier
         ts = cols["ts"].cast(pa.int64()).to_pylist()
         scen, acc, ins = (cols[c].to_pylist() for c in ("scenario", "account_id", "instrument_id"))
         hold = batch.column("hold").to_pylist() if "hold" in batch.schema.names else [False] * batch.num_rows
+        opening = batch.column("opening").to_pylist() if "opening" in batch.schema.names else [False] * batch.num_rows
         seq, qty, price = (cols[c].to_pylist() for c in ("seq", "quantity", "price"))
         cur, fee, feec = (cols[c].to_pylist() for c in ("currency", "fee", "fee_currency"))
         mult, ratio, strat = (cols[c].to_pylist() for c in ("multiplier", "split_ratio", "strategy"))
@@ -390,6 +492,9 @@ def replay_batches(batches, oversell="match", want_bep=False, average=True, tier
                 if compare is not None:
                     hist = _Comparison(hist, _year_start(compare[0]), _year_start(compare[0] + 1), compare[1])
             row = _Row(seq[i], ts[i], qty[i], price[i], cur[i], fee[i], feec[i], mult[i], ratio[i], strat[i])
+            if opening[i]:
+                hist.open(row)
+                continue
             hist.add(row, out)
             if want_bep:
                 out.bep_row(hist, row, hist.bep_failed_at is not None)

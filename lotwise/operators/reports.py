@@ -57,8 +57,8 @@ def instrument_results(
 ) -> DataFrame:
     """One row per (scenario, history, tax year in `years`) with a trade in that year.
 
-    status is 'ERROR' when the history failed a check (`history_errors`: scenario and
-    history) or the year needs a missing rate (`year_errors`: scenario, history, year);
+    status is 'ERROR' when the history failed a check (`history_errors`: scenario, history
+    and the first year that it counts for) or the year needs a missing rate (`year_errors`: scenario, history, year);
     else 'OK' when the history has a sale in any year up to the tax year; else 'No sales'.
     Amounts come from `totals` and are 0 when absent or on ERROR.
     """
@@ -72,7 +72,7 @@ def instrument_results(
     )
     rows = per_year.join(stats, list(HISTORY))
     rows = rows.withColumn("scenario", F.explode(F.array(*[F.lit(s) for s in (scenarios or [""])])))
-    he = history_errors.select("scenario", *HISTORY).distinct().withColumn("_history_error", F.lit(True))
+    he = history_errors.groupBy("scenario", *HISTORY).agg(F.min("since").alias("_since"))
     ye = year_errors.select("scenario", *HISTORY, "tax_year").distinct().withColumn("_year_error", F.lit(True))
     keys = ["scenario", *HISTORY, "tax_year"]
     joined = (
@@ -80,7 +80,7 @@ def instrument_results(
         .join(ye, keys, "left")
         .join(totals.select(*keys, "income", "cost", "profit", "fees"), keys, "left")
     )
-    error = F.coalesce("_history_error", F.lit(False)) | F.coalesce("_year_error", F.lit(False))
+    error = F.coalesce(F.col("_since") <= F.col("tax_year"), F.lit(False)) | F.coalesce("_year_error", F.lit(False))
     status = (
         F.when(error, F.lit("ERROR"))
         .when(F.col("first_sale_year") <= F.col("tax_year"), F.lit("OK"))
@@ -125,7 +125,7 @@ def tax_summary(results: DataFrame, tax_rate: str = "0.15") -> DataFrame:
         profit.cast(AMOUNT2).alias("profit"),
         after.cast(AMOUNT2).alias("profit_after_fees"),
         "errors",
-        F.bround(after * F.lit(tax_rate).cast("decimal(4,2)"), 2).cast(AMOUNT2).alias("tax"),
+        F.bround(after * F.lit(tax_rate).cast("decimal(6,4)"), 2).cast(AMOUNT2).alias("tax"),
     )
 
 

@@ -113,24 +113,26 @@ def split_adjust(ledger: DataFrame, applicable: DataFrame, failed: DataFrame | N
     """Trades restated for later splits; histories with a fractional step are left out.
 
     The result has the ledger's columns with quantity and price restated, plus
-    `split_ratio`. `failed` may give the histories to leave out when they are already
-    known (a small written table is then broadcast after a size check); otherwise they
-    are found here.
+    `split_ratio`. `failed` may give the histories to leave out, each from its year `since`
+    on, when they are already known (a small written table is then broadcast after a size
+    check); otherwise they are found here and left out as a whole.
     """
     r = _restate(ledger, applicable)
     if failed is None:
         bad = r.groupBy(*HISTORY).agg(F.max(F.col("fail_step").isNotNull()).alias("failed"))
         ok = r.join(bad.filter(~F.col("failed")).select(*HISTORY), list(HISTORY), "left_semi")
     else:
-        ok = r.join(dimension(failed.select(*HISTORY)), list(HISTORY), "left_anti")
+        since = r.join(dimension(failed.select(*HISTORY, "since")), list(HISTORY), "left")
+        ok = since.filter(F.col("since").isNull() | (F.year("ts") < F.col("since"))).drop("since")
     return ok.drop("quantity", "price", "fail_step", "quantity_before").withColumnsRenamed(
         {"adj_quantity": "quantity", "adj_price": "price"}
     )
 
 
 def split_failures(ledger: DataFrame, applicable: DataFrame) -> DataFrame:
-    """Histories with a fractional split step, one row each."""
-    return fractional_split_check(ledger, applicable).select(*HISTORY).distinct()
+    """Histories with a fractional split step, and the year of the first trade that has one as `since`."""
+    failing = _restate(ledger, applicable).filter(F.col("fail_step").isNotNull())
+    return failing.groupBy(*HISTORY).agg(F.min(F.year("ts")).alias("since"))
 
 
 def split_coverage_check(ledger: DataFrame, applicable: DataFrame, expectations: DataFrame) -> DataFrame:

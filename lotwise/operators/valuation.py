@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwise import HISTORY
 from lotwise.functions import dimension, exact_sum, whole_days
+from lotwise.issues import issue_rows
 from lotwise.sources.config import fx_rates
 
 HOLDING_DAYS = 1095
@@ -53,10 +54,8 @@ def fx_convert_issues(ledger: DataFrame, rates_table: DataFrame, source: str, re
     named = F.coalesce(F.when(F.col("price_rate").isNull(), F.col("currency")), F.when(F.col("fee_rate").isNull(), F.col("fee_currency")))
     missing = rows.withColumns({"missing_currency": named, "missing_year": F.year("ts")}).where(F.col("missing_currency").isNotNull())
     refs = ledger.select(*HISTORY, "seq", F.col(ref).alias("ref"))
-    missing = missing.select(*HISTORY, "seq", F.col("missing_currency").alias("currency"), F.col("missing_year").alias("year"))
-    return missing.join(refs, [*HISTORY, "seq"]).select(
-        F.lit(source).alias("source"), "ref", F.lit("no_rate").alias("code"), F.lit("error").alias("severity"), *HISTORY, "currency", "year"
-    )
+    missing = missing.select(*HISTORY, "seq", F.concat_ws(" ", "missing_currency", "missing_year").alias("missing")).join(refs, [*HISTORY, "seq"])
+    return issue_rows(missing, source, "ref", "no_rate", "error", "account_id", "instrument_id", F.col("missing"))
 
 
 def fx_convert(ledger: DataFrame, rates_table: DataFrame) -> DataFrame:
@@ -125,6 +124,7 @@ def value_matches(
             | (is_match & F.col("carries_buy_fee") & F.col("buy_fee_rate").isNull())
             | (is_match & break_even & cost.isNull())
         ).alias("rate_missing"),
+        F.col("sale_rate").isNull().alias("sale_rate_missing"),
     )
     taxable = ~(F.col("exempt") & F.lit(holding_test))
     w = Window.partitionBy(*keys)

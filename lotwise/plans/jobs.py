@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from lotwise import HISTORY, STRATEGIES
 from lotwise.functions import dimension
-from lotwise.issues import union_issues
+from lotwise.issues import ISSUE_COLUMNS, union_issues
 from lotwise.operators import ledger as ledger_ops
-from lotwise.operators import matching, reports, splits, valuation
+from lotwise.operators import closing, matching, reports, splits, valuation
 from lotwise.operators.replay import TIERS
 from lotwise.plans import exports
 from lotwise.plans.gains import ALL_YEARS, GainsOptions, GainsRun
@@ -416,7 +416,7 @@ def tax_year_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 def sale_gains(spark: SparkSession, base: str) -> DataFrame:
     """Income, cost, profit and fees per sale and tax year."""
-    return _degiro_run(Tables(spark, base)).sales.select(
+    return _degiro_run(Tables(spark, base)).reported_sales().select(
         *HISTORY, "sale_seq", F.col("tax_year").cast("int").alias("tax_year"), "close_ts",
         "income", "cost", "profit", "fees", "exempt_quantity",
     )
@@ -431,7 +431,7 @@ def instrument_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def exempt_quantity(spark: SparkSession, base: str) -> DataFrame:
     """Shares left untaxed by the holding-period exemption per instrument and year."""
-    return reports.exempt_quantity(_degiro_run(Tables(spark, base)).sales).select(
+    return reports.exempt_quantity(_degiro_run(Tables(spark, base)).reported_sales()).select(
         *HISTORY, F.col("tax_year").cast("int").alias("tax_year"), "exempt_quantity"
     )
 
@@ -514,30 +514,31 @@ def least_taxed(comparison: DataFrame) -> DataFrame:
     )
 
 
-def all_years_gains(spark: SparkSession, base: str, years: list[int] | None = None) -> DataFrame:
+def all_years_gains(
+    spark: SparkSession, base: str, years: list[int] | None = None, allow: list[str] | None = None, deny: list[str] | tuple = ()
+) -> DataFrame:
     """Results of every account, instrument and tax year from one replay of each history.
 
-    Accounts with a schedule file use it for all years. An account without one uses FIFO;
-    run for tax year Y its schedule ends at Y, so a history with a sale after Y is ERROR in Y.
+    A year's results are those of a ledger that ends with it, so later trades never change them.
+    Accounts with a schedule file use it, the others FIFO in every year.
     """
     t = Tables(spark, base)
-    return all_years_results(t, t.degiro_ledger(), years)
+    return all_years_results(t, t.degiro_ledger(), years, GainsOptions(allow=allow, deny=list(deny)))
 
 
-def all_years_results(t: Tables, ledger: DataFrame, years: list[int] | None = None) -> DataFrame:
+def all_years_results(t: Tables, ledger: DataFrame, years: list[int] | None = None, options: GainsOptions | None = None) -> DataFrame:
     """All-years results over `ledger` (the whole ledger, or whole histories of it)."""
     years = years or ALL_YEARS
-    run, late = _all_years_run(t, ledger, years, GainsOptions())
-    return _public(run.results(years, late))
+    return _public(all_years_run(t, ledger, years, options).results(years))
 
 
-def _all_years_run(
-    t: Tables, ledger: DataFrame, years: list[int], options: GainsOptions,
-    accounts: DataFrame | None = None, strategy_files: DataFrame | None = None,
-) -> tuple[GainsRun, DataFrame]:
-    """A run that serves every year of `years`, and the years that later sales make ERROR.
+def all_years_run(
+    t: Tables, ledger: DataFrame, years: list[int], options: GainsOptions | None = None,
+    accounts: DataFrame | None = None, strategy_files: DataFrame | None = None, **carried: DataFrame,
+) -> GainsRun:
+    """A run that serves every year of `years`.
 
-    `accounts` and `strategy_files` are those of `t` by default.
+    `accounts` and `strategy_files` are those of `t` by default; `carried` goes to the run.
     """
     strategy_files = t.strategy_files if strategy_files is None else strategy_files
     accounts = t.accounts() if accounts is None else accounts
@@ -547,17 +548,37 @@ def _all_years_run(
     fifo_years = without.select(
         "account_id", F.explode(F.sequence(F.lit(min(years) - 1), F.lit(max(years)))).alias("year")
     ).select("account_id", F.col("year").cast("int").alias("year"), F.lit("fifo").alias("strategy"))
-    run = GainsRun(ledger, t.splits(), t.split_expectations, with_file.unionByName(fifo_years), t.fx_yearly, options)
-    late = (
-        run.ledger.filter(F.col("quantity") < 0)
-        .join(without, "account_id", "left_semi")
-        .groupBy(*HISTORY)
-        .agg(F.max(F.year("ts")).alias("last_sale_year"))
-        .select(*HISTORY, "last_sale_year", F.explode(F.array(*[F.lit(y) for y in years])).alias("tax_year"))
-        .filter(F.col("last_sale_year") > F.col("tax_year"))
-        .select(F.lit("").alias("scenario"), *HISTORY, "tax_year")
-    )
-    return run, late
+    options = replace(options or GainsOptions(), each_year=True)
+    return GainsRun(ledger, t.splits(), t.split_expectations, with_file.unionByName(fifo_years), t.fx_yearly, options, **carried)
+
+
+def year_end_closing(spark: SparkSession, base: str, out_dir: str | None = None, tax_year: int = 2024) -> DataFrame:
+    """The lots and shorts that every history carries over at the end of each year.
+
+    Writes `closing/` by year under `out_dir`, and `totals/` with the amounts of `tax_year` as they
+    follow from the closing before it and that year's trades alone.
+    """
+    out_dir = out_dir or output_dir(spark, "year_end_closing")
+    t = Tables(spark, base)
+    rows = all_years_run(t, t.degiro_ledger(), ALL_YEARS).closings(ALL_YEARS)
+    rows.write.mode("errorifexists").partitionBy("year").parquet(f"{out_dir}/closing")
+    closings = spark.read.parquet(f"{out_dir}/closing")
+    trades = degiro.clean_trades(t.deg_rows, t.skip_rules).where(F.year("ts") == tax_year)
+    totals = closed_year_totals(t, closings.where(F.col("year") == tax_year - 1), trades, tax_year)
+    totals.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/totals")
+    return closings.select(*closing.CLOSING_COLUMNS)
+
+
+def closed_year_totals(t: Tables, closings: DataFrame, trades: DataFrame, tax_year: int) -> DataFrame:
+    """Totals per instrument for `tax_year`, from the closing of the year before and the year's own trades."""
+    carried = materialize(closings)
+    resumed = materialize(carried.groupBy(*HISTORY).agg(F.max("seq").alias("earlier")).withColumn("from_year", F.lit(tax_year)))
+    # Trades are numbered on from the carried ones.
+    ledger = degiro.numbered(trades).join(dimension(resumed.drop("from_year")), list(HISTORY), "left")
+    ledger = ledger.withColumn("seq", F.col("seq") + F.coalesce("earlier", F.lit(0))).drop("earlier")
+    resumed = resumed.drop("earlier")
+    run = all_years_run(t, ledger, [tax_year], carried=closing.carried_lots(carried, resumed), resumed=resumed)
+    return run.totals().where(F.col("tax_year") == tax_year).select(*HISTORY, "tax_year", "income", "cost", "profit", "fees")
 
 
 def rule_scenarios(
@@ -567,27 +588,29 @@ def rule_scenarios(
     holding_days: int = 1825,
     tiers: dict[str, tuple] | None = None,
     tax_rate: str = "0.15",
+    allow: list[str] | None = None,
+    deny: list[str] | tuple = (),
 ) -> DataFrame:
     """Account totals of `tax_year` under the rules in force and under three changes to them.
 
     'hold_<days>' exempts matches held more than `holding_days`; 'price_only' lets any strictly
     better price win, or uses the given `tiers`; 'no_transfers' leaves out instruments named
-    as in the skip rules. Two replays serve all four: only other tiers need one of their own.
+    as in the skip rules. `allow` and `deny` select instruments by id in all of them. Two
+    replays serve all four: only other tiers need one of their own.
     """
     t = Tables(spark, base)
     ledger = materialize(t.degiro_ledger())
     tiers = tiers or {name: (tier[0], *[Decimal(1)] * 3) for name, tier in TIERS.items()}
-    options = GainsOptions(tax_year=tax_year, results_only=True)
-    run, late = _all_years_run(t, ledger, ALL_YEARS, options)
-    other, _ = _all_years_run(t, ledger, ALL_YEARS, replace(options, tiers=tiers))
-    late = materialize(late.filter(F.col("tax_year") == tax_year))
-    results = materialize(_public(run.results(extra_year_errors=late)))
+    options = GainsOptions(tax_year=tax_year, results_only=True, allow=allow, deny=list(deny))
+    run = all_years_run(t, ledger, ALL_YEARS, options)
+    other = all_years_run(t, ledger, ALL_YEARS, replace(options, tiers=tiers))
+    results = materialize(_public(run.results()))
     prefixes = t.skip_rules.select("name_prefix").distinct()
     kept = results.join(dimension(prefixes), F.col("instrument_name").startswith(F.col("name_prefix")), "left_anti")
     scenarios = {
         "base": results,
-        f"hold_{holding_days}": _public(run.revalued(holding_days).results(extra_year_errors=late)),
-        "price_only": _public(other.results(extra_year_errors=late)),
+        f"hold_{holding_days}": _public(run.revalued(holding_days).results()),
+        "price_only": _public(other.results()),
         "no_transfers": kept,
     }
     named = [rows.withColumn("scenario", F.lit(name)) for name, rows in scenarios.items()]
@@ -623,8 +646,8 @@ def amended_returns(spark: SparkSession, base: str) -> DataFrame:
     every = F.explode(F.array(*map(F.lit, [CURRENT, *ALL_YEARS])))
     strategy_files = t.strategy_files.withColumn("version", every).withColumn("account_id", named).drop("version")
     accounts = t.accounts().withColumn("version", every).select(named.alias("account_id"))
-    run, late = _all_years_run(t, ledger, ALL_YEARS, GainsOptions(), accounts, strategy_files)
-    totals = reports.tax_summary(_public(run.results(ALL_YEARS, late))).withColumn("version", version)
+    run = all_years_run(t, ledger, ALL_YEARS, None, accounts, strategy_files)
+    totals = reports.tax_summary(_public(run.results(ALL_YEARS))).withColumn("version", version)
     value = lambda which: F.max(F.when(which, F.col("profit_after_fees")))
     compared = totals.groupBy(F.regexp_replace("account_id", "^[0-9]+:", "").alias("account_id"), "tax_year").agg(
         value(F.col("version") == F.col("tax_year")).alias("filed"), value(F.col("version") == CURRENT).alias("current")
@@ -675,7 +698,7 @@ def issues_report(spark: SparkSession, base: str) -> DataFrame:
         run.issues(),
         *(_ibkr_run(t, asset, _statement_options(asset)).issues() for asset in ("stock", "option")),
     ]
-    return union_issues(parts)
+    return union_issues(parts).select(*ISSUE_COLUMNS)
 
 
 # --- reports that write their outputs --------------------------------------------------------

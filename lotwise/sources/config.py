@@ -15,8 +15,8 @@ def scan_splits(split_list: DataFrame) -> DataFrame:
     return split_list.select(*SPLIT_COLUMNS)
 
 
-# Text as it is: outer white space stays, and a quote inside quotes is doubled.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Text as it is: outer white space and line breaks stay, and a quote inside quotes is doubled.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
 
 # Header of a split table written as CSV: the split list's columns under their export names.
 SPLIT_CSV_SCHEMA = (

@@ -252,8 +252,9 @@ _SPLIT_RATIO = r"(?i)\bsplit\s+(\d+)\s+for\s+(\d+)(?![.,]?\d)\b"
 
 
 def _parsed_actions(lines: DataFrame) -> DataFrame:
-    actions = scan_corporate_actions(lines).filter(~F.col("description").contains("CUSIP/ISIN Change"))
-    symbol = F.trim(F.regexp_extract("description", _ACTION_ID, 1))
+    changes = F.coalesce(F.col("description").contains("CUSIP/ISIN Change"), F.lit(False))
+    actions = scan_corporate_actions(lines).filter(~changes)
+    symbol = F.regexp_replace(F.regexp_extract("description", _ACTION_ID, 1), r"^\s+|\s+$", "")
     isin = F.regexp_extract("description", _ACTION_ID, 2)
     ok = F.col("description").rlike(_ACTION_ID) & (symbol != "")
     return actions.withColumn("symbol", F.when(ok, symbol)).withColumn("parsed_isin", F.when(ok, isin))

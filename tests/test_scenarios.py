@@ -50,8 +50,8 @@ def test_planned_schedules_give_the_planned_profits(spark, data_dir, tmp_path):
     tables = jobs.Tables(spark, folder)
     files = spark.read.parquet(str(tmp_path / "strategy_files.parquet"))
     accounts = tables.deg_rows.select("account_id").distinct()
-    run, late = jobs._all_years_run(tables, tables.degiro_ledger(), ALL_YEARS, GainsOptions(), accounts, files)
-    summary = reports.tax_summary(run.results(ALL_YEARS, late).drop("scenario"))
+    run = jobs.all_years_run(tables, tables.degiro_ledger(), ALL_YEARS, None, accounts, files)
+    summary = reports.tax_summary(run.results(ALL_YEARS).drop("scenario"))
     expected = _rows(summary.select("account_id", "tax_year", "profit_after_fees"))
     assert len({r.strategy for r in plan.collect()}) > 2
     assert _rows(plan.select("account_id", "year", "profit_after_fees")) == expected
