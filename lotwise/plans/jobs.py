@@ -18,7 +18,7 @@ from lotwise import HISTORY, STRATEGIES
 from lotwise.functions import dimension
 from lotwise.issues import ISSUE_COLUMNS, union_issues
 from lotwise.operators import ledger as ledger_ops
-from lotwise.operators import closing, matching, reports, splits, valuation
+from lotwise.operators import closing, intervals, matching, reports, splits, valuation
 from lotwise.operators.replay import TIERS
 from lotwise.plans import exports
 from lotwise.plans.gains import ALL_YEARS, GainsOptions, GainsRun
@@ -338,8 +338,16 @@ def match_with(spark: SparkSession, base: str, strategy: str) -> DataFrame:
 
 
 def match_fifo(spark: SparkSession, base: str) -> DataFrame:
-    """Sales matched to the oldest open lots."""
-    return match_with(spark, base, "fifo")
+    """Sales matched to the oldest open lots.
+
+    Shares are paired by their place in line; only histories with a buy and a sale at the same
+    instant are replayed.
+    """
+    ledger = materialize(_adjusted(Tables(spark, base)))
+    instant = dimension(materialize(intervals.same_instant_histories(ledger)))
+    replayed = matching.replay(matching.with_constant_strategy(ledger.join(instant, list(HISTORY), "left_semi"), "fifo"), average=False)
+    in_line = intervals.fifo_matches(ledger.join(instant, list(HISTORY), "left_anti"))
+    return in_line.unionByName(matching.matches(replayed))
 
 
 def match_lifo(spark: SparkSession, base: str) -> DataFrame:

@@ -1,20 +1,24 @@
-"""Properties of the replay over many random histories, checked against plain Python.
+"""Lot matching over many random histories, checked against plain Python.
 
 The histories are random but seeded; they include same-instant trades, sales from a
 flat position and shorts, so every branch of the fold is exercised.
 """
 
 import random
+import time
 from collections import defaultdict, deque
 from datetime import datetime, timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import PREPARED_SCHEMA
 from lotwise import STRATEGIES
+from lotwise.operators import intervals
 from lotwise.operators.matching import replay
+from lotwise.operators.replay import TIERS, _Lots, _Row
 
 START = datetime(2020, 1, 1, 10, 0)
 
@@ -44,10 +48,32 @@ def _frame(spark, strategy):
     return spark.createDataFrame(rows, PREPARED_SCHEMA)
 
 
-def _brute(trades, newest_first):
-    """FIFO or LIFO matching written as plainly as possible: (sale, buy, qty, cover) in order."""
+# Price factors by the days between two lots: under 20, under 75, any.
+FACTORS = {
+    "max_cost": (1, ["1.02", "1.08", "1.15"]), "min_cost": (-1, ["0.97", "0.90", "0.75"]), "micol": (-1, ["0.97", "0.75", "0.085"]),
+}
+
+
+def _choose(lots, strategy):
+    """The lot of `lots` (oldest first) that a sale takes from."""
+    if strategy == "fifo":
+        return lots[0]
+    choice = lots[-1]
+    if strategy == "lifo":
+        return choice
+    sign, factors = FACTORS[strategy]
+    for lot in reversed(lots[:-1]):
+        days = (choice[1] - lot[1]).days
+        allowed = [f for f, most in zip(factors, (20, 75, 10**9)) if days < most]
+        if any(sign * lot[3] > sign * choice[3] * Decimal(f) for f in allowed):
+            choice = lot
+    return choice
+
+
+def _brute(trades, strategy, discard=False):
+    """Matching written as plainly as possible: (sale, buy, qty, cover) in order, and what stays open."""
     lots, shorts, out = [], deque(), []
-    for seq, t, q, _ in trades:
+    for seq, t, q, price in trades:
         if q > 0:
             left = q
             while left and shorts:
@@ -58,25 +84,35 @@ def _brute(trades, newest_first):
                 s[1] -= take
                 if s[1] == 0:
                     shorts.popleft()
-            lots.append([seq, t, left])
+            lots.append([seq, t, left, price])
         else:
             need = -q
-            while need:
-                eligible = [lot for lot in lots if lot[2] > 0 and lot[1] < t]
-                if not eligible:
-                    break
-                lot = eligible[-1] if newest_first else eligible[0]
+            held = [lot for lot in lots if lot[2] > 0 and lot[1] < t]
+            if discard and sum(lot[2] for lot in held) < need:
+                lots = [lot for lot in lots if lot[1] >= t]
+                held = []
+            while need and held:
+                lot = _choose(held, strategy)
                 take = min(need, lot[2])
                 out.append((seq, lot[0], take, False))
                 lot[2] -= take
                 need -= take
+                held = [lot for lot in held if lot[2] > 0]
             if need:
                 shorts.append([seq, need])
-    return out
+    return out, {lot[0]: lot[2] for lot in lots if lot[2]} | {s[0]: -s[1] for s in shorts}
+
+
+def _numbered(pairs):
+    """Matches numbered within each sale in order of creation."""
+    per_sale = defaultdict(list)
+    for s, b, q, c in pairs:
+        per_sale[s].append((b, q, c))
+    return sorted((s, i, b, q, c) for s, items in per_sale.items() for i, (b, q, c) in enumerate(items, start=1))
 
 
-def _replayed(spark, strategy):
-    r = replay(_frame(spark, strategy)).collect()
+def _replayed(spark, strategy, **options):
+    r = replay(_frame(spark, strategy), **options).collect()
     matches = defaultdict(list)
     opened = defaultdict(dict)
     for row in r:
@@ -87,17 +123,57 @@ def _replayed(spark, strategy):
     return matches, opened
 
 
-@pytest.mark.parametrize("strategy,newest_first", [("fifo", False), ("lifo", True)])
-def test_fifo_and_lifo_equal_plain_python(spark, strategy, newest_first):
-    matches, _ = _replayed(spark, strategy)
+@pytest.mark.parametrize("strategy,oversell", [*((s, "match") for s in STRATEGIES), ("max_cost", "discard")])
+def test_matches_and_open_lots_equal_plain_python(spark, strategy, oversell):
+    matches, opened = _replayed(spark, strategy, oversell=oversell)
     for inst, trades in HISTORIES.items():
-        got = sorted((m.sale_seq, m.match_no, m.buy_seq, m.quantity, m.is_short_cover) for m in matches[inst])
-        # Creation order within a sale: lot matches first, then covers by buy order.
-        per_sale = defaultdict(list)
-        for s, b, q, c in _brute(trades, newest_first):
-            per_sale[s].append((b, q, c))
-        want = sorted((s, i, b, q, c) for s, items in per_sale.items() for i, (b, q, c) in enumerate(items, start=1))
-        assert got == want, inst
+        pairs, left = _brute(trades, strategy, oversell == "discard")
+        assert sorted((m.sale_seq, m.match_no, m.buy_seq, m.quantity, m.is_short_cover) for m in matches[inst]) == _numbered(pairs), inst
+        assert dict(opened[inst]) == left, inst
+
+
+def test_fifo_by_intervals_equals_plain_python(spark, monkeypatch):
+    # Parts of a few trades, so that every history has several.
+    monkeypatch.setattr(intervals, "PART_TRADES", 4)
+    ledger = _frame(spark, "fifo")
+    instant = {r.instrument_id for r in intervals.same_instant_histories(ledger).collect()}
+    mixed = {i for i, trades in HISTORIES.items() if any(a[1] == b[1] and a[2] * b[2] < 0 for a in trades for b in trades)}
+    assert instant == mixed and 5 < len(instant) < len(HISTORIES) - 5
+    got = defaultdict(list)
+    for m in intervals.fifo_matches(ledger.where(~F.col("instrument_id").isin(*instant))).collect():
+        got[m.instrument_id].append((m.sale_seq, m.match_no, m.buy_seq, m.quantity, m.is_short_cover))
+    for inst, trades in HISTORIES.items():
+        if inst not in instant:
+            assert sorted(got[inst]) == _numbered(_brute(trades, "fifo")[0]), inst
+
+
+def test_average_cost_equals_plain_python(spark):
+    """Buys move the average, sales leave it; from a flat position on there is none."""
+    got = {(r.instrument_id, r.seq): r.bep for r in replay(_frame(spark, "fifo"), want_bep=True).where("kind = 'bep'").collect()}
+    for inst, trades in HISTORIES.items():
+        shares, cost, failed = 0, Fraction(0), False
+        for seq, _, q, price in trades:
+            average = None
+            if q < 0:
+                failed = failed or shares == 0
+                average = None if failed else cost / shares
+                cost += q * (average or 0)
+            else:
+                cost += q * Fraction(price)
+                failed = failed or shares + q == 0
+                average = None if failed else cost / (shares + q)
+            shares += q
+            value = got[inst, seq]
+            assert (value is None) if average is None else abs(Fraction(value) - average) < Fraction(1, 10**15), (inst, seq)
+
+
+def test_lots_by_price_take_few_steps():
+    """Made-up prices fall from lot to lot, so a plain walk would pass all of them for each sale."""
+    lots = _Lots(_Row(i, i * 10**9, 1, Decimal(100_000 - i), "USD", None, None, 1, None, None) for i in range(50_000))
+    started = time.process_time()
+    for _ in range(3_000):
+        lots.drop(lots.by_price(10**18, TIERS["min_cost"]))
+    assert time.process_time() - started < 5
 
 
 @pytest.mark.parametrize("strategy", STRATEGIES)
@@ -106,11 +182,12 @@ def test_quantities_balance_and_fees_are_carried_once(spark, strategy):
     for inst, trades in HISTORIES.items():
         by_seq = {seq: (t, q) for seq, t, q, _ in trades}
         used = defaultdict(int)
-        carried = defaultdict(int)
+        carriers = defaultdict(list)
         for m in matches[inst]:
             used[m.sale_seq] += m.quantity
             used[m.buy_seq] += m.quantity
-            carried[m.buy_seq] += int(m.carries_buy_fee)
+            # The fee goes with the first match, in the order of the trades that make them.
+            carriers[m.buy_seq].append((max(m.sale_seq, m.buy_seq), m.sale_seq, not m.carries_buy_fee))
             sale_t, buy_t = by_seq[m.sale_seq][0], by_seq[m.buy_seq][0]
             if m.is_short_cover:
                 assert m.buy_seq > m.sale_seq
@@ -120,7 +197,7 @@ def test_quantities_balance_and_fees_are_carried_once(spark, strategy):
             left = opened[inst].get(seq, 0)
             assert used[seq] + abs(left) == abs(q), (inst, seq)
             assert (left >= 0) if q > 0 else (left <= 0)
-        assert all(v == 1 for v in carried.values())
+        assert all([not c[2] for c in sorted(found)] == [True] + [False] * (len(found) - 1) for found in carriers.values())
 
 
 def test_partitions_and_batch_size_do_not_change_the_result(spark):
