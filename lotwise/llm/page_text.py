@@ -10,7 +10,7 @@ to label them differently. The minimum cut is the labelling with the least total
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html import unescape
 from math import exp, log1p
 from typing import NamedTuple
@@ -21,19 +21,16 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.batches import map_pieces
 
-_COMMENT = r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-# Elements whose content is no text. Without an end tag the first ones last to the end of the page;
-# of the others only the tag is passed over then.
-_HIDDEN = "|".join(
-    [rf"<{tag}\b[^>]*>.*?(?:</{tag}\s*>|\Z)" for tag in ("script", "style", "textarea")]
-    + [r"<svg\b[^>]*/>"]
-    + [rf"<{tag}\b[^>]*>.*?</{tag}\s*>" for tag in ("noscript", "template", "title", "svg", "iframe", "object")]
-)
-# The head ends at the first thing that can't stand in it, as its end tag may be left out.
-_HEAD = rf"<head\b[^>]*>(?:\s++|{_COMMENT}|{_HIDDEN}|</?(?:meta|link|base)\b[^>]*>)*+(?:</head\s*>)?"
-# Comments, declarations, what is hidden, and tags; quoted values may hold '>'.
+# Elements whose content is no text. Without an end tag, those mapped to True last to the end of the
+# page; of the others only the tag is passed over then.
+HIDDEN_TAGS = {
+    "script": True, "style": True, "textarea": True,
+    "noscript": False, "template": False, "title": False, "svg": False, "iframe": False, "object": False,
+}
+_HIDDEN_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in HIDDEN_TAGS}
+# Comments, declarations and tags; quoted values may hold '>'.
 _MARKUP = re.compile(
-    rf"{_COMMENT}|{_HEAD}|{_HIDDEN}"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][a-z0-9-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][a-z0-9-]*)([^>]*)>""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -54,6 +51,8 @@ BOILERPLATE_WORDS = frozenset(
     "popup promo promotion related replies reply respond search share sharing sidebar social sponsor sponsored subscribe "
     "subscription teaser toolbar widget".split()
 )
+# After these a class name tells what the element has around it, as in 'has-sidebar', not what it is.
+LAYOUT_WORDS = frozenset("has is no not with without".split())
 
 
 class Block(NamedTuple):
@@ -69,6 +68,17 @@ class _Element(NamedTuple):
     in_article: bool
 
 
+def _names_boilerplate(value: str) -> bool:
+    """Whether one of the class names or roles in `value` is that of boilerplate."""
+    for name in value.split():
+        for word in re.split(r"[^a-z]+", name):
+            if word in LAYOUT_WORDS:
+                break
+            if word in BOILERPLATE_WORDS:
+                return True
+    return False
+
+
 def _element_odds(tag: str, attributes: str, in_article: bool) -> float:
     odds = 4.0 if tag in ("article", "main") else 0.0
     if tag in BOILERPLATE_TAGS or tag == "header" and not in_article:
@@ -78,7 +88,7 @@ def _element_odds(tag: str, attributes: str, in_article: bool) -> float:
             value, name = "".join(values).lower(), name.lower()
             if name == "style":
                 odds -= 9.0 * bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value))
-            elif name == "hidden" or BOILERPLATE_WORDS.intersection(re.split(r"[^a-z]+", value)):
+            elif name == "hidden" or _names_boilerplate(value):
                 odds -= 9.0
     return odds
 
@@ -89,6 +99,8 @@ def page_blocks(html: str) -> list[Block]:
     stack = [_Element("", 0, 0.0, False)]
     parts: list[str] = []
     linked, link_from, elements, last = 0, None, 0, 0
+    open_tags: Counter[str] = Counter()
+    unended: set[str] = set()
 
     def flush() -> None:
         nonlocal linked, link_from
@@ -103,12 +115,27 @@ def page_blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for m in _MARKUP.finditer(html):
+    def leave() -> str:
+        tag = stack.pop().tag
+        open_tags[tag] -= 1
+        return tag
+
+    while m := _MARKUP.search(html, last):
         if m.start() > last:
             parts.append(html[last : m.start()])
         last = m.end()
         tag = (m[2] or m[5] or "").lower()
         closing = bool(m[1] or m[4])
+        if tag in HIDDEN_TAGS and not closing:
+            # A missing end tag is looked for once.
+            end = None if tag in unended or tag == "svg" and m[0].endswith("/>") else _HIDDEN_END[tag].search(html, last)
+            if end:
+                last = end.end()
+            elif HIDDEN_TAGS[tag]:
+                last = len(html)
+            elif not m[0].endswith("/>"):
+                unended.add(tag)
+            continue
         if tag == "br":
             parts.append(" ")
         elif tag == "a":
@@ -119,15 +146,16 @@ def page_blocks(html: str) -> list[Block]:
         elif tag in BLOCK_TAGS:
             flush()
             if closing:
-                if any(e.tag == tag for e in stack):
-                    while stack.pop().tag != tag:
+                if open_tags[tag]:
+                    while leave() != tag:
                         pass
                 continue
             ends = IMPLIED_END.get(tag, ())
             while stack[-1].tag == "p" or stack[-1].tag in ends:
-                stack.pop()
+                leave()
             if tag not in EMPTY_TAGS:
                 elements += 1
+                open_tags[tag] += 1
                 top = stack[-1]
                 odds = top.log_odds + _element_odds(tag, m[3] or m[6] or "", top.in_article)
                 stack.append(_Element(tag, elements, odds, top.in_article or tag in ("article", "main")))

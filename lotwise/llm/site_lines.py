@@ -18,8 +18,9 @@ def all_lines(html: str | None) -> str:
 def drop_site_lines(pages: DataFrame, ratio: float = 0.3) -> DataFrame:
     """`pages` (page_id, url, text) without the lines found on more than `ratio` of a host's pages.
 
-    Returns (page_id, url, host, text, n_lines, n_dropped). Each row counts as one page, and a
-    line counts once for each page that has it, wherever it stands. A line on a single page
+    Returns (page_id, url, host, text, n_lines, n_dropped). A line counts once for each page that
+    has it, wherever it stands, and pages of a host with equal texts count as one. So copies of a
+    page don't take each other's lines away, and a line on a single page
     is kept, however few pages the host has. URLs without a host
     form a site of their own. Null and empty texts have no lines; other columns are ignored.
 
@@ -30,8 +31,9 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.3) -> DataFrame:
     rows = materialize(pages.select("page_id", "url", "text", host_of(F.col("url")).alias("host")).withColumn("row", F.monotonically_increasing_id()))
     split = F.filter(F.split(F.coalesce("text", F.lit("")), "\n", -1), lambda x: x != "")
     lines = rows.select("row", "host", F.explode(F.array_distinct(F.transform(split, lambda x: F.xxhash64(x)))).alias("line"))
-    totals = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where("n > 1")
+    texts = rows.groupBy("host", F.xxhash64("text").alias("hash")).agg(F.min("row").alias("row"))
+    totals = texts.groupBy("host").agg(F.count("*").alias("pages"))
+    counts = lines.join(texts.select("row"), "row", "left_semi").groupBy("host", "line").agg(F.count("*").alias("n")).where("n > 1")
     common = counts.join(totals, "host").where(F.col("n") > ratio * F.col("pages")).select("host", "line")
     dropped = lines.join(common, ["host", "line"]).groupBy("row").agg(F.collect_set("line").alias("dropped"))
     keep = F.filter(split, lambda x: ~F.coalesce(F.array_contains("dropped", F.xxhash64(x)), F.lit(False)))
