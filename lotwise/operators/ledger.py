@@ -27,27 +27,38 @@ def select_instruments(ledger: DataFrame, allow: list[str] | None = None, deny:
 
 def instrument_by_prefix(ledger: DataFrame, prefixes: list[str]) -> DataFrame:
     """Per account and prefix, the instrument of the first row in export order whose name
-    starts with the prefix; `found` false and a null id when none does."""
-    spark = ledger.sparkSession
-    p = dimension(spark.createDataFrame([(x,) for x in prefixes], "prefix string"))
-    accounts = ledger.select("account_id").distinct()
+    starts with the prefix; `found` false and a null id when none does.
+
+    Each account's distinct names are cut to the lengths that prefixes have, so prefixes are found
+    by equality, however many there are.
+    """
+    p = ledger.sparkSession.createDataFrame([(x,) for x in sorted(set(prefixes))], "prefix string")
+    order = F.struct("file_id", "line_no")
+    names = ledger.groupBy("account_id", "instrument_name").agg(F.min(F.struct(order, "instrument_id")).alias("first"))
+    lengths = F.array(*[F.lit(n) for n in sorted({len(x) for x in prefixes})])
+    cut = names.withColumn("length", F.explode(lengths)).where(F.length("instrument_name") >= F.col("length"))
     hits = (
-        ledger.select("account_id", "instrument_id", "instrument_name", "file_id", "line_no")
-        .join(p, F.col("instrument_name").startswith(F.col("prefix")))
+        cut.withColumn("prefix", F.substring("instrument_name", F.lit(1), F.col("length")))
+        .join(dimension(p), "prefix")
         .groupBy("account_id", "prefix")
-        .agg(F.min_by("instrument_id", F.struct("file_id", "line_no")).alias("instrument_id"))
+        .agg(F.min("first")["instrument_id"].alias("instrument_id"))
     )
-    wanted = accounts.select("account_id", F.explode(F.array(*[F.lit(x) for x in prefixes])).alias("prefix"))
+    # One row with all prefixes.
+    every = F.broadcast(p.agg(F.collect_list("prefix").alias("prefixes")))
+    wanted = ledger.select("account_id").distinct().crossJoin(every).select("account_id", F.explode("prefixes").alias("prefix"))
     return (
         wanted.join(hits, ["account_id", "prefix"], "left")
         .select("account_id", "prefix", "instrument_id", F.col("instrument_id").isNotNull().alias("found"))
     )
 
 
-def instrument_by_prefix_issues(ledger: DataFrame, prefixes: list[str]) -> DataFrame:
-    missing = instrument_by_prefix(ledger, prefixes).filter(~F.col("found"))
-    missing = missing.withColumn("ref", F.xxhash64("account_id", "prefix"))
-    return issue_rows(missing, "prefix", "ref", "prefix_not_found", "error")
+def instrument_by_prefix_issues(ledger: DataFrame, prefixes: list[str], ref: str = "row_id") -> DataFrame:
+    """Prefixes that no name of an account starts with; they refer to the account's first row."""
+    missing = instrument_by_prefix(ledger, prefixes).filter(~F.col("found")).groupBy("account_id").agg(
+        F.concat_ws(" ", F.sort_array(F.collect_list("prefix"))).alias("prefixes")
+    )
+    rows = missing.join(ledger.groupBy("account_id").agg(F.min(ref).alias("ref")), "account_id")
+    return issue_rows(rows, "prefix", "ref", "prefix_not_found", "error", detail=F.col("prefixes"))
 
 
 def active_instruments(ledger: DataFrame, tax_year: int = 2024) -> DataFrame:

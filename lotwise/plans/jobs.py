@@ -61,10 +61,13 @@ class Tables:
         return config.scan_splits(self.split_list)
 
 
-def _degiro_run(t: Tables, options: GainsOptions | None = None, schedule: DataFrame | None = None) -> GainsRun:
+def _degiro_run(
+    t: Tables, options: GainsOptions | None = None, schedule: DataFrame | None = None, ledger: DataFrame | None = None
+) -> GainsRun:
     o = options or GainsOptions()
     sched = schedule if schedule is not None else t.schedule(o.tax_year, o.strategy, t.deg_rows.select("account_id"))
-    return GainsRun(t.degiro_ledger(), t.splits(), t.split_expectations, sched, t.fx_yearly, o)
+    ledger = t.degiro_ledger() if ledger is None else ledger
+    return GainsRun(ledger, t.splits(), t.split_expectations, sched, t.fx_yearly, o)
 
 
 def _ibkr_run(t: Tables, asset: str, options: GainsOptions | None = None) -> GainsRun:
@@ -444,15 +447,19 @@ def exempt_quantity(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def instrument_results(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
-    """Per-instrument report for one tax year."""
-    return _public(_degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year, results_only=True)).results())
+def instrument_results(
+    spark: SparkSession, base: str, tax_year: int = 2024, allow: list[str] | None = None, deny: list[str] | tuple = ()
+) -> DataFrame:
+    """Per-instrument report for one tax year, of the instruments on `allow` (all when None) and not on `deny`."""
+    options = GainsOptions(tax_year=tax_year, results_only=True, allow=allow, deny=list(deny))
+    return _public(_degiro_run(Tables(spark, base), options).results())
 
 
-def tax_summary(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
+def tax_summary(
+    spark: SparkSession, base: str, tax_year: int = 2024, allow: list[str] | None = None, deny: list[str] | tuple = ()
+) -> DataFrame:
     """Account totals, profit after fees, errors and tax estimate for one tax year."""
-    results = _degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year, results_only=True)).results()
-    return reports.tax_summary(_public(results))
+    return reports.tax_summary(instrument_results(spark, base, tax_year, allow, deny))
 
 
 def pairing_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -688,11 +695,11 @@ def _statement_options(asset: str, splits_on: bool = True, **options) -> GainsOp
 def issues_report(spark: SparkSession, base: str) -> DataFrame:
     """Every problem found while loading, validating, restating and matching."""
     t = Tables(spark, base)
-    run = _degiro_run(t)
+    statements.parse_once(t.ibkr_lines)
+    judged = materialize(degiro.judged_rows(t.deg_rows, t.skip_rules, t.fx_yearly))
+    run = _degiro_run(t, ledger=degiro.judged_ledger(judged))
     parts = [
-        degiro.drop_non_trades_issues(t.deg_rows),
-        degiro.exclude_transfers_issues(t.deg_rows, t.skip_rules),
-        degiro.degiro_validation(t.deg_rows, t.skip_rules, t.fx_yearly),
+        degiro.judged_issues(judged),
         statements.statement_validation(t.ibkr_lines, t.fx_yearly),
         statements.statement_sections_issues(t.ibkr_lines),
         statements.scan_ibkr_issues(t.ibkr_lines),
@@ -730,6 +737,8 @@ def degiro_tax_report(
     break_even: bool = False,
     holding_test: bool = True,
     strategy: str = "fifo",
+    allow: list[str] | None = None,
+    deny: list[str] | tuple = (),
 ) -> DataFrame:
     """The tax report of the trade exports for one year: results, pairings, summary, issues.
 
@@ -738,22 +747,21 @@ def degiro_tax_report(
     """
     out_dir = out_dir or output_dir(spark, "degiro_tax_report")
     t = Tables(spark, base)
-    options = GainsOptions(tax_year=tax_year, splits_on=splits_on, break_even=break_even, holding_test=holding_test, strategy=strategy)
-    run = _degiro_run(t, options)
-    source = union_issues([
-        degiro.drop_non_trades_issues(t.deg_rows),
-        degiro.exclude_transfers_issues(t.deg_rows, t.skip_rules),
-        degiro.degiro_validation(t.deg_rows, t.skip_rules, t.fx_yearly),
-    ])
-    return _report(run, out_dir, "stock", source)
+    options = GainsOptions(
+        tax_year=tax_year, splits_on=splits_on, break_even=break_even, holding_test=holding_test, strategy=strategy, allow=allow, deny=list(deny)
+    )
+    judged = materialize(degiro.judged_rows(t.deg_rows, t.skip_rules, t.fx_yearly))
+    run = _degiro_run(t, options, ledger=degiro.judged_ledger(judged))
+    return _report(run, out_dir, "stock", degiro.judged_issues(judged))
 
 
-def _statement_report(spark, base, out_dir, asset, tax_year, splits_on, break_even, holding_test, strategy):
+def _statement_report(spark, base, out_dir, asset, tax_year, splits_on, break_even, holding_test, strategy, allow, deny):
     out_dir = out_dir or output_dir(spark, f"ibkr_{asset}_tax_report")
     t = Tables(spark, base)
     options = _statement_options(
-        asset, splits_on, tax_year=tax_year, break_even=break_even, holding_test=holding_test, strategy=strategy
+        asset, splits_on, tax_year=tax_year, break_even=break_even, holding_test=holding_test, strategy=strategy, allow=allow, deny=list(deny)
     )
+    statements.parse_once(t.ibkr_lines)
     run = _ibkr_run(t, asset, options)
     source = union_issues([
         statements.statement_sections_issues(t.ibkr_lines),
@@ -767,24 +775,28 @@ def _statement_report(spark, base, out_dir, asset, tax_year, splits_on, break_ev
 def ibkr_stock_tax_report(
     spark: SparkSession, base: str, out_dir: str | None = None, tax_year: int = 2024, splits_on: bool = True,
     break_even: bool = False, holding_test: bool = True, strategy: str = "fifo",
+    allow: list[str] | None = None, deny: list[str] | tuple = (),
 ) -> DataFrame:
     """The tax report of the statements' stock trades, instruments keyed by symbol."""
-    return _statement_report(spark, base, out_dir, "stock", tax_year, splits_on, break_even, holding_test, strategy)
+    return _statement_report(spark, base, out_dir, "stock", tax_year, splits_on, break_even, holding_test, strategy, allow, deny)
 
 
 def ibkr_option_tax_report(
     spark: SparkSession, base: str, out_dir: str | None = None, tax_year: int = 2024,
     break_even: bool = False, holding_test: bool = True, strategy: str = "fifo",
+    allow: list[str] | None = None, deny: list[str] | tuple = (),
 ) -> DataFrame:
     """The tax report of the statements' option trades, valued with a multiplier of 100."""
-    return _statement_report(spark, base, out_dir, "option", tax_year, False, break_even, holding_test, strategy)
+    return _statement_report(spark, base, out_dir, "option", tax_year, False, break_even, holding_test, strategy, allow, deny)
 
 
-def export_reports(spark: SparkSession, base: str, out_dir: str | None = None, tax_year: int = 2024) -> DataFrame:
+def export_reports(
+    spark: SparkSession, base: str, out_dir: str | None = None, tax_year: int = 2024, allow: list[str] | None = None, deny: list[str] | tuple = ()
+) -> DataFrame:
     """Write the exports' results and pairings as CSV; returns rows written per kind and year."""
     out_dir = out_dir or output_dir(spark, "export_reports")
     ensure_checkpoint_dir(spark)
-    run = _degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year)).checkpoint()
+    run = _degiro_run(Tables(spark, base), GainsOptions(tax_year=tax_year, allow=allow, deny=list(deny))).checkpoint()
     return exports.export_reports(run, materialize(run.results().select(*reports.RESULT_COLUMNS)), out_dir)
 
 

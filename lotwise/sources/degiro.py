@@ -19,8 +19,19 @@ LEDGER_COLUMNS = (
 )
 
 
-def scan_degiro(rows: DataFrame) -> DataFrame:
-    """Type every export row: trade time, decimal price and fee, currencies kept beside them."""
+def _reason() -> F.Column:
+    """Why a row is no trade: 'no_date', 'split_bookkeeping' or null."""
+    return (
+        F.when(F.col("trade_date").isNull(), F.lit("no_date"))
+        .when(F.col("order_id").isNull() & F.col("fee").isNull(), F.lit("split_bookkeeping"))
+    )
+
+
+def scan_degiro(rows: DataFrame, reason: str | None = None) -> DataFrame:
+    """Type every export row: trade time, decimal price and fee, currencies kept beside them.
+
+    With `reason`, a column of that name tells why a row is no trade.
+    """
     ts = parse_timestamp(F.concat_ws(" ", "trade_date", "trade_time"), "day_first_minutes")
     ts = F.when(F.col("trade_date").isNotNull() & F.col("trade_time").isNotNull(), ts)
     return rows.select(
@@ -37,6 +48,7 @@ def scan_degiro(rows: DataFrame) -> DataFrame:
         parse_decimal(F.col("fee")).alias("fee"),
         "fee_currency",
         "order_id",
+        *([_reason().alias(reason)] if reason else []),
     )
 
 
@@ -56,11 +68,7 @@ def scan_degiro_localized(rows: DataFrame) -> DataFrame:
 
 def non_trade_reason(rows: DataFrame) -> DataFrame:
     """Every row with `reason` ('no_date', 'split_bookkeeping' or null) and `kept`."""
-    reason = (
-        F.when(F.col("trade_date").isNull(), F.lit("no_date"))
-        .when(F.col("order_id").isNull() & F.col("fee").isNull(), F.lit("split_bookkeeping"))
-    )
-    return rows.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
+    return rows.withColumn("reason", _reason()).withColumn("kept", F.col("reason").isNull())
 
 
 def drop_non_trades(rows: DataFrame) -> DataFrame:
@@ -68,11 +76,6 @@ def drop_non_trades(rows: DataFrame) -> DataFrame:
     return non_trade_reason(rows).select("row_id", "kept", "reason")
 
 
-def drop_non_trades_issues(rows: DataFrame) -> DataFrame:
-    flagged = non_trade_reason(rows).filter(~F.col("kept"))
-    return issue_rows(flagged, "deg", "row_id", F.col("reason"), "info", "account_id", "isin")
-
-
 def _with_transfer_rule(typed_kept: DataFrame, rules: DataFrame) -> DataFrame:
     """Typed rows with `rule_id`: the smallest skip rule removing the row, else null.
 
@@ -102,11 +105,6 @@ def exclude_transfers(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return _transfer_matches(scan_degiro(kept), rules)
 
 
-def exclude_transfers_issues(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    removed = _with_transfer_rule(scan_degiro(non_trade_reason(rows).filter("kept")), rules).filter(F.col("rule_id").isNotNull())
-    return issue_rows(removed, "deg", "row_id", "transfer_excluded", "info", "account_id", "isin")
-
-
 def kept_trades(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Typed rows that are trades and not transfers (before the null checks of the ledger)."""
     typed = scan_degiro(non_trade_reason(rows).filter("kept").drop("reason", "kept"))
@@ -119,6 +117,10 @@ def with_seq(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Da
     return df.withColumn("seq", F.row_number().over(w).cast("bigint"))
 
 
+def _readable() -> F.Column:
+    return F.col("ts").isNotNull() & F.col("isin").isNotNull() & F.col("quantity").isNotNull() & F.col("price").isNotNull()
+
+
 def clean_trades(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The trades of export rows in the ledger's columns, not numbered yet.
 
@@ -126,13 +128,11 @@ def clean_trades(rows: DataFrame, rules: DataFrame) -> DataFrame:
     `file_id`, `line_no` and `order_id` of the source line for the jobs that need export order
     or the order id. Each row depends on its own source row alone.
     """
-    t = kept_trades(rows, rules).filter(
-        F.col("ts").isNotNull()
-        & F.col("isin").isNotNull()
-        & F.col("quantity").isNotNull()
-        & F.col("price").isNotNull()
-    )
-    return t.select(
+    return _as_trades(kept_trades(rows, rules))
+
+
+def _as_trades(typed: DataFrame) -> DataFrame:
+    return typed.filter(_readable()).select(
         "account_id",
         F.col("isin").alias("instrument_id"),
         "row_id",
@@ -161,24 +161,49 @@ def normalize_degiro(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return numbered(clean_trades(rows, rules))
 
 
-def degiro_validation(rows: DataFrame, rules: DataFrame, rates: DataFrame) -> DataFrame:
-    """Input-rule breaches of kept export rows, as (source, ref, code, severity, keys)."""
-    t = kept_trades(rows, rules)
+def _with_faults(typed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Typed trades with `codes`, the input rules that each breaks."""
     currencies = dimension(rates.select(F.col("currency").alias("known")).distinct())
-    t = t.join(currencies, t["price_currency"] == currencies["known"], "left")
-    checks = F.array(
+    t = typed.join(currencies, typed["price_currency"] == currencies["known"], "left")
+    return t.withColumn("codes", F.array_compact(F.array(
         F.when(F.col("known").isNull(), F.lit("unsupported_currency")),
         F.when(F.col("fee") > 0, F.lit("fee_positive")),
         F.when(F.col("fee_currency").isNotNull() & (F.col("fee_currency") != "EUR"), F.lit("fee_not_eur")),
-        F.when(
-            F.col("ts").isNull() | F.col("isin").isNull() | F.col("quantity").isNull() | F.col("price").isNull(),
-            F.lit("bad_row"),
-        ),
-    )
-    flagged = t.select("row_id", "account_id", "isin", F.explode(F.array_compact(checks)).alias("code"))
+        F.when(~_readable(), F.lit("bad_row")),
+    ))).drop("known")
+
+
+def degiro_validation(rows: DataFrame, rules: DataFrame, rates: DataFrame) -> DataFrame:
+    """Input-rule breaches of kept export rows, as (source, ref, code, severity, keys)."""
+    flagged = _with_faults(kept_trades(rows, rules), rates).select("row_id", "account_id", "isin", F.explode("codes").alias("code"))
     return issue_rows(flagged, "deg", "row_id", F.col("code"), "error", "account_id", "isin")
 
 
+def judged_rows(rows: DataFrame, rules: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every export row, typed, with what is wrong with it: one pass for the ledger and all problems.
+
+    `dropped` is why a row is no trade or no longer one (null for trades); `codes` are the input
+    rules that a trade breaks. See `judged_ledger` and `judged_issues`.
+    """
+    typed = _with_faults(_with_transfer_rule(scan_degiro(rows, "reason"), rules), rates)
+    transfer = F.when(F.col("rule_id").isNotNull(), F.lit("transfer_excluded"))
+    return typed.withColumn("dropped", F.coalesce("reason", transfer)).drop("reason", "rule_id")
+
+
+def judged_ledger(judged: DataFrame) -> DataFrame:
+    """The trade ledger in rows of `judged_rows`."""
+    return numbered(_as_trades(judged.filter(F.col("dropped").isNull())))
+
+
+def judged_issues(judged: DataFrame) -> DataFrame:
+    """The problems in rows of `judged_rows`: dropped rows for information, broken rules as errors."""
+    dropped = judged.filter(F.col("dropped").isNotNull())
+    broken = judged.filter(F.col("dropped").isNull()).withColumn("code", F.explode("codes"))
+    return issue_rows(dropped, "deg", "row_id", F.col("dropped"), "info", "account_id", "isin").unionByName(
+        issue_rows(broken, "deg", "row_id", F.col("code"), "error", "account_id", "isin")
+    )
+
+
 def export_faults(rows: DataFrame) -> DataFrame:
     """(file_id, fault) for export files with a trade whose time cannot be read."""
     typed = scan_degiro(non_trade_reason(rows).filter("kept"))

@@ -31,23 +31,43 @@ def _trade_prefix(category: str) -> str:
     return f"Trades,Data,Order,{category},"
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    """The header and data lines of trades and corporate actions, with their prefix as `kind` and split into fields."""
+    prefixes = [TRADE_HEADER, ACTION_HEADER, ACTION_DATA, _trade_prefix(STOCKS), _trade_prefix(OPTIONS)]
+    kind = F.coalesce(*[F.when(F.col("line").startswith(p), F.lit(p)) for p in prefixes])
+    return lines.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
+        "file_id", "line_no", "line_id", "account_id", "kind", csv_fields(F.col("line")).alias("fields")
+    )
+
+
+# Written parses per lines frame (see `parse_once`).
+_WRITTEN: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
+def parse_once(lines: DataFrame) -> DataFrame:
+    """Split the lines of `lines` into fields now and write them, for jobs that need rows and problems of all sections.
+
+    What the other functions here read of this very frame then comes from the written table.
+    """
+    _WRITTEN[lines] = materialize(_parsed(lines))
+    return lines
+
+
 def _bind(lines: DataFrame, header_prefix: str, sections: dict[str, str]) -> dict[str, DataFrame]:
     """Bind each section's data rows to its header and check widths.
 
     Returns frames 'rows' (accepted rows with header and fields), 'fatal' (file and
     section with the line that made it fatal and a code) and 'skipped' (rows dropped).
     """
-    category = reduce(
-        lambda acc, kv: acc.when(F.col("line").startswith(kv[1]), F.lit(kv[0])),
-        list(sections.items())[1:],
-        F.when(F.col("line").startswith(list(sections.values())[0]), F.lit(list(sections)[0])),
-    )
-    data = lines.withColumn("category", category).filter(F.col("category").isNotNull())
-    data = data.select("file_id", "line_no", "line_id", "account_id", "category", csv_fields(F.col("line")).alias("fields"))
-    headers = lines.filter(F.col("line").startswith(header_prefix)).select(
+    parsed = _WRITTEN.get(lines)
+    parsed = _parsed(lines) if parsed is None else parsed
+    category = F.coalesce(*[F.when(F.col("kind") == prefix, F.lit(name)) for name, prefix in sections.items()])
+    data = parsed.withColumn("category", category).filter(F.col("category").isNotNull())
+    data = data.select("file_id", "line_no", "line_id", "account_id", "category", "fields")
+    headers = parsed.filter(F.col("kind") == header_prefix).select(
         "file_id",
         F.col("line_no").alias("header_line"),
-        F.transform(csv_fields(F.col("line")), lambda f: F.trim(f)).alias("header"),
+        F.transform("fields", lambda f: F.trim(f)).alias("header"),
     )
     # The first data row of each file and section, as plain numbers so the aggregates
     # stay hash-based; the header bound to it is found by its line number.
