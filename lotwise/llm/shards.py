@@ -1,6 +1,7 @@
 """Sharding by balanced label propagation: linked documents share a shard, shard sizes stay even.
 
-Documents start in shards by a hash. In each round every link group proposes the shard that
+Link groups are laid end to end, larger ones first, and that line is cut into equal stretches:
+each group starts in the shard of its stretch, and few have to move. In each round every link group proposes the shard that
 most of its documents are in, among those with room for the whole group, and settles there as
 far as the shard's quota admits it. Groups that weren't admitted propose again, until all are
 settled. A last step evens the row counts out exactly with unlinked documents, as nothing is
@@ -24,6 +25,11 @@ def _dealt(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(PARTS)).cast("int")
 
 
+def _larger_first() -> Column:
+    """Parts of groups (key, n) by size."""
+    return PARTS * (64 - F.floor(F.log2("n"))).cast("int") + _dealt("key")
+
+
 def _quota(shards: int, rows: int) -> Column:
     return F.lit(rows // shards) + (F.col("shard") < rows % shards).cast("int")
 
@@ -39,6 +45,16 @@ def _shard_sized(links: DataFrame, most: int) -> DataFrame:
     return links.where(F.col("n") <= most).select("row", "key").unionByName(split)
 
 
+def _line_up(links: DataFrame, shards: int) -> DataFrame:
+    """(row, shard, settled): the rows of `links` in the shards where they start, none settled."""
+    own = materialize(links.groupBy("row").agg(F.min("key").alias("key")))
+    groups = own.groupBy("key").agg(F.count("*").alias("n")).withColumns({"all": F.lit(0), "order": -F.col("n")})
+    lined = materialize(running_total(groups, "all", _larger_first(), ["order", "key"], F.col("n"), "at"))
+    rows = lined.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    stretch = F.floor(F.col("at") * shards / F.lit(max(1, rows))).cast("int")
+    return own.join(lined.select("key", stretch.alias("shard")), "key").select("row", "shard", F.lit(False).alias("settled"))
+
+
 def _propagate(state: DataFrame, links: DataFrame, shards: int, rows: int) -> DataFrame:
     """One round over the linked rows: `state` (row, shard, settled) with more of them settled."""
     used = state.where("settled").groupBy("shard").agg(F.count("*").alias("used"))
@@ -60,7 +76,7 @@ def _propagate(state: DataFrame, links: DataFrame, shards: int, rows: int) -> Da
 
     # Larger groups come first, as smaller ones find room more easily.
     units = asking.groupBy("key", "wish").agg(F.count("*").alias("n"), (-F.count("*")).alias("order"))
-    queue = running_total(units, "wish", PARTS * (64 - F.floor(F.log2("n"))).cast("int") + _dealt("key"), ["order", "key"], F.col("n"), "at")
+    queue = running_total(units, "wish", _larger_first(), ["order", "key"], F.col("n"), "at")
     # A group is cut only where it is the first to ask and no shard has room for all of it.
     taken = F.when(F.col("at") + F.col("n") <= F.col("room"), F.col("n")).when(F.col("at") == 0, F.col("room"))
     admitted = queue.join(F.broadcast(rooms.withColumnRenamed("shard", "wish")), "wish").select("key", "n", taken.alias("taken")).where("taken > 0")
@@ -109,7 +125,7 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int = 40) -> DataFr
     first = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")
     n = rows.count()
     links = materialize(_shard_sized(links.join(shared, "key"), max(1, n // shards)))
-    state = materialize(links.select("row").distinct().select("row", first, F.lit(False).alias("settled")))
+    state = materialize(_line_up(links, shards))
     while state.where("not settled").take(1):
         state = materialize(_propagate(state, links, shards, n))
     settled = state.select("row", F.col("shard").alias("own"))
