@@ -23,11 +23,6 @@ from lotwise.session import materialize, read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """`docs` with a number for each document, which is its doc_id where it has one."""
-    return docs.select(*COLUMNS).withColumn("key", F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
-
-
 def _as_ids(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("key").alias("doc_id"), "text", "lang")
 
@@ -41,10 +36,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    docs = _keyed(docs)
+    # An id may come with several texts, so documents go by both.
+    docs = docs.select(*COLUMNS).withColumn("key", F.xxhash64("doc_id", "text"))
     copies = materialize(near_duplicates(_as_ids(docs)).where("not kept").select(F.col("doc_id").alias("key")).distinct())
-    kept = docs.join(dimension(copies), "key", "left_anti").withColumn("hash", F.xxhash64("text"))
-    return kept.dropDuplicates(["key", "hash"]).select(*COLUMNS)
+    return docs.join(dimension(copies), "key", "left_anti").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
