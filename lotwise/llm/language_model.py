@@ -9,7 +9,7 @@ show how well the models do on unseen texts.
   are joined with the table of counts.
 - Subword frequencies come from the same table, so each distinct word is split once.
 - The attention model trains in the tasks, each on its share of the training texts, and the
-  weights are averaged. All training texts pass through it in each of `ROUNDS` rounds.
+  weights are averaged. All training texts pass through it, `ROUNDS` times.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from lotwise.session import materialize
 
 HEAD_WORDS = 1_000_000
 PIECE = 2 << 20
-ROUNDS = 2
+ROUNDS = 1
 # Weights travel between tasks in blocks of so many.
 WEIGHT_BLOCK = 4096
 

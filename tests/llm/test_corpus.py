@@ -178,3 +178,9 @@ def test_pipeline_on_odd_rows(spark, data_dir, tmp_path):
     empty = spark.createDataFrame([], DOCS)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0
+
+
+def test_documents_that_share_an_id_keep_their_own_texts(spark):
+    a, b = (" ".join(f"{w}{i}" for i in range(30)) for w in "ab")
+    docs = spark.createDataFrame([(3, a, "en", "s", 1), (7, a, "en", "s", 1), (7, b, "en", "s", 1), (7, b, "en", "s", 1)], DOCS)
+    assert sorted(r.text for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()) == [a, b]
