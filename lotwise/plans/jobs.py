@@ -23,7 +23,7 @@ from lotwise.operators.replay import TIERS
 from lotwise.plans import exports
 from lotwise.plans.gains import ALL_YEARS, GainsOptions, GainsRun
 from lotwise.session import configure, ensure_checkpoint_dir, materialize, output_dir, read_table
-from lotwise.sources import config, degiro, files, statements, strict
+from lotwise.sources import config, degiro, dividends, files, statements, strict
 
 
 class Tables:
@@ -685,6 +685,15 @@ def holdings_outlook(spark: SparkSession, base: str, tax_year: int = 2024) -> Da
     return valuation.holdings_outlook(lots, run.adjusted, t.fx_yearly, tax_year)
 
 
+def dividend_income(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Dividends of the statements per instrument and year; lines that can't be read go to `issues/` under `out_dir`."""
+    out_dir = out_dir or output_dir(spark, "dividend_income")
+    t = Tables(spark, base)
+    rows = materialize(dividends.dividend_rows(t.ibkr_lines))
+    dividends.dividend_issues(rows).write.mode("errorifexists").option("header", True).csv(f"{out_dir}/issues")
+    return dividends.dividend_income(rows, t.fx_yearly)
+
+
 def _statement_options(asset: str, splits_on: bool = True, **options) -> GainsOptions:
     """Options of a run over statement trades, keyed by symbol; options are not restated for splits."""
     return GainsOptions(splits_on=splits_on and asset == "stock", split_key="symbol", **options)

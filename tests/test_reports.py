@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.plans.gains import GainsOptions, GainsRun
 from lotwise.operators import reports
@@ -90,6 +91,14 @@ def test_exports_keep_every_year_and_all_text(run, spark, tmp_path):
     assert (written.date_time, written.description) == ("2022-05-09 20:25:00", ' A "B", C  ')
 
 
+def test_names_with_line_breaks_are_one_row(run, tmp_path):
+    results = run.results().withColumn("instrument_name", F.concat("instrument_name", F.lit("\n second line ")))
+    counts = exports.export_reports(run, results, str(tmp_path)).where("kind = 'results'")
+    assert [r.rows for r in counts.collect()] == [3]
+    back = results.sparkSession.read.options(**config.CSV_OPTIONS).csv(f"{tmp_path}/results")
+    assert sorted(r.instrument_name for r in back.collect()) == sorted(r.instrument_name for r in results.collect())
+
+
 def test_positions_start_with_the_first_trade(spark):
     ledger = spark.createDataFrame(
         [("A1", "I1", datetime(1998, 2, 2), 10), ("A1", "I1", datetime(2001, 2, 2), 5)],

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from lotwise.functions import csv_fields
-from lotwise.sources import config, degiro, statements
+from lotwise.operators.ledger import instrument_by_prefix
+from lotwise.sources import config, degiro, dividends, statements
 
 LINES = "line_id bigint, account_id string, file_id bigint, line_no int, line string"
 STOCK_HEADER = (
@@ -207,3 +208,43 @@ def test_schedules_hold_distinct_years_and_strings(spark):
     got = config.scan_strategies(files, files.select("account_id")).orderBy("year").collect()
     assert [(r.account_id, r.year, r.strategy) for r in got] == [("A0", 2021, "fifo"), ("A0", 2022, "LIFO")]
     assert {r.ref for r in config.scan_strategies_issues(files).collect()} == {1, 2, 4, 5, 6, 7}
+
+
+def test_action_symbols_lose_any_outer_white_space_and_missing_text_is_an_issue(spark):
+    header = "Corporate Actions,Header,Asset Category,Currency,Report Date,Date/Time,Description,Quantity"
+    row = 'Corporate Actions,Data,Stocks,USD,2022-01-03,"2022-01-03, 20:25:00",{},1'
+    lines = _lines(spark, {1: [header, row.format("\tACME \t(US0000000001) Split 2 for 1"), row.format("ACME Split 2 for 1")]})
+    overrides = spark.createDataFrame([], "symbol string, isin string")
+    assert [(r.symbol, r.isin) for r in statements.action_identifiers(lines, overrides).collect()] == [("ACME", "US0000000001")]
+    assert [r.ref for r in statements.action_identifiers_issues(lines).collect()] == [3]
+
+
+def test_dividends_follow_the_header_before_them(spark, monkeypatch):
+    monkeypatch.setattr(dividends, "PART_LINES", 2)
+    lines = _lines(spark, {1: [
+        "Dividends,Data,USD,2021-05-03,EARLY Cash Dividend USD 1,9",
+        "Dividends,Header,Currency,Date,Description,Amount",
+        "Dividends,Data,USD,2021-05-03,ACME(US0000000001) Cash Dividend USD 0.1 per Share,10.5",
+        'Dividends,Data,USD,2021-08-03,ACME Cash Dividend USD 0.1,"1,000"',
+        "Dividends,Data,Total,,,1010.5",
+        "Dividends,Header,Date,Amount,Currency,Description",
+        "Dividends,Data,2021-09-03,-10.5,USD,ACME (corrected)",
+        "Dividends,Data,2022-09-03,7,CHF,OTHER Cash Dividend",
+        "Dividends,Data,2022-09-31,7,CHF,OTHER Cash Dividend",
+        "Dividends,Data,2022-09-03,7,CHF",
+    ]})
+    rates = spark.createDataFrame([("USD", 2021, Decimal("20.5"))], "currency string, year int, rate decimal(10,4)")
+    rows = dividends.dividend_rows(lines)
+    got = dividends.dividend_income(rows, rates).orderBy("symbol").collect()
+    assert [tuple(r)[1:] for r in got] == [("ACME", 2021, "USD", 1000, 20500), ("OTHER", 2022, "CHF", 7, None)]
+    assert sorted(r.ref for r in dividends.dividend_issues(rows).collect()) == [1, 5, 9, 10]
+
+
+def test_prefixes_find_the_first_name_in_export_order(spark):
+    names = [("A", "I1", "ALPHA ONE", 2, 5), ("A", "I2", "ALPHA", 2, 4), ("A", "I3", "ALP", 3, 1), ("B", "I4", "beta", 1, 1)]
+    ledger = spark.createDataFrame(names, "account_id string, instrument_id string, instrument_name string, file_id bigint, line_no int")
+    got = {(r.account_id, r.prefix): r.instrument_id for r in instrument_by_prefix(ledger, ["ALPHA", "ALP", "ALPHA ONE", "b"]).collect()}
+    assert got == {
+        ("A", "ALPHA"): "I2", ("A", "ALP"): "I2", ("A", "ALPHA ONE"): "I1", ("A", "b"): None,
+        ("B", "ALPHA"): None, ("B", "ALP"): None, ("B", "ALPHA ONE"): None, ("B", "b"): "I4",
+    }

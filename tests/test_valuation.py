@@ -39,6 +39,12 @@ def test_the_holding_period_counts_whole_days(spark):
         assert value_matches(replayed, rates(spark)).first().exempt is exempt
 
 
+def test_held_days_are_rounded_down(spark):
+    trades = [("2023-03-10 12:00:00", -1, 10), ("2023-03-10 13:00:00", 1, 9), ("2023-04-01 00:00:00", 1, 9), ("2023-04-02 12:00:00", -1, 9)]
+    valued = value_matches(replay(prepared(spark, trades)), rates(spark)).orderBy("sale_seq")
+    assert [r.held_days for r in valued.collect()] == [-1, 1]
+
+
 def test_an_option_counts_a_hundred_times(spark):
     got = gains(spark, [("2022-05-02 09:00:00", 2, "1.5"), ("2022-05-04 09:00:00", -2, 4)], multiplier=100)
     assert (got[2022].income, got[2022].cost) == (20_000, 7_500)
@@ -49,7 +55,7 @@ def test_a_missing_rate_leaves_no_sum_and_is_named(spark):
     got = gains(spark, trades, currency="CHF")
     assert got[2022].income is None and got[2022].rate_missing
     issues = fx_convert_issues(prepared(spark, trades, currency="CHF"), rates(spark), "deg", "seq").orderBy("ref").collect()
-    assert [(i.ref, i.code, i.currency, i.year, i.instrument_id) for i in issues] == [(n, "no_rate", "CHF", 2022, "XX0000000001") for n in (1, 2)]
+    assert [(i.ref, i.code, i.detail, i.instrument_id) for i in issues] == [(n, "no_rate", "CHF 2022", "XX0000000001") for n in (1, 2)]
 
 
 def test_an_unmatched_sale_gives_zeros_in_its_year(spark):
