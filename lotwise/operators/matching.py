@@ -75,12 +75,6 @@ def resolve_strategy(ledger: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def strategy_failures(resolved: DataFrame) -> DataFrame:
-    """Histories (per scenario) with any sale whose strategy is in error."""
-    keys = [*_scenario_keys(resolved), *HISTORY]
-    return resolved.filter(F.col("strategy_error")).select(*keys).distinct()
-
-
 def failing_histories(ledger: DataFrame, schedule: DataFrame, scenarios: list[str]) -> DataFrame:
     """(scenario, history) pairs with a sale whose strategy is in error, and the year of the first as `since`.
 
