@@ -54,7 +54,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter(kinds, lambda k: k == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(spans_as_text(base), 256).alias("base_sha256"),
-        spans_as_text(F.col("spans")).alias("spans"),
+        spans_as_text(F.col("spans")).alias("spans"), F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 
