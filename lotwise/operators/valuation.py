@@ -30,7 +30,7 @@ def _rate(df: DataFrame, rates: DataFrame, currency: str, ts: str, name: str) ->
     return df.join(r, cond, "left").select(df["*"], F.col(f"{name}.rate").alias(name))
 
 
-def _home(units: Column, rate: Column) -> Column:
+def home_amount(units: Column, rate: Column) -> Column:
     """Amount times rate, exact: units narrowed to decimal(24,6) before the multiplication."""
     return (units.cast("decimal(24,6)") * rate).cast(MONEY)
 
@@ -67,8 +67,8 @@ def fx_convert(ledger: DataFrame, rates_table: DataFrame) -> DataFrame:
         "seq",
         "price_rate",
         "fee_rate",
-        _home(F.col("price") * F.col("multiplier"), F.col("price_rate")).alias("price_home"),
-        _home(F.col("fee"), F.col("fee_rate")).alias("fee_home"),
+        home_amount(F.col("price") * F.col("multiplier"), F.col("price_rate")).alias("price_home"),
+        home_amount(F.col("fee"), F.col("fee_rate")).alias("fee_home"),
         "currency",
         "fee_currency",
         "ts",
@@ -96,11 +96,11 @@ def value_matches(
     rows = _rate(rows, rates, "buy_fee_currency", "buy_ts", "buy_fee_rate")
     is_match = F.col("kind") == "match"
     qty_units = F.col("quantity") * F.col("multiplier")
-    income = _home(qty_units * F.col("sale_price"), F.col("sale_rate"))
+    income = home_amount(qty_units * F.col("sale_price"), F.col("sale_rate"))
     if break_even:
         cost = _average_cost(qty_units, F.col("sale_bep"), F.col("buy_rate"))
     else:
-        cost = _home(qty_units * F.col("buy_price"), F.col("buy_rate"))
+        cost = home_amount(qty_units * F.col("buy_price"), F.col("buy_rate"))
     held = whole_days(F.col("buy_ts"), F.col("sale_ts"))
     exempt = is_match & ~F.col("is_short_cover") & (held > holding_days)
     closes = F.greatest("sale_ts", "buy_ts")
@@ -110,10 +110,10 @@ def value_matches(
         "kind",
         F.when(is_match, income).otherwise(F.lit(0).cast(MONEY)).alias("income"),
         F.when(is_match, cost).otherwise(F.lit(0).cast(MONEY)).alias("cost"),
-        F.when(is_match & F.col("carries_buy_fee"), _home(F.col("buy_fee"), F.col("buy_fee_rate")))
+        F.when(is_match & F.col("carries_buy_fee"), home_amount(F.col("buy_fee"), F.col("buy_fee_rate")))
         .otherwise(F.lit(0).cast(MONEY))
         .alias("buy_fee_home"),
-        _home(F.col("sale_fee"), F.col("sale_fee_rate")).alias("sale_fee_home"),
+        home_amount(F.col("sale_fee"), F.col("sale_fee_rate")).alias("sale_fee_home"),
         F.when(is_match, held).alias("held_days"),
         F.coalesce(exempt, F.lit(False)).alias("exempt"),
         F.when(is_match, F.year(closes)).otherwise(F.year("sale_ts")).alias("tax_year"),
@@ -188,25 +188,31 @@ def tax_year_attribution(valued: DataFrame) -> DataFrame:
     )
 
 
-def holdings_outlook(lots: DataFrame, ledger: DataFrame, rates_table: DataFrame, tax_year: int) -> DataFrame:
-    """Each open long lot with the time from which its sale is exempt, and what a sale would gain now.
+def held_at_market(lots: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The long `lots` with their currency and multiplier and the price of the instrument's latest trade in any account.
 
-    lots: rows of `matching.open_lots`. ledger: the split-adjusted trades behind them, up to the
-    end of `tax_year`. The market price is that of the instrument's latest trade in any account.
-    Lots are valued at the rate of the year they were bought in, the market price at that of
-    `tax_year`; without one of them there is no gain. Fees are left out.
+    lots: rows of `matching.open_lots`. ledger: the split-adjusted trades behind them.
     """
-    rates = dimension(fx_rates(rates_table))
     latest = F.max_by(F.struct("price", "currency"), F.struct("ts", "row_id")).alias("latest")
     market = ledger.groupBy("instrument_id").agg(latest).select(
-        "instrument_id", F.col("latest.price").alias("market_price"), F.col("latest.currency").alias("market_currency"),
-        F.make_timestamp_ntz(F.lit(tax_year), *map(F.lit, (12, 31, 0, 0, 0))).alias("market_ts"),
+        "instrument_id", F.col("latest.price").alias("market_price"), F.col("latest.currency").alias("market_currency")
     )
     held = lots.filter(F.col("side") == "long").join(ledger.select(*HISTORY, "seq", "currency", "multiplier"), [*HISTORY, "seq"])
-    rows = _rate(_rate(held.join(market, "instrument_id"), rates, "market_currency", "market_ts", "market_rate"), rates, "currency", "ts", "lot_rate")
+    return held.join(market, "instrument_id")
+
+
+def holdings_outlook(held: DataFrame, rates_table: DataFrame, tax_year: int) -> DataFrame:
+    """Each lot of `held_at_market` with the time from which its sale is exempt, and what a sale would gain now.
+
+    Lots are valued at the rate of the year they were bought in, the market price at that of
+    `tax_year`; without one of them there is no gain. Fees are left out.
+    """
+    rates = dimension(fx_rates(rates_table))
+    held = held.withColumn("market_ts", F.make_timestamp_ntz(F.lit(tax_year), *map(F.lit, (12, 31, 0, 0, 0))))
+    rows = _rate(_rate(held, rates, "market_currency", "market_ts", "market_rate"), rates, "currency", "ts", "lot_rate")
     units = F.col("remaining_quantity") * F.col("multiplier")
     narrow = "decimal(30,10)"
-    gain = _home(units * F.col("market_price"), F.col("market_rate")).cast(narrow) - _home(units * F.col("price"), F.col("lot_rate")).cast(narrow)
+    gain = home_amount(units * F.col("market_price"), F.col("market_rate")).cast(narrow) - home_amount(units * F.col("price"), F.col("lot_rate")).cast(narrow)
     return rows.select(
         *HISTORY, "seq", "ts", "remaining_quantity", "price",
         (F.col("ts") + F.make_dt_interval(F.lit(HOLDING_DAYS + 1))).alias("exempt_from"),

@@ -328,7 +328,7 @@ def resolve_strategy(spark: SparkSession, base: str, tax_year: int = 2024, strat
     )
 
 
-def _adjusted(t: Tables) -> DataFrame:
+def adjusted_ledger(t: Tables) -> DataFrame:
     led = t.degiro_ledger()
     return splits.split_adjust(led, splits.applicable_splits(led, t.splits()))
 
@@ -336,7 +336,7 @@ def _adjusted(t: Tables) -> DataFrame:
 def match_with(spark: SparkSession, base: str, strategy: str) -> DataFrame:
     """Matches of every history replayed with one strategy for all sales."""
     t = Tables(spark, base)
-    replayed = matching.replay(matching.with_constant_strategy(_adjusted(t), strategy))
+    replayed = matching.replay(matching.with_constant_strategy(adjusted_ledger(t), strategy))
     return matching.matches(replayed)
 
 
@@ -346,7 +346,7 @@ def match_fifo(spark: SparkSession, base: str) -> DataFrame:
     Shares are paired by their place in line; only histories with a buy and a sale at the same
     instant are replayed.
     """
-    ledger = materialize(_adjusted(Tables(spark, base)))
+    ledger = materialize(adjusted_ledger(Tables(spark, base)))
     instant = dimension(materialize(intervals.same_instant_histories(ledger)))
     replayed = matching.replay(matching.with_constant_strategy(ledger.join(instant, list(HISTORY), "left_semi"), "fifo"), average=False)
     in_line = intervals.fifo_matches(ledger.join(instant, list(HISTORY), "left_anti"))
@@ -392,7 +392,7 @@ def open_lots(spark: SparkSession, base: str) -> DataFrame:
 def break_even_price(spark: SparkSession, base: str) -> DataFrame:
     """Moving average cost per ledger row."""
     t = Tables(spark, base)
-    replayed = matching.replay(matching.with_constant_strategy(_adjusted(t), "fifo"), want_bep=True)
+    replayed = matching.replay(matching.with_constant_strategy(adjusted_ledger(t), "fifo"), want_bep=True)
     return matching.break_even_prices(replayed)
 
 
@@ -674,15 +674,20 @@ def amended_returns(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def holdings_outlook(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
-    """Lots held at the end of `tax_year`: when each becomes tax-free and what selling it would gain."""
-    t = Tables(spark, base)
+def held_lots(t: Tables, tax_year: int) -> DataFrame:
+    """Lots held at the end of `tax_year` at the market prices of that time (see `valuation.held_at_market`)."""
     options = GainsOptions(tax_year=tax_year)
     schedule = t.schedule(tax_year, options.strategy, t.deg_rows.select("account_id"))
     ledger = ledger_ops.ledger_as_of(t.degiro_ledger(), tax_year)
     run = GainsRun(ledger, t.splits(), t.split_expectations, schedule, t.fx_yearly, options)
     lots = matching.open_lots(run.replayed).join(run.strategy_failed.select(*HISTORY), list(HISTORY), "left_anti")
-    return valuation.holdings_outlook(lots, run.adjusted, t.fx_yearly, tax_year)
+    return valuation.held_at_market(lots, run.adjusted)
+
+
+def holdings_outlook(spark: SparkSession, base: str, tax_year: int = 2024) -> DataFrame:
+    """Lots held at the end of `tax_year`: when each becomes tax-free and what selling it would gain."""
+    t = Tables(spark, base)
+    return valuation.holdings_outlook(held_lots(t, tax_year), t.fx_yearly, tax_year)
 
 
 def dividend_income(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -694,7 +699,7 @@ def dividend_income(spark: SparkSession, base: str, out_dir: str | None = None)
     return dividends.dividend_income(rows, t.fx_yearly)
 
 
-def _statement_options(asset: str, splits_on: bool = True, **options) -> GainsOptions:
+def statement_options(asset: str, splits_on: bool = True, **options) -> GainsOptions:
     """Options of a run over statement trades, keyed by symbol; options are not restated for splits."""
     return GainsOptions(splits_on=splits_on and asset == "stock", split_key="symbol", **options)
 
@@ -720,7 +725,7 @@ def issues_report(spark: SparkSession, base: str) -> DataFrame:
         ledger_ops.instrument_names_issues(run.ledger, "row_id").withColumn("source", F.lit("deg")),
         ledger_ops.instrument_by_prefix_issues(run.ledger, DEFAULT_PREFIXES),
         run.issues(),
-        *(_ibkr_run(t, asset, _statement_options(asset)).issues() for asset in ("stock", "option")),
+        *(_ibkr_run(t, asset, statement_options(asset)).issues() for asset in ("stock", "option")),
     ]
     return union_issues(parts).select(*ISSUE_COLUMNS)
 
@@ -767,7 +772,7 @@ def degiro_tax_report(
 def _statement_report(spark, base, out_dir, asset, tax_year, splits_on, break_even, holding_test, strategy, allow, deny):
     out_dir = out_dir or output_dir(spark, f"ibkr_{asset}_tax_report")
     t = Tables(spark, base)
-    options = _statement_options(
+    options = statement_options(
         asset, splits_on, tax_year=tax_year, break_even=break_even, holding_test=holding_test, strategy=strategy, allow=allow, deny=list(deny)
     )
     statements.parse_once(t.ibkr_lines)

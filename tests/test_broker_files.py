@@ -105,12 +105,12 @@ def test_outlook_values_lots_at_the_latest_price_of_any_account(spark):
     ], LEDGER)
     rates = spark.createDataFrame([("USD", 2021, Decimal(20)), ("USD", 2022, Decimal(30))], "currency string, year int, rate decimal(10,4)")
     lots = matching.open_lots(matching.replay(matching.with_constant_strategy(ledger, "fifo")))
-    got = valuation.holdings_outlook(lots, ledger, rates, 2022).orderBy("account_id", "seq").collect()
+    got = valuation.holdings_outlook(valuation.held_at_market(lots, ledger), rates, 2022).orderBy("account_id", "seq").collect()
     assert [(r.account_id, r.seq, r.remaining_quantity, r.market_price, r.unrealised_profit) for r in got] == [
         ("A", 1, 7, 7, 7 * (7 * 30 - 4 * 20)), ("B", 1, 1, 7, 30), ("B", 2, 1, 7, 0),
     ]
     assert got[0].exempt_from == datetime(2024, 1, 2, 9)
-    unknown = valuation.holdings_outlook(lots, ledger, rates, 2023)
+    unknown = valuation.holdings_outlook(valuation.held_at_market(lots, ledger), rates, 2023)
     assert {r.unrealised_profit for r in unknown.collect()} == {None}
 
 
