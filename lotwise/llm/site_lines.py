@@ -33,7 +33,8 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.3) -> DataFrame:
     lines = rows.select("row", "host", F.explode(F.array_distinct(F.transform(split, lambda x: F.xxhash64(x)))).alias("line"))
     texts = rows.groupBy("host", F.xxhash64("text").alias("hash")).agg(F.min("row").alias("row"))
     totals = texts.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = lines.join(texts.select("row"), "row", "left_semi").groupBy("host", "line").agg(F.count("*").alias("n")).where("n > 1")
+    # Each row is there once at most. A semi join would be moved before the split and shuffle whole texts.
+    counts = lines.join(texts.select("row"), "row").groupBy("host", "line").agg(F.count("*").alias("n")).where("n > 1")
     common = counts.join(totals, "host").where(F.col("n") > ratio * F.col("pages")).select("host", "line")
     dropped = lines.join(common, ["host", "line"]).groupBy("row").agg(F.collect_set("line").alias("dropped"))
     keep = F.filter(split, lambda x: ~F.coalesce(F.array_contains("dropped", F.xxhash64(x)), F.lit(False)))
