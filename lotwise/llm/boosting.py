@@ -45,15 +45,17 @@ class BoostedTrees:
     rate: float
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, trees: int = 30, depth: int = 3, rate: float = 0.3, ridge: float = 1.0) -> BoostedTrees:
-        """Fitted to labels `y` of 0 and 1. Without rows of both labels it predicts the share of ones."""
-        share = (y.sum() + 0.5) / (len(y) + 1)
+    def fit(
+        cls, x: np.ndarray, y: np.ndarray, n: np.ndarray, trees: int = 30, depth: int = 3, rate: float = 0.3, ridge: float = 1.0
+    ) -> BoostedTrees:
+        """Fitted to labels `y` of 0 and 1, row i counting `n[i]` times. Without rows of both labels it predicts the share of ones."""
+        share = ((n * y).sum() + 0.5) / (n.sum() + 1)
         model = cls([], float(np.log(share / (1 - share))), rate)
         if 0 < y.sum() < len(y):
             odds = np.full(len(y), model.start)
             for _ in range(trees):
                 p = 1 / (1 + np.exp(-odds))
-                model.trees.append(_grow(x, y - p, p * (1 - p), depth, ridge))
+                model.trees.append(_grow(x, n * (y - p), n * p * (1 - p), depth, ridge))
                 odds += rate * _values(model.trees[-1], x)
         return model
 

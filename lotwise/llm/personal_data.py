@@ -16,6 +16,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +42,8 @@ _LOOSE_NUMBER = re.compile(r"[+(]?[0-9](?:[ ().,/-]{0,2}[0-9]){6,}")
 _CONTEXT = tuple(re.compile(x, re.IGNORECASE) for x in (r"mail|contact", r"\bip\b|address|host|server", r"card|visa|credit|carte|karte|tarjeta", r"phone|tel|call|mobil|fax"))
 CONTEXT_CHARS = 30
 
-# Documents whose candidates the trees are fitted to, on average.
-TRAINING_DOCUMENTS = 20_000
-# Most candidates that the trees are fitted to, however long those documents are.
-TRAINING_CANDIDATES = 100_000
+# Lengths and counts from here on look the same to the trees.
+LONG = 40
 # Share of held-out candidates above a kind's threshold that must stem from strict matches.
 PRECISION = 0.9
 
@@ -109,11 +108,12 @@ def features(text: str, span: Span) -> list[float]:
     # Digits say nothing about an e-mail address.
     groups = [] if span.kind == "email" else re.findall("[0-9]+", own)
     before, after = text[max(0, span.start - CONTEXT_CHARS) : span.start], text[span.end : span.end + 1]
-    return [
-        float(KINDS.index(span.kind)), len(own), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
+    values = [
+        KINDS.index(span.kind), len(own), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
         own.count("."), own.count(" "), own.count("-"), own.count("("), own.count("@"), own.startswith("+"),
         before[-1:].isalnum(), after.isalnum(), before[-1:] in ('"', "'", "="), *(bool(x.search(before)) for x in _CONTEXT),
     ]
+    return [float(min(v, LONG)) for v in values]
 
 
 def loose_forms(own: str, kind: str) -> list[str]:
@@ -157,35 +157,39 @@ class Judge(NamedTuple):
     thresholds: np.ndarray  # by kind, as in KINDS
 
 
-def fit_judge(rows: list[tuple[list[float], bool]]) -> Judge:
-    """Trees and thresholds from (features, label) rows; every fourth is held out for the thresholds."""
+def fit_judge(x: np.ndarray, y: np.ndarray, held: np.ndarray, n: np.ndarray) -> Judge:
+    """Trees from rows of features `x` and labels `y` that occur `n` times; those `held` out set the thresholds."""
     thresholds = np.full(len(KINDS), np.inf)
-    if len(rows) < 8:
+    if n.sum() < 8:
         return Judge(BoostedTrees([], -10.0, 0.0), thresholds)
-    x, y = np.array([r[0] for r in rows], float), np.array([r[1] for r in rows], float)
-    held = np.arange(len(y)) % 4 == 3
-    trees = BoostedTrees.fit(x[~held], y[~held])
+    trees = BoostedTrees.fit(x[~held], y[~held], n[~held])
     for kind in range(len(KINDS)):
         own = held & (x[:, 0] == kind)
-        p, labels = trees.predict(x[own]), y[own]
         # Candidates with equal scores pass or fail together.
-        for value in np.unique(p):
-            if value >= 0.5 and labels[p >= value].mean() >= PRECISION:
-                thresholds[kind] = value
-                break
+        scores, place = np.unique(trees.predict(x[own]), return_inverse=True)
+        passed = lambda counts: np.cumsum(np.bincount(place, counts, len(scores))[::-1])[::-1]
+        precise = scores[(scores >= 0.5) & (passed(n[own] * y[own]) >= PRECISION * passed(n[own]))]
+        if len(precise):
+            thresholds[kind] = precise[0]
     return Judge(trees, thresholds)
 
 
-def _training_rows(docs: DataFrame) -> list[tuple[list[float], bool]]:
+def _learn(docs: DataFrame) -> Judge:
+    """A judge fitted to the examples of all documents, counted by their features; every fourth is held out."""
+
     def work(piece: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [row for text in piece.column("text").to_pylist() for row in examples(text)]
-        x = pa.array([[float(v) for v in r[0]] for r in rows], pa.list_(pa.float64()))
-        return pa.RecordBatch.from_arrays([x, pa.array([r[1] for r in rows], pa.bool_())], ["x", "y"])
+        rows = [
+            (x, y, crc32(f"{doc}:{i}".encode()) % 4 == 3)
+            for doc, text in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist())
+            for i, (x, y) in enumerate(examples(text))
+        ]
+        x = pa.array([r[0] for r in rows], pa.list_(pa.float64()))
+        return pa.RecordBatch.from_arrays([x, *(pa.array([r[k] for r in rows], pa.bool_()) for k in (1, 2))], ["x", "y", "held"])
 
-    share = max(1, docs.count() // TRAINING_DOCUMENTS)
-    sample = docs.where("text is not null").where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
-    rows = map_pieces(sample, work, "x array<double>, y boolean").orderBy(F.xxhash64("x"), "x", "y").limit(TRAINING_CANDIDATES)
-    return [(list(r.x), r.y) for r in rows.toLocalIterator()]
+    found = map_pieces(docs.where("text is not null"), work, "x array<double>, y boolean, held boolean")
+    counted = found.groupBy("x", "y", "held").agg(F.count("*").alias("n")).orderBy("x", "y", "held").toPandas()
+    x = np.array(counted["x"].tolist(), float).reshape(len(counted), -1)
+    return fit_judge(x, counted["y"].to_numpy(float), counted["held"].to_numpy(bool), counted["n"].to_numpy(float))
 
 
 def _find(judge: Judge):
@@ -224,11 +228,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     `spans` is an array of (kind, start, end, base), by kind as in `KINDS`, then start. Positions
     count code points, end exclusive. Base spans of different kinds may overlap; added ones
     overlap nothing. Null and empty texts have no spans; repeated rows are each searched;
-    other columns are ignored. The trees are fitted to about `TRAINING_DOCUMENTS` documents and
-    at most `TRAINING_CANDIDATES` candidates in them.
+    other columns are ignored. The trees learn from all documents.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    judge = fit_judge(_training_rows(texts))
+    judge = _learn(texts)
     return map_pieces(texts, _find(judge), "doc_id bigint, spans array<struct<kind:string,start:bigint,end:bigint,base:boolean>>")
 
 

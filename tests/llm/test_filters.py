@@ -6,6 +6,7 @@ import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.llm.page_text import extract_pages, main_text, minimum_cut
 from lotwise.llm.personal_data import base_spans, find_personal_data, spans_as_text
@@ -128,6 +129,16 @@ def test_loose_forms_are_found_among_look_alikes(spark):
     assert got[2000] == [("email", False)] and got[2001] == [("phone", False)] and got[2002] == [("email", False)]
 
 
+def test_few_documents_among_many_teach_the_trees(spark):
+    # Invented phone numbers.
+    number, teaches = F.lpad(F.col("doc_id").cast("string"), 4, "0"), F.pmod(F.xxhash64("doc_id"), F.lit(3)) != 0
+    text = F.when((F.col("doc_id") < 300) & teaches, F.concat(F.lit("call me at +1 212 555 "), number, F.lit(" or not"))).otherwise("no data")
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").withColumn("text", text)
+    loose = spark.createDataFrame([(-1, "call me at +1 212/555/1234 or not")], "doc_id bigint, text string")
+    spans = find_personal_data(docs.unionByName(loose)).where("doc_id = -1").first().spans
+    assert [(s.kind, s.base) for s in spans] == [("phone", False)]
+
+
 def test_quality_counts_and_verdicts(spark):
     draw = random.Random(6)
     common = "the of and to in is that for it was".split()
