@@ -1,6 +1,7 @@
 """Jobs that share one replay between scenarios, against plain runs of each scenario by itself."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -87,3 +88,15 @@ def test_least_taxed_strategy_of_an_account(spark):
     frame = spark.createDataFrame(rows, "account_id string, strategy string, status string, profit int, fees int").withColumn("tax_year", F.lit(2024))
     best = _rows(jobs.least_taxed(frame))
     assert best == [("A", 2024, "lifo", 65, 90), ("B", 2024, "fifo", 0, 0)]
+
+
+def test_only_returns_that_lacked_trades_are_replayed_apart(spark):
+    rows = [
+        ("A", "I1", datetime(2020, 5, 1), datetime(2020, 6, 1)), ("A", "I1", datetime(2021, 5, 1), datetime(2021, 6, 1)),
+        # Bought in 2020 but exported after the returns of 2020 and 2021 were filed.
+        ("A", "I2", datetime(2020, 5, 1), datetime(2022, 6, 1)), ("A", "I2", datetime(2021, 5, 1), datetime(2021, 6, 1)),
+    ]
+    merged = spark.createDataFrame(rows, "account_id string, instrument_id string, ts timestamp_ntz, exported_at timestamp_ntz")
+    got = jobs.filed_versions(merged).orderBy("instrument_id", "ts").collect()
+    assert [r.missed for r in got] == [[], [], [2020, 2021], [2020, 2021]]
+    assert [r.versions for r in got] == [[jobs.CURRENT], [jobs.CURRENT], [jobs.CURRENT], [jobs.CURRENT, 2021]]
