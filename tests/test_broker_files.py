@@ -58,6 +58,17 @@ def test_statement_lines_keep_their_text_and_number_over_blocks(spark, tmp_path)
         jobs.load_statement_files(spark, str(tmp_path / "in"), str(tmp_path / "strict"), strict_mode=True)
 
 
+def test_broker_files_are_read_once(spark, tmp_path):
+    _put(tmp_path, "exports/account_id=A/file_id=1/exported_at=2022-04-01 08%3A30%3A00", f"{ENGLISH}\n{TRADE.format('ACME', 'o1')}\n")
+    _put(tmp_path, "statements/account_id=U1/file_id=1", "a\nb\n")
+    rows, unknown = files.read_trade_exports(spark, str(tmp_path / "exports"))
+    lines = files.read_statements(spark, str(tmp_path / "statements"))
+    # What is left to do reads written tables; trades are not looked up by file again.
+    assert not [f for frame in (rows, unknown, lines) for f in frame.inputFiles() if f.startswith(tmp_path.as_uri())]
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == 1 and lines.count() == 2
+
+
 def test_files_without_faults_are_accepted(spark):
     rows = spark.createDataFrame([(1,), (1,), (2,)], "file_id bigint")
     faults = spark.createDataFrame([(2, "b"), (2, "a"), (2, "b")], "file_id bigint, fault string")
