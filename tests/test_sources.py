@@ -248,3 +248,15 @@ def test_prefixes_find_the_first_name_in_export_order(spark):
         ("A", "ALPHA"): "I2", ("A", "ALP"): "I2", ("A", "ALPHA ONE"): "I1", ("A", "b"): None,
         ("B", "ALPHA"): None, ("B", "ALP"): None, ("B", "ALPHA ONE"): None, ("B", "b"): "I4",
     }
+
+
+def test_statement_trades_are_typed_once_for_all_their_readers(spark):
+    # Made-up statement lines.
+    texts = ["Trades,Header,DataDiscriminator,Asset Category,Currency,Symbol,Date/Time,Quantity,T. Price,Comm/Fee",
+             'Trades,Data,Order,Stocks,USD,ABC,"2021-02-03, 04:05:06","1,200",2.5,-1', "Trades,Data,Order,Stocks,USD,ABC,2021-02-30,1,2,"]
+    lines = spark.createDataFrame([(i, "U1", 1, i, text) for i, text in enumerate(texts, 1)], "line_id bigint, account_id string, file_id bigint, line_no int, line string")
+    typed = statements.typed_statement_trades(statements.parse_once(lines))
+    assert statements.typed_statement_trades(lines) is typed
+    assert "Join" not in typed._jdf.queryExecution().optimizedPlan().toString()
+    got = typed.orderBy("line_no").select(F.col("ts").cast("string"), F.col("quantity").cast("int"), F.col("fee").cast("int")).collect()
+    assert [tuple(r) for r in got] == [("2021-02-03 04:05:06", 1200, -1), (None, 1, None)]
