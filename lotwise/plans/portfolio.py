@@ -14,7 +14,7 @@ from lotwise.operators import portfolio, reports
 from lotwise.plans.gains import ALL_YEARS, GainsOptions
 from lotwise.plans.jobs import Tables, adjusted_ledger, all_years_run, held_lots, statement_options
 from lotwise.session import materialize, output_dir
-from lotwise.sources import degiro, dividends
+from lotwise.sources import degiro, dividends, statements
 
 
 def portfolio_history(spark: SparkSession, base: str) -> DataFrame:
@@ -55,6 +55,8 @@ def annual_return(
     """
     out_dir = out_dir or output_dir(spark, "annual_return")
     t = Tables(spark, base)
+    # Stocks and options are read from the same statements.
+    statements.parse_once(t.ibkr_lines)
     exported = materialize(t.degiro_ledger())
     if deny is None:
         denied = _left_out(t, exported)

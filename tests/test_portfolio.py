@@ -90,6 +90,18 @@ def test_figures_to_file(spark, folder):
     assert {r.account_id: r.income for r in rows if r.kind == "dividends"} == {r.account_id: r.n or 0 for r in income.collect()}
 
 
+def test_figures_parse_statements_once(spark, folder, monkeypatch):
+    class Parsed(Exception):
+        pass
+
+    def parse(lines):
+        raise Parsed(lines.columns)
+
+    monkeypatch.setattr("lotwise.sources.statements.parse_once", parse)
+    with pytest.raises(Parsed, match="line_id"):
+        owner.annual_return(spark, folder)
+
+
 def test_denied_instruments_count_nowhere(spark, folder):
     symbols = [r.symbol for r in jobs.dividend_income(spark, folder).select("symbol").distinct().collect()]
     isins = [r.instrument_id for r in jobs.active_instruments(spark, folder).select("instrument_id").distinct().collect()]
