@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from helpers import PREPARED_SCHEMA
 from lotwise import STRATEGIES
 from lotwise.operators import intervals
 from lotwise.operators.matching import replay
-from lotwise.operators.replay import TIERS, _Lots, _Row
+from lotwise.operators.replay import TIERS, _Lots, _Row, _values
 
 START = datetime(2020, 1, 1, 10, 0)
 
@@ -176,6 +177,26 @@ def test_lots_by_price_take_few_steps():
     assert time.process_time() - started < 5
 
 
+def test_copied_lots_are_equal_and_independent():
+    lot = _Row(1, 2, -3, Decimal(4), "USD", Decimal(5), "EUR", 100, Decimal(6), "lifo")
+    lot.remaining, lot.fee_free, lot.bep, lot.matches, lot.matched = 2, False, Decimal(7), 1, True
+    other = lot.copy()
+    assert all(getattr(other, name) == getattr(lot, name) for name in _Row.__slots__)
+    other.remaining = 1
+    assert lot.remaining == 2
+
+
+def test_columns_are_read_as_arrow_reads_them():
+    price = pa.decimal128(18, 6)
+    columns = [
+        pa.array(["a", None, "b", "a", ""]), pa.array([None, None], pa.string()), pa.array([Decimal("1.5"), None, Decimal("-2"), Decimal("1.5")], price),
+        pa.array([], price), pa.array([1, 2**60]), pa.array([2**60 + 1, None]), pa.array([True, False]), pa.array([True, None]),
+    ]
+    for column in columns:
+        got = _values(column)
+        assert got == column.to_pylist() and [type(v) for v in got] == [type(v) for v in column.to_pylist()]
+
+
 @pytest.mark.parametrize("strategy", STRATEGIES)
 def test_quantities_balance_and_fees_are_carried_once(spark, strategy):
     matches, opened = _replayed(spark, strategy)
