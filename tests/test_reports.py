@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.plans.gains import GainsOptions, GainsRun
-from lotwise.operators import reports
+from lotwise.operators import matching, reports, valuation
 from lotwise.operators.ledger import year_end_positions
 from lotwise.plans import exports
 from lotwise.sources import config
+from helpers import prepared, ts
 
 LEDGER = (
     "account_id string, instrument_id string, seq bigint, row_id bigint, instrument_name string, ts timestamp_ntz, "
@@ -107,3 +108,18 @@ def test_positions_start_with_the_first_trade(spark):
     none = spark.createDataFrame([], "account_id string, instrument_id string, kind string, quantity bigint, sale_ts timestamp_ntz, buy_ts timestamp_ntz")
     got = {r.year: r.long for r in year_end_positions(ledger, none, 2002).collect()}
     assert got == {1998: 10, 1999: 10, 2000: 10, 2001: 15, 2002: 15}
+
+
+def test_missing_rates_are_found_without_moving_the_ledger(spark):
+    rates = spark.createDataFrame([(2024, "USD", Decimal("20.0"))], "year int, currency string, rate decimal(10,4)")
+    trades = prepared(spark, [("2024-01-01", 5, 1), ("2025-01-01", -5, 1)]).withColumn("row_id", F.col("seq") + 10)
+    found = valuation.fx_convert_issues(trades, rates, "deg", "row_id")
+    assert [(r.ref, r.code, r.detail) for r in found.collect()] == [(12, "no_rate", "USD 2025")]
+    assert "hashpartitioning(account_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_divisions_by_zero_are_found_without_average_costs(spark):
+    trades = prepared(spark, [("2024-01-01", 5, 1), ("2024-01-02", -7, 1), ("2024-01-03", 2, 1), ("2024-01-04", 3, 1)])
+    failures = lambda **options: [(r.seq, r.ts) for r in matching.bep_failures(matching.replay(trades, **options)).collect()]
+    assert failures(average=False, divisions=True) == failures(average=True) == [(3, ts("2024-01-03"))]
+    assert failures(average=False) == []
