@@ -1,5 +1,6 @@
 """Loading the brokers' own files, strict import and the split table refresh; all input is made up here."""
 
+import gzip
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -58,6 +59,37 @@ def test_statement_lines_keep_their_text_and_number_over_blocks(spark, tmp_path)
         jobs.load_statement_files(spark, str(tmp_path / "in"), str(tmp_path / "strict"), strict_mode=True)
 
 
+@pytest.mark.parametrize("whole", [100, 10_000, 1_000_000])
+def test_small_statements_are_read_whole_and_large_ones_in_blocks(spark, tmp_path, monkeypatch, whole):
+    monkeypatch.setattr(files, "WHOLE_FILE_BYTES", whole)
+    many = [f"line {i}" for i in range(3000)]
+    # Made up: a byte order mark, accents, all line ends, empty lines and files without a line.
+    texts = ["\ufeffŽluť,€\r\n\n b \r\rlast", "\n", "", "\n".join(many) + "\n", "a\n\n"]
+    for i, text in enumerate(texts):
+        _put(tmp_path, f"account_id=00{i}/file_id={i}", text)
+    (tmp_path / "account_id=005/file_id=5").mkdir(parents=True)
+    (tmp_path / "account_id=005/file_id=5/lines.gz").write_bytes(gzip.compress(b"x\ny"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = files.read_statements(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = lines.orderBy("file_id", "line_no").collect()
+    want = {0: ["Žluť,€", "", " b ", "", "last"], 1: [""], 3: many, 4: ["a", ""], 5: ["x", "y"]}
+    assert [(r.account_id, r.file_id, r.line_no, r.line) for r in got] == [
+        (f"00{i}", i, n, line) for i, own in want.items() for n, line in enumerate(own, 1)
+    ]
+    assert len({r.line_id for r in got}) == len(got)
+
+
+def test_many_small_statements_are_written_as_few_files(spark, tmp_path):
+    for i in range(300):
+        _put(tmp_path, f"account_id=U/file_id={i}", f"line of {i}\n")
+    lines = files.read_statements(spark, str(tmp_path))
+    assert lines.count() == 300 and len(lines.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_broker_files_are_read_once(spark, tmp_path):
     _put(tmp_path, "exports/account_id=A/file_id=1/exported_at=2022-04-01 08%3A30%3A00", f"{ENGLISH}\n{TRADE.format('ACME', 'o1')}\n")
     _put(tmp_path, "statements/account_id=U1/file_id=1", "a\nb\n")
